@@ -1,0 +1,18 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a key list that is broadcast (file names: about 100 bytes each).
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its counted ``rows`` are within ``max_rows``.
+
+    Beyond the bound the side is returned unmarked, so the planner shuffles
+    it (with adaptive skew handling) instead of shipping it to every executor.
+    """
+    return F.broadcast(df) if rows <= max_rows else df

@@ -28,17 +28,13 @@ def absent_rows(existing: DataFrame | None, new: DataFrame, keys: Sequence[str])
     return fresh.join(existing.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def append_absent(spark: SparkSession, path: str, new: DataFrame, keys: Sequence[str]) -> int:
+def append_absent(spark: SparkSession, path: str, new: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows of ``new`` whose key is absent from the table at ``path``.
 
-    The absent rows are counted before the write so that the anti-join is
-    evaluated against the table as it was; a retried append therefore adds
-    nothing.  Returns the number of rows appended.
+    The table's files are listed when the existing side is read, before the
+    write starts, and appended files only appear when the write commits; the
+    anti-join therefore sees the table as it was, and a retried append adds
+    nothing.
     """
     existing = read_if_exists(spark, path, new.schema)
-    rows = absent_rows(existing, new, keys).select(*new.columns)
-    staged = rows.checkpoint(eager=True)
-    n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(path)
-    return n
+    absent_rows(existing, new, keys).select(*new.columns).write.mode("append").parquet(path)
