@@ -44,6 +44,8 @@ from eventcurate.plans.common import shared_dir
 from eventcurate.schemas import (
     AUDIT_LOG_SCHEMA,
     CURATED_COLUMNS,
+    CURATED_DATASET_SCHEMA,
+    METRICS_DATASET_SCHEMA,
     EVENT_FIELDS,
     PROCESSED_FILES_SCHEMA,
     QUALITY_RESULTS_SCHEMA,
@@ -203,7 +205,9 @@ def run_pipeline(
         with _step("write curated"):
             curated = _curated_from_keyed(PR.keyed_events(rows)).join(files, "raw_file")
             write_partitioned(curated, layout.curated, ["batch_dt", "raw_file"])
-        written = spark.read.parquet(layout.curated).join(files.select("raw_file"), "raw_file", "left_semi")
+        written = read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA).join(
+            files.select("raw_file"), "raw_file", "left_semi"
+        )
 
         with _step("write metrics"):
             metrics = written.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(
@@ -241,7 +245,9 @@ def run_pipeline(
     if audit:
         with _step("audit finish"):
             _audit(spark, layout, runs, "SUCCESS", clock())
-    back = spark.read.parquet(layout.curated).join(files.select("raw_file"), "raw_file", "left_semi")
+    back = read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA).join(
+        files.select("raw_file"), "raw_file", "left_semi"
+    )
     return back.select(*CURATED_COLUMNS)
 
 
@@ -292,7 +298,7 @@ def _run_stats(
 ) -> DataFrame:
     """One statistics row per file: row counts and the bytes its partitions hold."""
     metric_rows = (
-        spark.read.parquet(layout.metrics)
+        read_dataset(spark, layout.metrics, METRICS_DATASET_SCHEMA)
         .join(files.select("raw_file"), "raw_file", "left_semi")
         .groupBy("raw_file")
         .agg(F.count(F.lit(1)).alias("metrics_rows"))
@@ -338,7 +344,7 @@ def publish_metrics(spark: SparkSession, layout: Layout, jdbc: dict | None = Non
     key survive; otherwise it is the Parquet table at
     ``layout.serving_metrics``.
     """
-    counts = published_counts(spark.read.parquet(layout.metrics))
+    counts = published_counts(read_dataset(spark, layout.metrics, METRICS_DATASET_SCHEMA))
     if jdbc:
         from eventcurate.sinks.jdbc import jdbc_replace
 
@@ -361,6 +367,11 @@ def newest_pending(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     return newest.join(manifest.select("raw_file").distinct(), "raw_file", "left_anti")
 
 
+def read_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A partitioned dataset read with its declared schema; empty when nothing was written."""
+    return read_control(spark, path, schema)
+
+
 def read_control(spark: SparkSession, path: str, schema) -> DataFrame:
     """A control table, empty with its schema when nothing was written yet."""
     existing = control.read_if_exists(spark, path, schema)

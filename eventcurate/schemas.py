@@ -125,3 +125,35 @@ RUN_STATS_SCHEMA = T.StructType(
         T.StructField("created_at", T.TimestampType(), False),
     ]
 )
+
+
+# The curated dataset as stored: curated columns, partitioned by batch date and file.
+CURATED_DATASET_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.StringType(), True),
+        T.StructField("ts", T.StringType(), True),
+        T.StructField("event_dt", T.DateType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("session_id", T.StringType(), True),
+        T.StructField("event_type", T.StringType(), True),
+        T.StructField("subreddit", T.StringType(), True),
+        T.StructField("device", T.StringType(), True),
+        T.StructField("country", T.StringType(), True),
+        T.StructField("ingested_at", T.StringType(), True),
+        T.StructField("event_ts", T.TimestampType(), True),
+        T.StructField("ingested_ts", T.TimestampType(), True),
+        T.StructField("batch_dt", T.DateType(), True),
+        T.StructField("raw_file", T.StringType(), True),
+    ]
+)
+
+# Per-file daily counts as stored, partitioned by batch date and file.
+METRICS_DATASET_SCHEMA = T.StructType(
+    [
+        T.StructField("event_dt", T.DateType(), True),
+        T.StructField("event_type", T.StringType(), True),
+        T.StructField("cnt", T.LongType(), True),
+        T.StructField("batch_dt", T.DateType(), True),
+        T.StructField("raw_file", T.StringType(), True),
+    ]
+)
