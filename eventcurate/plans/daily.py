@@ -27,6 +27,7 @@ import datetime as _dt
 import logging
 import os
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -104,6 +105,17 @@ class Layout:
     def audit_log(self) -> str:
         return self._p("control", "audit_log")
 
+    def staging(self, name: str) -> str:
+        """A new folder for an intermediate table of one run."""
+        return self._p("staging", name, uuid.uuid4().hex)
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back: a lineage cut in shared storage
+    that later actions reuse instead of recomputing ``df``."""
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
 
 class StepClock:
     """A clock for repeatable runs: each reading is ``step`` after the previous one."""
@@ -216,7 +228,7 @@ def run_pipeline(
             write_partitioned(metrics, layout.metrics, ["batch_dt", "raw_file"])
 
         with _step("check results"):
-            totals = file_totals(rows, written, files, checks).checkpoint(eager=True)
+            totals = stage(spark, file_totals(rows, written, files, checks), layout.staging("totals"))
             results = Q.results(totals, checks, ["event_id"], ["raw_file"])
             stamped = results.select(
                 rid.alias("run_id"), "check_name", "passed", "details",
