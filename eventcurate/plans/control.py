@@ -362,3 +362,35 @@ WHERE field NOT IN ('event_id', 'ts', 'dt', 'user_id', 'session_id', 'event_type
                     'country', 'ingested_at')
 GROUP BY raw_file, field
 """
+
+
+def file_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed raw event file: listing entry, manifest state and row statistics.
+
+    Row statistics come from the raw events of that name (zero when it has
+    none, as for an empty file): rows, curated rows and the drop percentage
+    the daily job would report.
+    """
+    from eventcurate.operators import quality as Q
+
+    files = FI.event_files(load(spark, root, "raw_listing")).withColumnRenamed("name", "raw_file")
+    known = load(spark, root, "processed_files").select("raw_file", "processed_at").dropDuplicates(["raw_file"])
+    totals = Q.profile(load(spark, root, "raw_events"), [], ["event_id"], ["raw_file"])
+    joined = files.join(known, "raw_file", "left").join(totals, "raw_file", "left")
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    cur = F.coalesce(F.col("curated_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "path", "raw_file", "batch_dt", "length", "modified_at",
+        F.col("processed_at").isNotNull().alias("in_manifest"), "processed_at",
+        rows.alias("rows"), cur.alias("curated_rows"), Q.drop_pct(rows, cur).alias("drop_pct"),
+    )
+
+
+FILE_HEALTH_REPORT_SQL = f"""
+WITH f AS ({LIST_RAW_FILES_SQL}),
+t AS (SELECT raw_file, count(*) AS rows, count(DISTINCT event_id) AS curated_rows FROM raw_events GROUP BY raw_file)
+SELECT f.path, f.name AS raw_file, f.batch_dt, f.length, f.modified_at, p.processed_at IS NOT NULL AS in_manifest,
+       p.processed_at, coalesce(t.rows, 0) AS rows, coalesce(t.curated_rows, 0) AS curated_rows,
+       CASE WHEN coalesce(t.rows, 0) > 0 THEN greatest(t.rows - t.curated_rows, 0)::DOUBLE / t.rows * 100 END AS drop_pct
+FROM f LEFT JOIN processed_files p ON p.raw_file = f.name LEFT JOIN t ON t.raw_file = f.name
+"""

@@ -269,3 +269,39 @@ SELECT coalesce(p.dt, f.dt) AS dt, coalesce(p.event_type, f.event_type) AS event
        coalesce(fresh, 0) - coalesce(published, 0) AS diff
 FROM pub p FULL OUTER JOIN fresh f ON p.dt = f.dt AND p.event_type = f.event_type
 """
+
+
+def retry_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, ids whose copies disagree on event_type, and the type the survivor keeps.
+
+    These are the retried writes for which the choice of survivor changes
+    the daily counts.  Copies are first counted per (file, id, type), so the
+    type list of an id is bounded by its distinct types, not by its rows.
+    """
+    raw = raw_events(spark, root)
+    per_type = C.drop_null_keys(raw).groupBy("raw_file", "event_id", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    conflicts = (
+        per_type.groupBy("raw_file", "event_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("copies"),
+            F.count("event_type").alias("types"),
+            F.array_sort(F.collect_list("event_type")).alias("event_types"),
+        )
+        .where(F.col("types") >= 2)
+        .drop("types")
+    )
+    kept = C.deduplicate_events(raw).select("raw_file", "event_id", F.col("event_type").alias("kept_type"))
+    return conflicts.join(kept, ["raw_file", "event_id"]).select(
+        "raw_file", "event_id", "copies", "event_types", "kept_type"
+    )
+
+
+RETRY_TYPE_CONFLICTS_SQL = f"""
+WITH {CURATED_ROWS_SQL},
+c AS (SELECT raw_file, event_id, count(*) AS copies,
+             list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types
+      FROM raw_events WHERE event_id IS NOT NULL GROUP BY raw_file, event_id
+      HAVING count(DISTINCT event_type) >= 2)
+SELECT c.raw_file, c.event_id, copies, event_types, k.event_type AS kept_type
+FROM c JOIN curated k ON k.raw_file = c.raw_file AND k.event_id = c.event_id
+"""
