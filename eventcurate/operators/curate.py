@@ -42,18 +42,29 @@ def deduplicate(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (ascending, nulls last).
 
     Columns not named in ``order`` break remaining ties in schema order, so
     the survivor never depends on partitioning.  The output keeps the input
     columns and their order.
+
+    With ``keep``, only the key columns and the columns needed to return
+    ``keep`` are produced: the sort stops at the shortest prefix of the order
+    that contains every kept column.  Rows tied on that prefix share its
+    values, so the kept values equal those of the full-order survivor, while
+    the shuffle carries fewer fields.
     """
     columns = df.columns
     full_order = list(order) + [c for c in columns if c not in keys and c not in order]
+    if keep is not None:
+        last = max([full_order.index(c) for c in keep if c not in keys], default=0)
+        full_order = full_order[: last + 1]
     picked = df.groupBy(*keys).agg(survivor(full_order).alias("_s"))
+    out = [c for c in columns if c in keys or c in full_order]
     return picked.select(
-        *[F.col(k) if k in keys else F.col(f"_s._k{full_order.index(k)}v").alias(k) for k in columns]
+        *[F.col(k) if k in keys else F.col(f"_s._k{full_order.index(k)}v").alias(k) for k in out]
     )
 
 
@@ -64,20 +75,40 @@ EVENT_SURVIVOR_ORDER = ["ingested_ts", "event_type"] + [
 ] + ["ingested_at"]
 
 
-def deduplicate_events(raw: DataFrame, keys: Sequence[str] = ("raw_file", "event_id")) -> DataFrame:
+def deduplicate_events(
+    raw: DataFrame,
+    keys: Sequence[str] = ("raw_file", "event_id"),
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
     """Keep one raw row per key, the earliest-ingested copy; raw columns unchanged.
 
     Rows with a null ``event_id`` are removed first.  The default key makes
     deduplication per file: the same id in two files keeps a row in each.
+    With ``keep`` (raw column names), only the keys, ``ingested_ts`` and the
+    columns needed for ``keep`` are returned; see :func:`deduplicate`.
     """
     keyed = drop_null_keys(raw).withColumn("ingested_ts", iso_instant("ingested_at"))
+    if keep is not None:
+        return deduplicate(keyed, list(keys), EVENT_SURVIVOR_ORDER, ["ingested_ts", *keep])
     return deduplicate(keyed, list(keys), EVENT_SURVIVOR_ORDER).drop("ingested_ts")
 
 
-def curate(raw: DataFrame) -> DataFrame:
+# Curated columns that are parsed from a raw field, and that field.
+_PARSED = {"event_dt": ("dt", ymd_date), "event_ts": ("ts", iso_instant)}
+
+
+def curate(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Curated rows of raw events: null ids dropped, one row per (raw_file, event_id).
 
     Returns the raw columns with ``dt`` read as ``event_dt`` plus ``event_ts``
     and ``ingested_ts``.  Null users, unknown and odd-cased types stay.
+    ``columns`` restricts the result to the curated columns a caller needs,
+    and the deduplication then carries only the fields that decide them.
     """
-    return parse_timestamps(deduplicate_events(raw)).select(*CURATED_COLUMNS)
+    if columns is None:
+        return parse_timestamps(deduplicate_events(raw)).select(*CURATED_COLUMNS)
+    keys = ("raw_file", "event_id")
+    needed = [_PARSED[c][0] if c in _PARSED else c for c in columns if c not in keys and c != "ingested_ts"]
+    kept = deduplicate_events(raw, keys, needed)
+    parsed = {c: _PARSED[c][1](_PARSED[c][0]) for c in columns if c in _PARSED}
+    return kept.withColumns(parsed).select(*columns)

@@ -20,17 +20,22 @@ from eventcurate.operators.quality import fold_profile
 from eventcurate.schemas import EVENT_FIELDS, RAW_COLUMNS
 
 
-def keyed_events(raw: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:
+def keyed_events(
+    raw: DataFrame, flags: dict[str, Column] | None = None, keep: Sequence[str] | None = None
+) -> DataFrame:
     """One row per (raw_file, event_id) group: its rows, flag counts and survivor.
 
     This is the single shuffle behind curation, run statistics and checks:
     ``_s`` is the sort struct of the group's earliest-ingested row (see
     :func:`eventcurate.operators.curate.deduplicate`), meaningful for
-    non-null ids.
+    non-null ids.  With ``keep`` (raw field names) the struct stops at the
+    shortest prefix of the survivor order that holds them.
     """
     flags = flags or {}
     keyed = raw.withColumn("ingested_ts", iso_instant("ingested_at"))
     order = list(EVENT_SURVIVOR_ORDER)
+    if keep is not None:
+        order = order[: max(order.index(c) for c in ["ingested_ts", *keep]) + 1]
     return keyed.groupBy("raw_file", "event_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(f).alias(n) for n, f in flags.items()],

@@ -155,7 +155,7 @@ SELECT raw_file, n AS rows, keys AS distinct_keys, n - keys AS duplicates FROM c
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Input, curated and metric row counts per raw file from one aggregate."""
-    stats = PR.file_row_stats(PR.keyed_events(raw_events(spark, root)))
+    stats = PR.file_row_stats(PR.keyed_events(raw_events(spark, root), keep=["dt", "event_type"]))
     return stats.select("raw_file", "input_rows", F.col("curated_rows").cast("bigint").alias("curated_rows"),
                         "metrics_rows")
 
@@ -398,7 +398,7 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Per event date: exact curated events and a HyperLogLog++ estimate of distinct users."""
     from eventcurate.operators.curate import curate
 
-    cur = curate(raw_events(spark, root)).where(F.col("event_dt").isNotNull())
+    cur = curate(raw_events(spark, root), ["event_dt", "user_id"]).where(F.col("event_dt").isNotNull())
     return cur.groupBy("event_dt").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("user_id", 0.01).alias("users"),
@@ -419,7 +419,7 @@ def approx_ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from eventcurate.operators.curate import curate
     from eventcurate.operators.metrics import ingest_lag_seconds
 
-    lags = ingest_lag_seconds(curate(raw_events(spark, root)))
+    lags = ingest_lag_seconds(curate(raw_events(spark, root), ["event_ts", "ingested_ts"]))
     q = lags.groupBy("ts_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("lag_s", [0.5, 0.9, 0.99], 10000).alias("q"),

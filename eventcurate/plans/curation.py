@@ -21,7 +21,7 @@ from eventcurate.sources.tables import load
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Curated events per (event_dt, event_type) over all files: the published daily metric."""
-    return M.daily_counts(C.curate(raw_events(spark, root)))
+    return M.daily_counts(C.curate(raw_events(spark, root), ["event_dt", "event_type"]))
 
 
 DAILY_EVENT_COUNTS_SQL = f"""
@@ -158,7 +158,7 @@ GROUP BY event_id HAVING count(DISTINCT raw_file) >= 2
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct users and sessions per event date, and the top user's share."""
-    return M.daily_active_users(C.curate(raw_events(spark, root)))
+    return M.daily_active_users(C.curate(raw_events(spark, root), ["event_dt", "user_id", "session_id"]))
 
 
 DAILY_ACTIVE_USERS_SQL = f"""
@@ -173,7 +173,8 @@ FROM per_user p GROUP BY event_dt
 
 def daily_counts_by_device_country(spark: SparkSession, root: str) -> DataFrame:
     """Daily curated counts and users by device, country and event type."""
-    return M.daily_counts_by_dims(C.curate(raw_events(spark, root)), ["event_dt", "device", "country", "event_type"])
+    dims = ["event_dt", "device", "country", "event_type"]
+    return M.daily_counts_by_dims(C.curate(raw_events(spark, root), [*dims, "user_id"]), dims)
 
 
 DAILY_COUNTS_BY_DEVICE_COUNTRY_SQL = f"""
@@ -185,7 +186,7 @@ FROM curated GROUP BY 1, 2, 3, 4
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per session: curated events, first and last time, views, clicks and users."""
-    return M.session_summary(C.curate(raw_events(spark, root)))
+    return M.session_summary(C.curate(raw_events(spark, root), ["session_id", "event_ts", "event_type", "user_id"]))
 
 
 SESSION_SUMMARY_SQL = f"""
@@ -199,7 +200,7 @@ FROM curated WHERE session_id IS NOT NULL GROUP BY session_id
 
 def top_users_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten most active users per event date and their share of the day."""
-    return M.top_users_daily(C.curate(raw_events(spark, root)), 10)
+    return M.top_users_daily(C.curate(raw_events(spark, root), ["event_dt", "user_id"]), 10)
 
 
 TOP_USERS_DAILY_SQL = f"""
@@ -215,7 +216,7 @@ FROM ranked r JOIN totals t ON r.event_dt = t.event_dt WHERE rank <= 10
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
     """Curated events older than their file's batch date, per batch date and days late."""
-    return M.late_events(C.curate(raw_events(spark, root)))
+    return M.late_events(C.curate(raw_events(spark, root), ["raw_file", "event_ts", "user_id"]))
 
 
 LATE_EVENTS_SQL = f"""
@@ -247,7 +248,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Published daily counts against a fresh computation, one row per key of either side."""
-    fresh = M.daily_counts(C.curate(raw_events(spark, root)), ("event_dt", "event_type"), "fresh")
+    fresh = M.daily_counts(C.curate(raw_events(spark, root), ["event_dt", "event_type"]), ("event_dt", "event_type"), "fresh")
     fresh = fresh.where(F.col("event_dt").isNotNull() & F.col("event_type").isNotNull()).withColumnRenamed(
         "event_dt", "dt"
     )
@@ -290,7 +291,9 @@ def retry_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("types") >= 2)
         .drop("types")
     )
-    kept = C.deduplicate_events(raw).select("raw_file", "event_id", F.col("event_type").alias("kept_type"))
+    kept = C.deduplicate_events(raw, keep=["event_type"]).select(
+        "raw_file", "event_id", F.col("event_type").alias("kept_type")
+    )
     return conflicts.join(kept, ["raw_file", "event_id"]).select(
         "raw_file", "event_id", "copies", "event_types", "kept_type"
     )

@@ -268,7 +268,7 @@ def upsert_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     layout = D.Layout(run_folder(spark, "upsert"))
     load(spark, root, "metrics_published").write.mode("overwrite").parquet(layout.serving_metrics)
     fresh = (
-        curate(raw_events(spark, root))
+        curate(raw_events(spark, root), ["event_dt", "event_type"])
         .groupBy(F.col("event_dt").alias("dt"), "event_type")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .checkpoint(eager=True)
