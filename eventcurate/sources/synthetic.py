@@ -1,0 +1,81 @@
+"""Seeded synthetic raw events for load tests, generated on Spark.
+
+Every field is a function of the seed and the row number (hashes of both),
+so the same seed gives the same rows at any partition count, and ``n`` can
+grow without any driver-side loop.  The value domains are those of the
+event generator the daily job was built for.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventcurate.operators.profiles import inject_defects
+from eventcurate.schemas import RAW_COLUMNS
+
+# Value domains of generated events: event types, topic communities, devices, countries.
+EVENT_TYPES = ["view", "click", "vote", "comment", "signup"]
+SUBREDDITS = ["python", "dataengineering", "movies", "gaming", "news", "sports", "music"]
+DEVICES = ["ios", "android", "web"]
+COUNTRIES = ["US", "IN", "CA", "GB", "DE"]
+# Users are numbered 1..2000, sessions 1..50 per user; events span 30 minutes.
+N_USERS = 2000
+N_SESSIONS = 50
+SPAN_SECONDS = 1800
+
+
+def _draw(seed: int, field: str, modulus: int) -> Column:
+    """A number in [0, modulus) from the seed, the field name and the row id."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), F.col("id")), F.lit(modulus))
+
+
+def _pick(seed: int, field: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (_draw(seed, field, len(values)) + 1).cast("int"))
+
+
+def _uuid(seed: int) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")))
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
+        F.substring(h, 17, 4), F.substring(h, 21, 12),
+    )
+
+
+def generate_events(
+    spark: SparkSession,
+    n: int,
+    seed: int,
+    generated_at: _dt.datetime,
+    run_id: str = "generated",
+    num_partitions: int | None = None,
+    defects: bool = True,
+) -> DataFrame:
+    """``n`` raw events in the raw-table layout, with the generator's two defects.
+
+    Event times fall in the 30 minutes before ``generated_at``; ``dt`` is
+    their date and ``ingested_at`` is ``generated_at``.  All rows name the
+    file ``events_<date of generated_at>_<run_id>.jsonl``.  With ``defects``,
+    0.3% of users are nulled and 0.2% of types become UNKNOWN, independently.
+    """
+    start = generated_at - _dt.timedelta(seconds=SPAN_SECONDS)
+    ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
+    ts = F.timestamp_seconds(F.lit(int(start.replace(tzinfo=_dt.timezone.utc).timestamp())) + _draw(seed, "ts", SPAN_SECONDS + 1))
+    user = _draw(seed, "user", N_USERS) + 1
+    iso = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    events = ids.select(
+        _uuid(seed).alias("event_id"),
+        F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), iso).alias("ts"),
+        F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyy-MM-dd").alias("dt"),
+        user.cast("bigint").alias("user_id"),
+        F.concat_ws("-", user.cast("string"), (_draw(seed, "session", N_SESSIONS) + 1).cast("string")).alias("session_id"),
+        _pick(seed, "event_type", EVENT_TYPES).alias("event_type"),
+        _pick(seed, "subreddit", SUBREDDITS).alias("subreddit"),
+        _pick(seed, "device", DEVICES).alias("device"),
+        _pick(seed, "country", COUNTRIES).alias("country"),
+        F.lit(generated_at.strftime("%Y-%m-%dT%H:%M:%SZ")).alias("ingested_at"),
+        F.lit(f"events_{generated_at.date().isoformat()}_{run_id}.jsonl").alias("raw_file"),
+    )
+    return inject_defects(events, seed).select(*RAW_COLUMNS) if defects else events

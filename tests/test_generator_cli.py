@@ -1,0 +1,74 @@
+"""The seeded generator and the single-file command line."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from eventcurate.plans import cli
+from eventcurate.plans import daily as D
+from eventcurate.sinks.jsonl import write_jsonl
+from eventcurate.sources.synthetic import COUNTRIES, DEVICES, EVENT_TYPES, SUBREDDITS, generate_events
+
+AT = dt.datetime(2025, 3, 8, 12, 0, 0)
+
+
+def test_same_seed_gives_same_rows_at_any_partitioning(spark):
+    a = sorted(generate_events(spark, 5000, 3, AT, num_partitions=2).collect())
+    b = sorted(generate_events(spark, 5000, 3, AT, num_partitions=7).collect())
+    assert a == b
+    assert a != sorted(generate_events(spark, 5000, 4, AT).collect())
+
+
+def test_generated_values_stay_in_their_domains(spark):
+    df = generate_events(spark, 20000, 11, AT, defects=False)
+    row = df.agg(
+        F.count_distinct("event_id").alias("ids"),
+        F.min("user_id").alias("lo"), F.max("user_id").alias("hi"),
+        F.min("ts").alias("first"), F.max("ts").alias("last"),
+    ).first()
+    assert row["ids"] == 20000
+    assert 1 <= row["lo"] and row["hi"] <= 2000
+    assert "2025-03-08T11:30:00Z" <= row["first"] and row["last"] <= "2025-03-08T12:00:00Z"
+    for col, domain in [("event_type", EVENT_TYPES), ("subreddit", SUBREDDITS), ("device", DEVICES), ("country", COUNTRIES)]:
+        assert {r[0] for r in df.select(col).distinct().collect()} == set(domain)
+    bad = df.where(~F.col("session_id").startswith(F.concat(F.col("user_id").cast("string"), F.lit("-"))))
+    assert bad.count() == 0
+
+
+def test_defect_rates_are_within_four_standard_deviations(spark):
+    n = 200000
+    df = generate_events(spark, n, 5, AT)
+    row = df.agg(F.count_if(F.col("user_id").isNull()).alias("u"), F.count_if(F.col("event_type") == "UNKNOWN").alias("t")).first()
+    for k, p in ((row["u"], 0.003), (row["t"], 0.002)):
+        assert abs(k - n * p) <= 4 * math.sqrt(n * p * (1 - p))
+
+
+def test_command_line_runs_the_single_file_job(spark):
+    root = tempfile.mkdtemp(prefix="project-")
+    events = generate_events(spark, 300, 9, AT, run_id="r1")
+    staging = os.path.join(root, "staging")
+    write_jsonl(events, staging)
+    name = events.select("raw_file").first()[0]
+    part = next(os.path.join(d, f) for d, _, fs in os.walk(staging) for f in fs if f.endswith(".json"))
+    os.makedirs(os.path.join(root, "data", "raw"))
+    os.link(part, os.path.join(root, "data", "raw", name))
+    args = cli.parse_args(["--project_root", root, "--run_id", "r1", "--raw_file", name, "--dt", "2025-03-08",
+                           "--jdbc_url", "", "--jdbc_user", "", "--jdbc_password", ""])
+    curated = cli.run(spark, args)
+    assert curated.count() == 300
+    layout = D.Layout(os.path.join(root, "warehouse"))
+    assert spark.read.parquet(layout.manifest).select("run_id").first()[0] == "r1"
+    assert spark.read.parquet(layout.quality_results).count() == 5
+
+
+def test_command_line_rejects_a_bad_date_before_reading(spark):
+    args = cli.parse_args(["--project_root", "/nonexistent", "--run_id", "r", "--raw_file", "x.jsonl",
+                           "--dt", "2025-13-01", "--jdbc_url", "", "--jdbc_user", "", "--jdbc_password", ""])
+    with pytest.raises(ValueError):
+        cli.run(spark, args)
