@@ -54,7 +54,6 @@ from eventcurate.schemas import (
 )
 from eventcurate.sinks import control
 from eventcurate.sinks.parquet import write_partitioned, write_table
-from eventcurate.sources.listing import bytes_by_partition
 
 
 log = logging.getLogger(__name__)
@@ -195,9 +194,10 @@ def run_pipeline(
     shared_dir(spark)
     fallback = F.lit(batch_dt).cast("date") if batch_dt is not None else F.lit(None).cast("date")
     with _step("pending files"):
-        files = files.select("raw_file", F.coalesce(F.col("batch_dt"), fallback).alias("batch_dt")).checkpoint(
-            eager=True
-        )
+        files = files.select("raw_file", F.coalesce(F.col("batch_dt"), fallback).alias("batch_dt"))
+        if not files.isLocal():
+            # Fix the file list before the manifest changes under a lazy anti-join.
+            files = files.checkpoint(eager=True)
         files = bounded_broadcast(files, files.count())
     rid = run_id_column(run_id, per_file_run_ids)
     runs = files.select(
@@ -315,8 +315,12 @@ def _run_stats(
         .groupBy("raw_file")
         .agg(F.count(F.lit(1)).alias("metrics_rows"))
     )
-    cur_bytes = bytes_by_partition(spark, layout.curated, ["raw_file"]).withColumnRenamed("bytes", "curated_bytes")
-    met_bytes = bytes_by_partition(spark, layout.metrics, ["raw_file"]).withColumnRenamed("bytes", "metrics_bytes")
+    cur_bytes = stored_bytes(spark, layout.curated, CURATED_DATASET_SCHEMA, files).withColumnRenamed(
+        "bytes", "curated_bytes"
+    )
+    met_bytes = stored_bytes(spark, layout.metrics, METRICS_DATASET_SCHEMA, files).withColumnRenamed(
+        "bytes", "metrics_bytes"
+    )
     joined = (
         totals.join(metric_rows, "raw_file", "left")
         .join(cur_bytes, "raw_file", "left")
@@ -335,6 +339,23 @@ def _run_stats(
     )
 
 
+def stored_bytes(spark: SparkSession, path: str, schema, files: DataFrame) -> DataFrame:
+    """Bytes stored per raw file in a dataset partitioned by ``raw_file``.
+
+    Only the partitions of ``files`` are read (the semi-join prunes the
+    others), and only the file metadata column is selected, so the cost grows
+    with this run's output, not with the dataset's history.
+    """
+    stored = read_dataset(spark, path, schema).select(
+        "raw_file", F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("n")
+    )
+    per_file = stored.join(files.select("raw_file"), "raw_file", "left_semi")
+    return (
+        per_file.groupBy("raw_file", "p").agg(F.max("n").alias("n"))
+        .groupBy("raw_file").agg(F.sum("n").cast("bigint").alias("bytes"))
+    )
+
+
 def published_counts(metrics: DataFrame) -> DataFrame:
     """Daily counts summed over all batches, in the serving table's layout.
 
