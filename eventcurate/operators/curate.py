@@ -33,6 +33,17 @@ def parse_timestamps(raw: DataFrame) -> DataFrame:
     ).drop("dt")
 
 
+def parse_date(raw: DataFrame, column: str = "dt", name: str = "event_dt") -> DataFrame:
+    """Read the date text ``column`` as a date column ``name`` (bad text gives null).
+
+    The date is taken from the field itself, never derived from the event
+    time, so the two may disagree.
+    """
+    return raw.withColumn(name, ymd_date(column)).drop(column) if name != column else raw.withColumn(
+        name, ymd_date(column)
+    )
+
+
 def drop_null_keys(df: DataFrame, key: str = "event_id") -> DataFrame:
     """Rows whose key is not null; an empty string is a key like any other."""
     return df.where(F.col(key).isNotNull())

@@ -102,6 +102,15 @@ def audit_records(runs: DataFrame, status: str | Column, logged_at: _dt.datetime
     )
 
 
+def audit_finish(runs: DataFrame, succeeded: bool, finished_at: _dt.datetime) -> DataFrame:
+    """The closing audit records of ``runs``: SUCCESS or FAILED, notes the lower-cased status.
+
+    Appended to the log, they set the runs' final state when the log is
+    folded; a record for a run that never started changes nothing.
+    """
+    return audit_records(runs, "SUCCESS" if succeeded else "FAILED", finished_at)
+
+
 def manifest_entries(files: DataFrame, run_id: Column | str, processed_at: _dt.datetime) -> DataFrame:
     """Manifest rows (raw_file, dt, run_id, processed_at) for processed files."""
     rid = F.lit(run_id) if isinstance(run_id, str) else run_id

@@ -59,7 +59,7 @@ def quote(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-# --- Reference SQL fragments (DuckDB) ---------------------------------------
+# --- SQL oracle fragments (DuckDB) ----------------------------------------
 # ISO-8601 date-time with Z or an offset, read as a UTC timestamp; anything else null.
 ISO_INSTANT_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})') "

@@ -2,8 +2,8 @@
 
 Every field is a function of the seed and the row number (hashes of both),
 so the same seed gives the same rows at any partition count, and ``n`` can
-grow without any driver-side loop.  The value domains are those of the
-event generator the daily job was built for.
+grow without any loop on the driver.  Values are drawn from the fixed
+domains below.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same Parquet tables and compare row bags."""
+"""Run SQL oracles on DuckDB over the same Parquet tables and compare row bags."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every table-level job against its reference SQL on DuckDB, over the same tables.
+"""Every table-level job against its SQL oracle on DuckDB, over the same tables.
 
 A job ``name`` in a plans module is paired with the module constant
 ``NAME_SQL`` when it has one; results are compared as bags of rows.
@@ -30,12 +30,12 @@ def _pairs():
 PAIRS = list(_pairs())
 
 
-def test_every_job_has_reference_sql_or_is_known():
+def test_most_jobs_have_a_sql_oracle():
     assert len(PAIRS) >= 55
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS)
-def test_job_matches_reference_sql(spark, fn, sql):
+def test_job_matches_sql_oracle(spark, fn, sql):
     root = data_root("sf0.01")
     assert_same(fn(spark, root), root, sql)
 
@@ -48,7 +48,7 @@ ODD_SAMPLE = [p for p in PAIRS if p.id.split(".")[1] in {
 
 
 @pytest.mark.parametrize("fn,sql", ODD_SAMPLE)
-def test_job_matches_reference_sql_on_odd_tables(spark, fn, sql):
+def test_job_matches_sql_oracle_on_odd_tables(spark, fn, sql):
     import os
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
