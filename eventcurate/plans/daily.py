@@ -209,7 +209,7 @@ def run_pipeline(
     )
     if audit:
         with _step("audit start"):
-            _audit(spark, layout, runs, "RUNNING", clock())
+            _audit(spark, layout, runs, "RUNNING", clock(), per_file_run_ids)
     checks = _event_checks(threshold)
     try:
         rows = raw.join(files.select("raw_file"), "raw_file", "left_semi")
@@ -235,12 +235,15 @@ def run_pipeline(
                 F.lit(clock()).cast("timestamp").alias("created_at"),
             )
             control.append_absent(
-                spark, layout.quality_results, stamped.select(*QUALITY_RESULTS_SCHEMA.names), ["run_id", "check_name"]
+                spark, layout.quality_results, stamped.select(*QUALITY_RESULTS_SCHEMA.names), ["run_id", "check_name"],
+                unique=per_file_run_ids,
             )
 
         with _step("run statistics"):
             stats = _run_stats(spark, layout, files, totals, rid, clock())
-            control.append_absent(spark, layout.run_stats, stats.select(*RUN_STATS_SCHEMA.names), ["run_id"])
+            control.append_absent(
+                spark, layout.run_stats, stats.select(*RUN_STATS_SCHEMA.names), ["run_id"], unique=per_file_run_ids
+            )
 
         with _step("publish metrics"):
             publish_metrics(spark, layout)
@@ -249,14 +252,16 @@ def run_pipeline(
             raise InjectedFailure("stopped between the data writes and the manifest write")
         with _step("manifest"):
             entries = RU.manifest_entries(files, rid, clock())
-            control.append_absent(spark, layout.manifest, entries.select(*PROCESSED_FILES_SCHEMA.names), ["raw_file"])
+            control.append_absent(
+                spark, layout.manifest, entries.select(*PROCESSED_FILES_SCHEMA.names), ["raw_file"], unique=True
+            )
     except BaseException:
         if audit:
-            _audit(spark, layout, runs, "FAILED", clock())
+            _audit(spark, layout, runs, "FAILED", clock(), per_file_run_ids)
         raise
     if audit:
         with _step("audit finish"):
-            _audit(spark, layout, runs, "SUCCESS", clock())
+            _audit(spark, layout, runs, "SUCCESS", clock(), per_file_run_ids)
     back = read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA).join(
         files.select("raw_file"), "raw_file", "left_semi"
     )
@@ -287,9 +292,11 @@ def file_totals(rows: DataFrame, written: DataFrame, files: DataFrame, checks: l
     )
 
 
-def _audit(spark: SparkSession, layout: Layout, runs: DataFrame, status: str, at: _dt.datetime) -> None:
+def _audit(
+    spark: SparkSession, layout: Layout, runs: DataFrame, status: str, at: _dt.datetime, per_file: bool = True
+) -> None:
     records = RU.audit_records(runs, status, at).select(*AUDIT_LOG_SCHEMA.names)
-    control.append_absent(spark, layout.audit_log, records, ["run_id", "status"])
+    control.append_absent(spark, layout.audit_log, records, ["run_id", "status"], unique=per_file)
 
 
 def _curated_from_keyed(keyed: DataFrame) -> DataFrame:

@@ -20,15 +20,23 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def absent_rows(existing: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` whose key is not yet in ``existing`` (and one row per new key)."""
-    fresh = new.dropDuplicates(list(keys))
+def absent_rows(
+    existing: DataFrame | None, new: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """Rows of ``new`` whose key is not yet in ``existing`` (and one row per new key).
+
+    ``unique`` states that ``new`` already holds one row per key, which
+    saves the shuffle that would otherwise pick one.
+    """
+    fresh = new if unique else new.dropDuplicates(list(keys))
     if existing is None:
         return fresh
     return fresh.join(existing.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def append_absent(spark: SparkSession, path: str, new: DataFrame, keys: Sequence[str]) -> None:
+def append_absent(
+    spark: SparkSession, path: str, new: DataFrame, keys: Sequence[str], unique: bool = False
+) -> None:
     """Append the rows of ``new`` whose key is absent from the table at ``path``.
 
     The table's files are listed when the existing side is read, before the
@@ -37,4 +45,4 @@ def append_absent(spark: SparkSession, path: str, new: DataFrame, keys: Sequence
     nothing.
     """
     existing = read_if_exists(spark, path, new.schema)
-    absent_rows(existing, new, keys).select(*new.columns).write.mode("append").parquet(path)
+    absent_rows(existing, new, keys, unique).select(*new.columns).write.mode("append").parquet(path)
