@@ -57,20 +57,30 @@ def daily_active_users(curated: DataFrame) -> DataFrame:
     )
 
 
-def top_users_daily(curated: DataFrame, k: int = 10) -> DataFrame:
+# Buckets per date for the first stage of the per-date top-k.
+TOP_K_BUCKETS = 64
+
+
+def top_users_daily(curated: DataFrame, k: int = 10, buckets: int = TOP_K_BUCKETS) -> DataFrame:
     """The ``k`` most active non-null users per event date, with their share of the date.
 
-    Counting happens before ranking, so the window sorts one row per
-    (date, user), never the raw events; a hot user is a single row.
+    Counting happens before ranking, so no window ever sees raw events.  The
+    ranking is exact in two stages: first the top ``k`` within each
+    (date, user-hash bucket), then the top ``k`` of those at most
+    ``k * buckets`` candidates per date.  A date with very many users is thus
+    sorted by many tasks instead of one.
     """
     dated = curated.where(F.col("event_dt").isNotNull())
     per_user = dated.groupBy("event_dt", "user_id").agg(F.count(F.lit(1)).alias("events"))
     totals = per_user.groupBy("event_dt").agg(F.sum("events").alias("day_events"))
-    w = Window.partitionBy("event_dt").orderBy(F.desc("events"), F.asc("user_id"))
-    ranked = (
-        per_user.where(F.col("user_id").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+    order = [F.desc("events"), F.asc("user_id")]
+    bucketed = per_user.where(F.col("user_id").isNotNull()).withColumn(
+        "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+    )
+    first = bucketed.withColumn("r", F.row_number().over(Window.partitionBy("event_dt", "bucket").orderBy(*order)))
+    candidates = first.where(F.col("r") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("event_dt").orderBy(*order))).where(
+        F.col("rank") <= k
     )
     return ranked.join(totals, "event_dt").select(
         "event_dt",

@@ -120,30 +120,24 @@ WHERE rn = 1
 
 
 def cross_file_replays(spark: SparkSession, root: str) -> DataFrame:
-    """Event ids present in two or more files, with their files, rows and types."""
+    """Event ids present in two or more files, with their files, rows and types.
+
+    Rows are first counted per (id, file, type), combined map-side, so a hot
+    id is one small group per file and type before anything is folded per
+    id; the type list of an id is bounded by its distinct types.
+    """
     raw = C.drop_null_keys(raw_events(spark, root))
-    per_file = raw.groupBy("event_id", "raw_file").agg(
-        F.count(F.lit(1)).alias("n"),
-    )
-    per_id = per_file.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("files"),
+    cells = raw.groupBy("event_id", "raw_file", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    per_id = cells.groupBy("event_id").agg(
+        F.count_distinct("raw_file").alias("files"),
         F.sum("n").alias("rows"),
         F.min("raw_file").alias("first_file"),
         F.max("raw_file").alias("last_file"),
-    ).where(F.col("files") >= 2)
-    # Types are collected only for the replayed ids, from (id, type) groups:
-    # the list is bounded by the number of distinct types, not by the rows.
-    types = (
-        raw.where(F.col("event_type").isNotNull())
-        .join(per_id.select("event_id"), "event_id", "left_semi")
-        .select("event_id", "event_type").distinct()
-        .groupBy("event_id").agg(F.array_sort(F.collect_list("event_type")).alias("event_types"))
+        F.array_sort(F.collect_set("event_type")).alias("event_types"),
     )
-    out = per_id.join(types, "event_id", "left")
-    return out.select(
+    return per_id.where(F.col("files") >= 2).select(
         "event_id", F.col("files").cast("bigint").alias("files"), F.col("rows").cast("bigint").alias("rows"),
-        "first_file", "last_file",
-        F.coalesce(F.col("event_types"), F.array().cast("array<string>")).alias("event_types"),
+        "first_file", "last_file", "event_types",
     )
 
 

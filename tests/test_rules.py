@@ -194,3 +194,17 @@ def test_dedup_matches_brute_force_on_small_rows(spark):
     keyed = df.withColumn("ingested_ts", iso_instant("ingested_at"))
     got = {(r.raw_file, r.event_id): r.event_type for r in C.deduplicate(keyed, ["raw_file", "event_id"], ["ingested_ts", "event_type"]).collect()}
     assert got == {("f1", "a"): "click", ("f1", "b"): "vote", ("f2", "a"): "view", ("f2", "c"): "zzz"}
+
+
+def test_two_stage_top_k_equals_a_single_ranking(spark):
+    from pyspark.sql import Window
+
+    rows = [(dt.date(2025, 1, 1 + d % 3), u % 97, "e") for d in range(3) for u in range(2000) for _ in range(1 + (u * 7) % 13)]
+    cur = spark.createDataFrame(rows, "event_dt date, user_id bigint, event_type string")
+    got = sorted(M.top_users_daily(cur, 5, buckets=4).collect())
+    per_user = cur.groupBy("event_dt", "user_id").count()
+    w = Window.partitionBy("event_dt").orderBy(F.desc("count"), F.asc("user_id"))
+    want = per_user.withColumn("rank", F.row_number().over(w)).where("rank <= 5")
+    assert [(r.event_dt, r.rank, r.user_id, r.events) for r in got] == sorted(
+        (r.event_dt, r.rank, r.user_id, r["count"]) for r in want.collect()
+    )
