@@ -37,9 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
     because a machine-local folder is invisible to other executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or current
     if configured:
-        return configured
+        if not current:
+            sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     folder = tempfile.mkdtemp(prefix="eventcurate-")
