@@ -1,0 +1,24 @@
+"""Spreading inputs that arrive in too few partitions for the per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's parallelism when it has fewer partitions.
+
+    A scan of a few large Parquet row groups yields fewer tasks than there
+    are cores, and everything up to the first shuffle (parsing, the partial
+    aggregate of a deduplication) then runs on those few.  Spreading first
+    costs one shuffle of the input and lets every core share the per-row
+    work; an input that is already split wider is returned unchanged, so
+    large scans are never reshuffled.  Round-robin spreading keeps map-side
+    combining effective for a hot key, whose rows land in every partition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df

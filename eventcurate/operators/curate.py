@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventcurate.functions.ordering import survivor
+from eventcurate.functions.parallelism import spread_narrow
 from eventcurate.functions.time import iso_instant, ymd_date
 from eventcurate.schemas import CURATED_COLUMNS, EVENT_FIELDS
 
@@ -72,7 +73,7 @@ def deduplicate(
     if keep is not None:
         last = max([full_order.index(c) for c in keep if c not in keys], default=0)
         full_order = full_order[: last + 1]
-    picked = df.groupBy(*keys).agg(survivor(full_order).alias("_s"))
+    picked = spread_narrow(df).groupBy(*keys).agg(survivor(full_order).alias("_s"))
     out = [c for c in columns if c in keys or c in full_order]
     return picked.select(
         *[F.col(k) if k in keys else F.col(f"_s._k{full_order.index(k)}v").alias(k) for k in out]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventcurate.functions.ordering import survivor
+from eventcurate.functions.parallelism import spread_narrow
 from eventcurate.functions.time import DATE_PATTERN, iso_instant, utc_date, ymd_date
 from eventcurate.operators.curate import EVENT_SURVIVOR_ORDER
 from eventcurate.operators.quality import fold_profile
@@ -32,7 +33,7 @@ def keyed_events(
     shortest prefix of the survivor order that holds them.
     """
     flags = flags or {}
-    keyed = raw.withColumn("ingested_ts", iso_instant("ingested_at"))
+    keyed = spread_narrow(raw).withColumn("ingested_ts", iso_instant("ingested_at"))
     order = list(EVENT_SURVIVOR_ORDER)
     if keep is not None:
         order = order[: max(order.index(c) for c in ["ingested_ts", *keep]) + 1]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcurate.functions.ordering import survivor
+from eventcurate.functions.parallelism import spread_narrow
 from eventcurate.functions.time import iso_instant
 from eventcurate.operators import curate as C
 from eventcurate.operators import metrics as M
@@ -82,7 +83,7 @@ def global_dedup(raw: DataFrame) -> DataFrame:
     distinct-file count is taken from a (event_id, raw_file) pre-aggregate,
     so no group is ever materialised as a list.
     """
-    keyed = C.drop_null_keys(raw).withColumn("ingested_ts", iso_instant("ingested_at"))
+    keyed = spread_narrow(C.drop_null_keys(raw)).withColumn("ingested_ts", iso_instant("ingested_at"))
     per_file = keyed.groupBy("event_id", "raw_file").agg(
         F.count(F.lit(1)).alias("n"),
         survivor(GLOBAL_ORDER).alias("_s"),
