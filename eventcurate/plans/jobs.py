@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventcurate.functions.time import batch_date
-from eventcurate.operators import files as FI
 from eventcurate.operators import runs as RU
 from eventcurate.operators.curate import curate
 from eventcurate.plans import daily as D
