@@ -268,6 +268,23 @@ def run_pipeline(
     return back.select(*CURATED_COLUMNS)
 
 
+def fold_per_file(parts: list[DataFrame], columns: list[str]) -> DataFrame:
+    """Outer-combine per-file values: each part has ``raw_file`` and some of ``columns``.
+
+    The parts are unioned with zeros for the columns they lack and summed
+    per file in one aggregate, which costs one small shuffle instead of a
+    join per part; a file missing from a part gets 0 for its columns.
+    """
+    aligned = [
+        p.select("raw_file", *[(F.col(c) if c in p.columns else F.lit(0)).cast("bigint").alias(c) for c in columns])
+        for p in parts
+    ]
+    union = aligned[0]
+    for p in aligned[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("raw_file").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+
+
 def file_totals(rows: DataFrame, written: DataFrame, files: DataFrame, checks: list) -> DataFrame:
     """Per file the counted totals the checks need, without another shuffle of the rows.
 
@@ -283,13 +300,10 @@ def file_totals(rows: DataFrame, written: DataFrame, files: DataFrame, checks: l
         F.count(F.lit(1)).alias("rows"), *[F.count_if(f).alias(n) for n, f in flags.items()]
     )
     curated = written.groupBy("raw_file").agg(F.count(F.lit(1)).alias("curated_rows"))
+    columns = ["rows", "curated_rows", *flags]
+    folded = fold_per_file([files.select("raw_file"), counted, curated], columns)
     has_null_id = F.when(F.col("null_event_id") > 0, F.lit(1)).otherwise(F.lit(0))
-    return (
-        files.join(counted, "raw_file", "left")
-        .join(curated, "raw_file", "left")
-        .na.fill(0, ["rows", "curated_rows", *flags])
-        .withColumn("distinct_keys", F.col("curated_rows") + has_null_id)
-    )
+    return folded.join(files, "raw_file").withColumn("distinct_keys", F.col("curated_rows") + has_null_id)
 
 
 def _audit(
@@ -328,11 +342,8 @@ def _run_stats(
     met_bytes = stored_bytes(spark, layout.metrics, METRICS_DATASET_SCHEMA, files).withColumnRenamed(
         "bytes", "metrics_bytes"
     )
-    joined = (
-        totals.join(metric_rows, "raw_file", "left")
-        .join(cur_bytes, "raw_file", "left")
-        .join(met_bytes, "raw_file", "left")
-    )
+    sizes = fold_per_file([metric_rows, cur_bytes, met_bytes], ["metrics_rows", "curated_bytes", "metrics_bytes"])
+    joined = totals.join(sizes, "raw_file", "left")
     return joined.select(
         run_id.alias("run_id"),
         F.col("batch_dt").alias("dt"),
