@@ -83,3 +83,34 @@ def test_stream_check_counts_match_batch(spark):
     assert got["events_2025-03-08_a.jsonl"] == (3, 1, 1, 0, 1)
     assert got["events_2025-03-08_b.jsonl"] == (1, 0, 0, 1, 0)
     assert got["events_2025-03-09_c.jsonl"] == (3, 0, 0, 0, 1)
+
+
+def test_a_crash_inside_a_batch_is_replayed_without_repeats(spark, monkeypatch):
+    from eventcurate.sinks import control
+
+    folder = tempfile.mkdtemp(prefix="crash-")
+    landing, out, ck, manifest = (os.path.join(folder, p) for p in ("landing", "out", "ck", "m"))
+    write_jsonl(_all(spark), landing, keep_all_null=True)
+    real = control.append_absent
+    calls = {"n": 0}
+
+    def crash_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated crash after the data write")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(control, "append_absent", crash_once)
+    clock = StepClock(dt.datetime(2025, 3, 10))
+    query = S.curate_files_stream(S.raw_file_stream(spark, landing, 1), out, manifest, ck, "run", clock)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    monkeypatch.setattr(control, "append_absent", real)
+    S.curate_files_stream(S.raw_file_stream(spark, landing, 1), out, manifest, ck, "run", clock).awaitTermination()
+    got = sorted(S.read_curated(spark, out).drop("ingested_ts", "event_ts").collect())
+    want = sorted(C.curate(_all(spark)).drop("ingested_ts", "event_ts").collect())
+    assert got == want
+    m = spark.read.parquet(manifest)
+    assert m.count() == 3 == m.select("raw_file").distinct().count()
