@@ -114,3 +114,20 @@ def test_a_crash_inside_a_batch_is_replayed_without_repeats(spark, monkeypatch):
     assert got == want
     m = spark.read.parquet(manifest)
     assert m.count() == 3 == m.select("raw_file").distinct().count()
+
+
+def test_check_counters_accumulate_a_file_that_arrives_in_parts(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    landing, out, ck = (os.path.join(folder, p) for p in ("landing", "out", "ck"))
+    name = "events_2025-03-08_split.jsonl"
+    part_1 = [_row(name, "x"), _row(name, None, user=None), _row(name, "y", etype="View")]
+    part_2 = [_row(name, "x"), _row(name, None), _row(name, "z", user=None)]
+    write_jsonl(spark.createDataFrame(part_1, SCHEMA), landing, keep_all_null=True)
+    S.check_counts_stream(S.raw_file_stream(spark, landing), out, ck).awaitTermination()
+    early = S.read_check_counts(spark, out).first()
+    assert tuple(early)[1:] == (3, 1, 1, 1, 0)
+    write_jsonl(spark.createDataFrame(part_2, SCHEMA), landing, keep_all_null=True, mode="append")
+    S.check_counts_stream(S.raw_file_stream(spark, landing), out, ck).awaitTermination()
+    final = S.read_check_counts(spark, out).first()
+    # rows, null users, null ids, bad types, rows minus distinct ids (null one value)
+    assert tuple(final)[1:] == (6, 2, 2, 1, 2)
