@@ -16,10 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcurate.functions.ordering import nulls_last_fields
-from eventcurate.functions.time import batch_date, seconds_between, utc_date
-
-RUN_AUDIT_COLUMNS = ["run_id", "dag_id", "started_at", "finished_at", "status", "raw_path", "curated_path", "notes"]
-
+from eventcurate.functions.time import seconds_between, utc_date
 
 def fold_audit(log: DataFrame) -> DataFrame:
     """One row per run with a RUNNING record, carrying its final status.
@@ -220,7 +217,3 @@ def drop_rate_history(stats: DataFrame, threshold: float = 5.0) -> DataFrame:
         F.when(F.col("input_rows") > 0, pct > F.lit(float(threshold))).otherwise(F.lit(True)).alias("breached"),
         F.when(F.col("curated_rows") != 0, F.col("curated_bytes") / F.col("curated_rows")).alias("bytes_per_row"),
     )
-
-
-def with_batch_date(files: DataFrame, name: str = "raw_file") -> DataFrame:
-    return files.withColumn("batch_dt", batch_date(name))

@@ -57,10 +57,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base.removeprefix("file:"), "runs", name, uuid.uuid4().hex)
 
 
-def quote(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("'", "''") + "'"
-
 
 # --- SQL oracle fragments (DuckDB) ----------------------------------------
 # ISO-8601 date-time with Z or an offset, read as a UTC timestamp; anything else null.

@@ -158,3 +158,42 @@ def test_start_without_finish_stays_running(spark):
 def test_bad_batch_date_is_rejected_before_any_write():
     with pytest.raises(ValueError):
         D.parse_batch_date("2025-02-30")
+
+
+def test_add_to_manifest_keeps_first_entries_and_is_idempotent(spark):
+    from eventcurate.operators.runs import add_to_manifest
+
+    manifest = spark.createDataFrame([(FILE_A, dt.date(2025, 3, 8), "old", CLOCK)], D.PROCESSED_FILES_SCHEMA)
+    entries = spark.createDataFrame(
+        [(FILE_A, dt.date(2025, 3, 8), "new", CLOCK), (FILE_B, dt.date(2025, 3, 8), "new", CLOCK),
+         (FILE_B, dt.date(2025, 3, 8), "newer", CLOCK)],
+        D.PROCESSED_FILES_SCHEMA,
+    )
+    once = add_to_manifest(manifest, entries)
+    twice = add_to_manifest(once, entries)
+    rows = {r["raw_file"]: r["run_id"] for r in twice.collect()}
+    assert twice.count() == 2 and rows[FILE_A] == "old" and rows[FILE_B] in ("new", "newer")
+
+
+def test_audit_finish_closes_only_started_runs(spark):
+    from eventcurate.operators.runs import audit_finish, audit_records
+
+    runs = spark.createDataFrame([("r1", "daily", "data/raw/a.jsonl", "warehouse/curated/dt=2025-03-08")],
+                                 "run_id string, dag_id string, raw_path string, curated_path string")
+    ghost = spark.createDataFrame([("r9", "daily", None, None)],
+                                  "run_id string, dag_id string, raw_path string, curated_path string")
+    log = (audit_records(runs, "RUNNING", CLOCK)
+           .unionByName(audit_finish(runs, False, CLOCK + dt.timedelta(minutes=1)))
+           .unionByName(audit_finish(ghost, True, CLOCK)))
+    rows = fold_audit(log).collect()
+    assert [(r["run_id"], r["status"], r["notes"]) for r in rows] == [("r1", "FAILED", "failed")]
+    assert rows[0]["finished_at"] == CLOCK + dt.timedelta(minutes=1)
+
+
+def test_parse_date_reads_the_field_not_the_time(spark):
+    from eventcurate.operators.curate import parse_date
+
+    df = spark.createDataFrame([("2025-03-08", "2025-03-09T01:00:00Z"), ("2025-02-30", None)], "dt string, ts string")
+    got = [r["event_dt"] for r in parse_date(df).collect()]
+    assert got == [dt.date(2025, 3, 8), None]
+    assert "dt" not in parse_date(df).columns
