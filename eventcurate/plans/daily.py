@@ -257,7 +257,11 @@ def run_pipeline(
             )
     except BaseException:
         if audit:
-            _audit(spark, layout, runs, "FAILED", clock(), per_file_run_ids)
+            try:
+                _audit(spark, layout, runs, "FAILED", clock(), per_file_run_ids)
+            except Exception:
+                # The original error matters more than the record of it.
+                log.exception("could not record the failed run in the audit log")
         raise
     if audit:
         with _step("audit finish"):
