@@ -15,7 +15,7 @@ from eventcurate.functions.parallelism import spread_narrow
 from eventcurate.functions.time import iso_instant
 from eventcurate.operators import curate as C
 from eventcurate.operators import metrics as M
-from eventcurate.plans.common import CURATED_ROWS_SQL, iso_sql, raw_events, ymd_sql
+from eventcurate.plans.common import CURATED_ROWS_SQL, batch_sql, iso_sql, raw_events, ymd_sql
 from eventcurate.schemas import RAW_COLUMNS
 from eventcurate.sources.tables import load
 
@@ -303,3 +303,28 @@ c AS (SELECT raw_file, event_id, count(*) AS copies,
 SELECT c.raw_file, c.event_id, copies, event_types, k.event_type AS kept_type
 FROM c JOIN curated k ON k.raw_file = c.raw_file AND k.event_id = c.event_id
 """
+
+
+def late_event_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch date, the serving rows its late events change, and by how much.
+
+    A curated event is late for its file's batch date when its own date is
+    earlier; such events add to daily counts of dates already published.
+    One row per (batch_dt, event_dt, event_type) with late_events = the
+    curated rows the batch adds there, so only those serving rows need a
+    refresh.  Rows with a null event date or batch date are left out.
+    """
+    from eventcurate.functions.time import batch_date
+
+    cur = C.curate(raw_events(spark, root), ["raw_file", "event_dt", "event_type"])
+    late = cur.withColumn("batch_dt", batch_date("raw_file")).where(F.col("event_dt") < F.col("batch_dt"))
+    return late.groupBy("batch_dt", "event_dt", "event_type").agg(F.count(F.lit(1)).alias("late_events"))
+
+
+LATE_EVENT_BACKFILL_SQL = f"""
+WITH {CURATED_ROWS_SQL}
+SELECT batch_dt, event_dt, event_type, count(*) AS late_events
+FROM (SELECT *, {batch_sql('raw_file')} AS batch_dt FROM curated) AS c
+WHERE event_dt < batch_dt
+GROUP BY 1, 2, 3
+"""
