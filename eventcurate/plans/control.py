@@ -394,3 +394,45 @@ SELECT f.path, f.name AS raw_file, f.batch_dt, f.length, f.modified_at, p.proces
        CASE WHEN coalesce(t.rows, 0) > 0 THEN greatest(t.rows - t.curated_rows, 0)::DOUBLE / t.rows * 100 END AS drop_pct
 FROM f LEFT JOIN processed_files p ON p.raw_file = f.name LEFT JOIN t ON t.raw_file = f.name
 """
+
+
+def manifest_audit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest entries and audited runs that do not match each other.
+
+    ``manifest_without_audit``: a manifest row whose run_id has no RUNNING
+    record in the audit log (the file was recorded outside the audited job).
+    ``success_without_manifest``: a run folded to SUCCESS whose raw file is
+    not in the manifest (its data was published but the file stays pending).
+    Both sides are reduced to distinct keys before the anti-joins.
+    """
+    manifest = load(spark, root, "processed_files")
+    runs = RU.fold_audit(load(spark, root, "audit_log"))
+    started = runs.select("run_id").distinct()
+    orphans = manifest.join(started, "run_id", "left_anti").select(
+        F.lit("manifest_without_audit").alias("kind"), "run_id", "raw_file", F.col("processed_at").alias("at")
+    )
+    succeeded = runs.where(F.col("status") == "SUCCESS").select(
+        "run_id",
+        F.when(F.col("raw_path").startswith("data/raw/"), F.expr("substring(raw_path, 10)"))
+        .otherwise(F.col("raw_path"))
+        .alias("raw_file"),
+        F.col("finished_at").alias("at"),
+    )
+    pending = succeeded.join(manifest.select("raw_file").distinct(), "raw_file", "left_anti").select(
+        F.lit("success_without_manifest").alias("kind"), "run_id", "raw_file", "at"
+    )
+    return orphans.unionByName(pending)
+
+
+MANIFEST_AUDIT_GAPS_SQL = f"""
+WITH {FOLDED_RUNS_SQL}
+SELECT 'manifest_without_audit' AS kind, run_id, raw_file, processed_at AS at FROM processed_files
+WHERE run_id NOT IN (SELECT run_id FROM runs)
+UNION ALL
+SELECT 'success_without_manifest', run_id,
+       CASE WHEN starts_with(raw_path, 'data/raw/') THEN substr(raw_path, 10) ELSE raw_path END, finished_at
+FROM runs
+WHERE status = 'SUCCESS'
+  AND coalesce(CASE WHEN starts_with(raw_path, 'data/raw/') THEN substr(raw_path, 10) ELSE raw_path END, '')
+      NOT IN (SELECT raw_file FROM processed_files)
+"""

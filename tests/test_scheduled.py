@@ -56,3 +56,29 @@ def test_a_transform_that_keeps_failing_is_audited_failed(spark):
     root = _tables(spark, [OLD], with_events=False)
     rows = jobs.daily_scheduled_run(spark, root, run_id="r2", retries=2).collect()
     assert [(r["status"], r["notes"]) for r in rows] == [("FAILED", "failed")]
+
+
+def test_manifest_audit_gaps_reports_both_kinds(spark):
+    from eventcurate.plans import control
+
+    root = tempfile.mkdtemp(prefix="gaps-")
+    spark.createDataFrame(
+        [(OLD, dt.date(2025, 3, 8), "r-audited", T0), ("events_2025-03-07_z.jsonl", dt.date(2025, 3, 7), "r-ghost", T0)],
+        "raw_file string, dt date, run_id string, processed_at timestamp",
+    ).write.parquet(os.path.join(root, "processed_files.parquet"))
+    log = [
+        ("r-audited", "d", "RUNNING", T0, f"data/raw/{OLD}", "warehouse/curated/dt=2025-03-08", "started"),
+        ("r-audited", "d", "SUCCESS", T0 + dt.timedelta(minutes=5), None, None, "success"),
+        ("r-lost", "d", "RUNNING", T0, f"data/raw/{NEW}", "warehouse/curated/dt=2025-03-09", "started"),
+        ("r-lost", "d", "SUCCESS", T0 + dt.timedelta(minutes=9), None, None, "success"),
+        ("r-failed", "d", "RUNNING", T0, "data/raw/events_2025-03-10_f.jsonl", "warehouse/curated/dt=2025-03-10", "started"),
+        ("r-failed", "d", "FAILED", T0 + dt.timedelta(minutes=2), None, None, "failed"),
+    ]
+    spark.createDataFrame(
+        log, "run_id string, dag_id string, status string, logged_at timestamp, raw_path string, curated_path string, notes string"
+    ).write.parquet(os.path.join(root, "audit_log.parquet"))
+    got = {(r["kind"], r["run_id"], r["raw_file"]) for r in control.manifest_audit_gaps(spark, root).collect()}
+    assert got == {
+        ("manifest_without_audit", "r-ghost", "events_2025-03-07_z.jsonl"),
+        ("success_without_manifest", "r-lost", NEW),
+    }
