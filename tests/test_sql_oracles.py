@@ -44,6 +44,8 @@ ODD_SAMPLE = [p for p in PAIRS if p.id.split(".")[1] in {
     "daily_event_counts", "quality_suite", "row_counts", "global_dedup_events", "audit_state", "run_report",
     "pending_files", "parse_event_lines", "corrupt_line_report", "value_domain_profile", "session_summary",
     "metrics_reconciliation", "check_failure_trend", "storage_bytes",
+    "cross_file_replays", "top_users_daily", "dedup_lineitem_pairs", "late_event_backfill", "retry_type_conflicts",
+    "recent_quality_results", "manifest_audit_gaps", "unknown_json_fields",
 }]
 
 
