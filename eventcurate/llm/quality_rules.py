@@ -19,8 +19,8 @@ from eventcurate.llm.words import Words, split_words, text_slices
 BUCKETS = 1 << 16
 NGRAMS = (1, 2)
 MAX_TRUSTED = 20_000  # trusted documents that are counted, chosen by a hash of their id
-PRIOR = 4.0  # corpus-shaped pseudo-counts for each bucket and n-gram size
-THRESHOLD = -0.3  # natural log units per n-gram
+PRIOR = 1.0  # corpus-shaped pseudo-counts for each bucket and n-gram size
+THRESHOLD = -0.1  # natural log units per n-gram
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 

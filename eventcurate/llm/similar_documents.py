@@ -63,8 +63,9 @@ def _sets(size: int):
         for batch in batches:
             for row, texts in text_slices(batch.column("text")):
                 hashes, first = shingle_sets(texts, size)
-                sums = np.concatenate([[0], np.cumsum(mixed(hashes), dtype=np.uint64)]).astype(np.uint64)
-                more = np.concatenate([[0], np.cumsum(mixed(hashes + np.uint64(1)), dtype=np.uint64)]).astype(np.uint64)
+                zero = np.zeros(1, np.uint64)
+                sums = np.concatenate([zero, np.cumsum(mixed(hashes), dtype=np.uint64)])
+                more = np.concatenate([zero, np.cumsum(mixed(hashes + np.uint64(1)), dtype=np.uint64)])
                 yield pa.RecordBatch.from_pydict({
                     "row": batch.column("row").slice(row, len(texts)),
                     "id": batch.column("id").slice(row, len(texts)),

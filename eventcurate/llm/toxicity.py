@@ -21,7 +21,7 @@ from eventcurate.llm.words import LOWER, split_words, text_slices
 MAX_EXAMPLES = 3000  # labelled documents of each label in the index
 NEIGHBOURS = 15
 BLOCK = 64  # examples of a block
-MIN_EVIDENCE = 25.0  # likelihood-ratio statistic that makes a word a term
+MIN_EVIDENCE = 15.0  # likelihood-ratio statistic that makes a word a term
 PRIOR_WEIGHT = 0.5  # similarity at which the base rate votes along
 # Bytes between words: ASCII that is neither letter nor digit.
 _BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
