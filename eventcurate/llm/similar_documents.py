@@ -79,11 +79,14 @@ def _sets(size: int):
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of a batch have, with how many."""
+    """Shingles that more than two documents of a batch have, with how many.
+
+    Pairs of copies, which are most repetitions, say nothing about what is common.
+    """
     for batch in batches:
         hashes = unpacked(b"".join(batch.column("shingles").to_pylist()))
         shingles, counts = np.unique(hashes, return_counts=True)
-        several = counts > 1
+        several = counts > 2
         yield pa.RecordBatch.from_pydict({
             "shingle": pa.array(shingles[several].view(np.int64)), "n": pa.array(counts[several].astype(np.int64))
         })
