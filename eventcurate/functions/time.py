@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with a 'Z' or +HH:MM offset and up to six fraction digits.
+# ISO-8601 date-time with a 'Z' or +HH:MM offset; finer fractions than microseconds are cut off first.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # Calendar date text.
 DATE_PATTERN = "yyyy-MM-dd"
@@ -25,8 +25,9 @@ def _col(c: str | Column) -> Column:
 
 
 def iso_instant(c: str | Column) -> Column:
-    """Parse ISO-8601 text with an offset into a timestamp; bad text gives null."""
-    return F.try_to_timestamp(_col(c), F.lit(ISO_INSTANT_PATTERN))
+    """Parse ISO-8601 text with an offset into a timestamp, to the microsecond; bad text gives null."""
+    text = F.regexp_replace(_col(c), r"(\.\d{6})\d+(?=Z|[+-])", "$1")
+    return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
 
 
 def ymd_date(c: str | Column) -> Column:

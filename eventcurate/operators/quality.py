@@ -187,8 +187,21 @@ def profile(df: DataFrame, checks: Sequence, keys: Sequence[str], by: Sequence[s
     return fold_profile(keyed, keys, by, list(flags))
 
 
-def results(totals: DataFrame, checks: Sequence, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per batch and check: by..., check_name, passed, details, in suite order."""
+def flag_totals(df: DataFrame, checks: Sequence, by: Sequence[str] = ()) -> DataFrame:
+    """Row and flag counts per batch, for checks that ask nothing about keys; no key is read or shuffled."""
+    flags: dict[str, Column] = {}
+    for c in checks:
+        flags.update(c.flags())
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(f).alias(n) for n, f in flags.items()])
+
+
+def results(
+    totals: DataFrame, checks: Sequence, keys: Sequence[str], by: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per batch and check: by..., carry..., check_name, passed, details, in suite order.
+
+    ``carry`` names columns of ``totals`` to repeat on each row.
+    """
     entries = []
     for i, c in enumerate(checks):
         if isinstance(c, NoDuplicates):
@@ -206,7 +219,7 @@ def results(totals: DataFrame, checks: Sequence, keys: Sequence[str], by: Sequen
                 value.cast("double").alias("value"),
             )
         )
-    return totals.select(*by, F.inline(F.array(*entries)))
+    return totals.select(*by, *carry, F.inline(F.array(*entries)))
 
 
 def run_suite(df: DataFrame, checks: Sequence, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -227,6 +240,19 @@ def default_event_checks(threshold: float | None = 5.0) -> list:
     return checks
 
 
-def event_suite(raw: DataFrame, by: Sequence[str] = ("raw_file",), threshold: float | None = 5.0) -> DataFrame:
-    """The five default checks on parsed input rows, before filtering, per batch."""
-    return run_suite(raw, default_event_checks(threshold), ["event_id"], by)
+def event_suite(
+    raw: DataFrame,
+    by: Sequence[str] = ("raw_file",),
+    threshold: float | None = 5.0,
+    curated_rows: int | None = None,
+) -> DataFrame:
+    """The five default checks on parsed input rows, before filtering, per batch.
+
+    ``curated_rows`` is the number of rows that curation kept, where the caller
+    knows it; otherwise it is counted from the keys.
+    """
+    checks = default_event_checks(threshold)
+    totals = profile(raw, checks, ["event_id"], by)
+    if curated_rows is not None:
+        totals = totals.withColumn("curated_rows", F.lit(curated_rows).cast("bigint"))
+    return results(totals, checks, ["event_id"], by)

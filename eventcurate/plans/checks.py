@@ -67,8 +67,11 @@ SELECT raw_file, 'drop_rate_guardrail', {_DROP_PCT_SQL} <= 5.0,
 
 
 def _single(raw: DataFrame, check, keys=("event_id",)) -> DataFrame:
-    totals = Q.profile(raw, [check], list(keys), ["raw_file"])
-    return Q.results(totals, [check], list(keys), ["raw_file"]).join(totals, "raw_file")
+    """One check per raw file with its totals; a check without key counts groups by file alone."""
+    by = ["raw_file"]
+    keyed = isinstance(check, (Q.NoDuplicates, Q.DropRate))
+    totals = Q.profile(raw, [check], list(keys), by) if keyed else Q.flag_totals(raw, [check], by)
+    return Q.results(totals, [check], list(keys), by, [c for c in totals.columns if c not in by])
 
 
 def check_non_null(spark: SparkSession, root: str, column: str = "user_id") -> DataFrame:

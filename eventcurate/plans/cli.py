@@ -2,12 +2,13 @@
 
     python -m eventcurate.plans.cli --project_root /opt/project --run_id R \
         --raw_file events_2025-03-08_x.jsonl --dt 2025-03-08 \
-        --jdbc_url jdbc:postgresql://db:5432/dp --jdbc_user dp --jdbc_password ...
+        --pg_url jdbc:postgresql://db:5432/dp --pg_user dp --pg_password ...
 
 The raw file is read from ``<project_root>/data/raw``; datasets and control
-tables go under ``<project_root>/warehouse``.  With a JDBC URL the daily
-metrics are also republished to the ``daily_metrics`` table of that
-database (truncated, not dropped); an empty URL skips that step.
+tables go under ``<project_root>``, curated data to ``warehouse/curated``.  With a
+JDBC URL the daily metrics are also republished to the ``daily_metrics`` table of
+that database (truncated, not dropped), and the run's check results, statistics
+and manifest entry are appended to its control tables; an empty URL skips both.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventcurate.plans import daily as D
+from eventcurate.sinks.jdbc import jdbc_append
 from eventcurate.sources.events import read_events
 
 
@@ -29,9 +31,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--run_id", required=True)
     p.add_argument("--raw_file", required=True)
     p.add_argument("--dt", required=True, help="batch date, YYYY-MM-DD")
-    p.add_argument("--jdbc_url", required=True)
-    p.add_argument("--jdbc_user", required=True)
-    p.add_argument("--jdbc_password", required=True)
+    p.add_argument("--pg_url", "--jdbc_url", dest="jdbc_url", required=True)
+    p.add_argument("--pg_user", "--jdbc_user", dest="jdbc_user", required=True)
+    p.add_argument("--pg_password", "--jdbc_password", dest="jdbc_password", required=True)
     p.add_argument("--dag_id", default="raw_events_daily")
     return p.parse_args(argv)
 
@@ -40,7 +42,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
     """Run the single-file job; the batch date is validated before anything is read or written."""
     day = D.parse_batch_date(args.dt)
     raw_path = os.path.join(args.project_root, "data", "raw", args.raw_file)
-    layout = D.Layout(os.path.join(args.project_root, "warehouse"))
+    layout = D.Layout(args.project_root)
     raw = read_events(spark, raw_path)
     files = spark.createDataFrame([(args.raw_file, day)], "raw_file string, batch_dt date")
     curated = D.run_pipeline(
@@ -50,6 +52,9 @@ def run(spark: SparkSession, args: argparse.Namespace):
     if args.jdbc_url:
         props = {"user": args.jdbc_user, "password": args.jdbc_password}
         D.publish_metrics(spark, layout, {"url": args.jdbc_url, "table": "daily_metrics", "properties": props})
+        for table in ("quality_results", "run_stats", "processed_files"):
+            path = layout.manifest if table == "processed_files" else getattr(layout, table)
+            jdbc_append(spark.read.parquet(path).where(F.col("run_id") == args.run_id), args.jdbc_url, table, props)
     return curated
 
 

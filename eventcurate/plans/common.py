@@ -61,8 +61,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 # --- SQL oracle fragments (DuckDB) ----------------------------------------
 # ISO-8601 date-time with Z or an offset, read as a UTC timestamp; anything else null.
 ISO_INSTANT_SQL = (
-    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})') "
-    "THEN timezone('UTC', try_cast({c} AS TIMESTAMPTZ)) END"
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})') "
+    "THEN timezone('UTC', try_cast(regexp_replace({c}, '(\\.\\d{{6}})\\d+', '\\1') AS TIMESTAMPTZ)) END"
 )
 # YYYY-MM-DD text read as a date; anything else null.
 YMD_DATE_SQL = "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast({c} AS DATE) END"

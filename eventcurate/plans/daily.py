@@ -7,12 +7,13 @@ For the files to process it:
    shuffle of the raw data -- giving each group's survivor, row count and
    check flags; this keyed table is persisted and feeds everything else;
 3. writes the curated rows as Parquet partitioned by (batch_dt, raw_file),
-   replacing only those partitions;
+   replacing only those files' partitions, also the ones that an earlier
+   attempt wrote under another batch date: a file has one live partition;
 4. writes per-file daily counts derived from the curated data as written;
 5. appends five check results and one statistics row per file;
 6. republishes the serving daily-metrics table from all batches;
-7. adds the files to the manifest -- last, so a crash anywhere before
-   leaves them pending -- and closes each audit record.
+7. closes each audit record and adds the files to the manifest -- last, so a
+   crash anywhere before leaves them pending.
 
 Every append is idempotent on its key and every data write replaces its own
 partitions, so a rerun with the same run id after a crash produces the same
@@ -34,7 +35,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcurate.functions.joins import bounded_broadcast
 from eventcurate.functions.time import batch_date
 from eventcurate.operators import files as FI
 from eventcurate.operators import profiles as PR
@@ -53,7 +53,7 @@ from eventcurate.schemas import (
     RUN_STATS_SCHEMA,
 )
 from eventcurate.sinks import control
-from eventcurate.sinks.parquet import write_partitioned, write_table
+from eventcurate.sinks.parquet import live_rows, replace_partitions, write_table
 
 
 log = logging.getLogger(__name__)
@@ -100,6 +100,11 @@ class Layout:
     def manifest(self) -> str:
         return self._p("control", "processed_files")
 
+    @property
+    def partitions(self) -> str:
+        """Every (raw_file, batch_dt) that was ever written to, recorded before the write."""
+        return self._p("control", "partitions")
+
     @property
     def audit_log(self) -> str:
         return self._p("control", "audit_log")
@@ -160,13 +165,6 @@ def _event_checks(threshold: float) -> list:
     return Q.default_event_checks(threshold)
 
 
-def _check_flags(threshold: float) -> dict[str, Column]:
-    flags: dict[str, Column] = {}
-    for c in _event_checks(threshold):
-        flags.update(c.flags())
-    return flags
-
-
 def run_pipeline(
     spark: SparkSession,
     raw: DataFrame,
@@ -198,7 +196,7 @@ def run_pipeline(
         if not files.isLocal():
             # Fix the file list before the manifest changes under a lazy anti-join.
             files = files.checkpoint(eager=True)
-        files = bounded_broadcast(files, files.count())
+        dates = [r["batch_dt"] for r in files.select("batch_dt").distinct().collect()]
     rid = run_id_column(run_id, per_file_run_ids)
     runs = files.select(
         rid.alias("run_id"),
@@ -215,17 +213,16 @@ def run_pipeline(
         rows = raw.join(files.select("raw_file"), "raw_file", "left_semi")
 
         with _step("write curated"):
+            partitions = claim_partitions(spark, layout, files)
             curated = _curated_from_keyed(PR.keyed_events(rows)).join(files, "raw_file")
-            write_partitioned(curated, layout.curated, ["batch_dt", "raw_file"])
-        written = read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA).join(
-            files.select("raw_file"), "raw_file", "left_semi"
-        )
+            replace_partitions(curated, partitions, layout.curated, ["batch_dt", "raw_file"])
+        written = of_files(read_curated(spark, layout), files, dates)
 
         with _step("write metrics"):
             metrics = written.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(
                 F.count(F.lit(1)).alias("cnt")
             )
-            write_partitioned(metrics, layout.metrics, ["batch_dt", "raw_file"])
+            replace_partitions(metrics, partitions, layout.metrics, ["batch_dt", "raw_file"])
 
         with _step("check results"):
             totals = stage(spark, file_totals(rows, written, files, checks), layout.staging("totals"))
@@ -240,7 +237,7 @@ def run_pipeline(
             )
 
         with _step("run statistics"):
-            stats = _run_stats(spark, layout, files, totals, rid, clock())
+            stats = _run_stats(spark, layout, files, dates, totals, rid, clock())
             control.append_absent(
                 spark, layout.run_stats, stats.select(*RUN_STATS_SCHEMA.names), ["run_id"], unique=per_file_run_ids
             )
@@ -250,8 +247,11 @@ def run_pipeline(
 
         if fail_before_manifest:
             raise InjectedFailure("stopped between the data writes and the manifest write")
+        entries = RU.manifest_entries(files, rid, clock())
+        if audit:
+            with _step("audit finish"):
+                _audit(spark, layout, runs, "SUCCESS", clock(), per_file_run_ids)
         with _step("manifest"):
-            entries = RU.manifest_entries(files, rid, clock())
             control.append_absent(
                 spark, layout.manifest, entries.select(*PROCESSED_FILES_SCHEMA.names), ["raw_file"], unique=True
             )
@@ -263,13 +263,40 @@ def run_pipeline(
                 # The original error matters more than the record of it.
                 log.exception("could not record the failed run in the audit log")
         raise
-    if audit:
-        with _step("audit finish"):
-            _audit(spark, layout, runs, "SUCCESS", clock(), per_file_run_ids)
-    back = read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA).join(
-        files.select("raw_file"), "raw_file", "left_semi"
-    )
-    return back.select(*CURATED_COLUMNS)
+    return of_files(read_curated(spark, layout), files, dates).select(*CURATED_COLUMNS)
+
+
+def claim_partitions(spark: SparkSession, layout: Layout, files: DataFrame) -> DataFrame:
+    """All (raw_file, batch_dt) partitions of ``files``: those of this run and those of earlier attempts.
+
+    This run's are recorded first, so that a crash while writing leaves no
+    partition unknown to a later attempt under another date.
+    """
+    known = read_control(spark, layout.partitions, files.schema).join(files.select("raw_file"), "raw_file", "left_semi")
+    claimed = known.unionByName(files).distinct().checkpoint(eager=True)
+    files.write.mode("append").parquet(layout.partitions)
+    return claimed
+
+
+def read_curated(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The curated dataset's rows."""
+    return live_rows(read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA), "event_id")
+
+
+def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The per-file daily counts."""
+    return live_rows(read_dataset(spark, layout.metrics, METRICS_DATASET_SCHEMA), "cnt")
+
+
+def of_dates(dataset: DataFrame, dates: list[_dt.date | None]) -> DataFrame:
+    """Rows of a partitioned dataset under ``dates``; no other partition is scanned."""
+    dated = F.col("batch_dt").isin([d for d in dates if d is not None])
+    return dataset.where(dated | F.col("batch_dt").isNull() if None in dates else dated)
+
+
+def of_files(dataset: DataFrame, files: DataFrame, dates: list[_dt.date | None]) -> DataFrame:
+    """Rows of a partitioned dataset that belong to ``files``, all of which lie under ``dates``."""
+    return of_dates(dataset, dates).join(files.select("raw_file"), "raw_file", "left_semi")
 
 
 def fold_per_file(parts: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -329,21 +356,21 @@ def _run_stats(
     spark: SparkSession,
     layout: Layout,
     files: DataFrame,
+    dates: list[_dt.date | None],
     totals: DataFrame,
     run_id: Column,
     created_at: _dt.datetime,
 ) -> DataFrame:
     """One statistics row per file: row counts and the bytes its partitions hold."""
     metric_rows = (
-        read_dataset(spark, layout.metrics, METRICS_DATASET_SCHEMA)
-        .join(files.select("raw_file"), "raw_file", "left_semi")
+        of_files(read_metrics(spark, layout), files, dates)
         .groupBy("raw_file")
         .agg(F.count(F.lit(1)).alias("metrics_rows"))
     )
-    cur_bytes = stored_bytes(spark, layout.curated, CURATED_DATASET_SCHEMA, files).withColumnRenamed(
+    cur_bytes = stored_bytes(spark, layout.curated, CURATED_DATASET_SCHEMA, files, dates).withColumnRenamed(
         "bytes", "curated_bytes"
     )
-    met_bytes = stored_bytes(spark, layout.metrics, METRICS_DATASET_SCHEMA, files).withColumnRenamed(
+    met_bytes = stored_bytes(spark, layout.metrics, METRICS_DATASET_SCHEMA, files, dates).withColumnRenamed(
         "bytes", "metrics_bytes"
     )
     sizes = fold_per_file([metric_rows, cur_bytes, met_bytes], ["metrics_rows", "curated_bytes", "metrics_bytes"])
@@ -361,19 +388,20 @@ def _run_stats(
     )
 
 
-def stored_bytes(spark: SparkSession, path: str, schema, files: DataFrame) -> DataFrame:
-    """Bytes stored per raw file in a dataset partitioned by ``raw_file``.
+def stored_bytes(
+    spark: SparkSession, path: str, schema, files: DataFrame, dates: list[_dt.date | None]
+) -> DataFrame:
+    """Bytes stored per raw file in a dataset partitioned by (batch_dt, raw_file).
 
-    Only the partitions of ``files`` are read (the semi-join prunes the
-    others), and only the file metadata column is selected, so the cost grows
-    with this run's output, not with the dataset's history.
+    Only the partitions of ``dates`` are scanned, and only for the file
+    metadata, so the cost grows with this run's output, not with the history.
     """
-    stored = read_dataset(spark, path, schema).select(
+    stored = of_dates(read_dataset(spark, path, schema), dates).select(
         "raw_file", F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("n")
     )
-    per_file = stored.join(files.select("raw_file"), "raw_file", "left_semi")
+    of_run = stored.join(files.select("raw_file"), "raw_file", "left_semi")
     return (
-        per_file.groupBy("raw_file", "p").agg(F.max("n").alias("n"))
+        of_run.groupBy("raw_file", "p").agg(F.max("n").alias("n"))
         .groupBy("raw_file").agg(F.sum("n").cast("bigint").alias("bytes"))
     )
 
@@ -399,7 +427,7 @@ def publish_metrics(spark: SparkSession, layout: Layout, jdbc: dict | None = Non
     key survive; otherwise it is the Parquet table at
     ``layout.serving_metrics``.
     """
-    counts = published_counts(read_dataset(spark, layout.metrics, METRICS_DATASET_SCHEMA))
+    counts = published_counts(read_metrics(spark, layout))
     if jdbc:
         from eventcurate.sinks.jdbc import jdbc_replace
 

@@ -8,6 +8,7 @@ returns what was written, read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,13 @@ from eventcurate.plans.common import (
 )
 from eventcurate.schemas import CURATED_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, RUN_AUDIT_SCHEMA, RUN_STATS_SCHEMA
 from eventcurate.sinks.jsonl import write_jsonl as write_jsonl_files
-from eventcurate.sinks.parquet import write_partitioned
+from eventcurate.sinks.parquet import live_rows, replace_partitions, write_partitioned
 from eventcurate.sources.tables import load
 
 
+log = logging.getLogger(__name__)
+
+
 def _all_files(raw: DataFrame) -> DataFrame:
     return D.pending_from_names(raw, None)
 
@@ -139,6 +143,7 @@ def daily_scheduled_run(
             status = "SUCCESS"
             break
         except Exception:
+            log.exception("attempt %d of run %s failed", attempt + 1, run_id)
             if attempt < retries:
                 time.sleep(retry_delay_s)
     control.append_absent(spark, layout.audit_log, RU.audit_records(run, status, clock()), ["run_id", "status"])
@@ -176,6 +181,7 @@ def rerun_after_failure(spark: SparkSession, root: str, run_id: str = DEFAULT_RU
         out = {}
         for name, (path, keys) in outputs.items():
             df = spark.read.parquet(path)
+            df = live_rows(df, {"curated": "event_id", "metrics": "cnt"}.get(name, keys[0]))
             row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("k")).first()
             out[name] = (row["n"], row["k"])
         return out
@@ -200,10 +206,10 @@ def write_curated(spark: SparkSession, root: str) -> DataFrame:
     target = run_folder(spark, "curated")
     cur = curate(raw_events(spark, root)).withColumn("batch_dt", batch_date("raw_file"))
     write_partitioned(cur, target, ["batch_dt", "raw_file"])
-    first = spark.read.parquet(target).agg(F.min("raw_file")).first()[0]
-    if first is not None:
-        write_partitioned(cur.where(F.col("raw_file") == first), target, ["batch_dt", "raw_file"])
-    return spark.read.parquet(target).select(*CURATED_COLUMNS, "batch_dt")
+    first = spark.read.parquet(target).select("raw_file", "batch_dt").orderBy("raw_file").limit(1).checkpoint()
+    again = cur.join(first.select("raw_file"), "raw_file", "left_semi")
+    replace_partitions(again, first, target, ["batch_dt", "raw_file"])
+    return live_rows(spark.read.parquet(target), "event_id").select(*CURATED_COLUMNS, "batch_dt")
 
 
 WRITE_CURATED_SQL = f"""

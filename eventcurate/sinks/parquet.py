@@ -32,6 +32,21 @@ def write_partitioned(
     )
 
 
+def replace_partitions(df: DataFrame, partitions: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like :func:`write_partitioned`, but every row of ``partitions`` names one that is replaced, rows or not.
+
+    Spark leaves a partition as it is when no row goes to it, so each gets one
+    row whose data columns are all null.  :func:`live_rows` drops these again.
+    """
+    named = partitions.select(*partition_by).distinct()
+    write_partitioned(df.unionByName(named, allowMissingColumns=True), path, partition_by)
+
+
+def live_rows(df: DataFrame, required: str) -> DataFrame:
+    """Rows of a dataset written by :func:`replace_partitions`; ``required`` is never null in a real row."""
+    return df.where(df[required].isNotNull())
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned Parquet dataset."""
     df.write.mode("overwrite").parquet(path)

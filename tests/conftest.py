@@ -6,13 +6,10 @@ import os
 import tempfile
 
 import pytest
+from oracle import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="eventcurate-tests-")

@@ -103,9 +103,9 @@ def test_a_raising_job_is_audited_failed_and_leaves_files_pending(spark, raw, la
 def test_retry_after_failure_repeats_no_record(spark, raw, layout):
     with pytest.raises(D.InjectedFailure):
         _run(spark, raw, layout, fail_before_manifest=True)
-    first = sorted(spark.read.parquet(layout.curated).collect())
+    first = sorted(D.read_curated(spark, layout).collect())
     _run(spark, raw, layout)
-    assert sorted(spark.read.parquet(layout.curated).collect()) == first
+    assert sorted(D.read_curated(spark, layout).collect()) == first
     for path, keys in [
         (layout.quality_results, ["run_id", "check_name"]),
         (layout.run_stats, ["run_id"]),
@@ -120,7 +120,7 @@ def test_retry_after_failure_repeats_no_record(spark, raw, layout):
 
 def test_two_files_for_one_date_are_both_kept(spark, raw, layout):
     _run(spark, raw, layout)
-    cur = spark.read.parquet(layout.curated).where(F.col("batch_dt") == dt.date(2025, 3, 8))
+    cur = D.read_curated(spark, layout).where(F.col("batch_dt") == dt.date(2025, 3, 8))
     assert _names(cur) == [FILE_A, FILE_B]
     # An id replayed in two files is kept in each file.
     assert cur.where(F.col("event_id") == "a1").count() == 2
@@ -128,10 +128,10 @@ def test_two_files_for_one_date_are_both_kept(spark, raw, layout):
 
 def test_rewriting_a_file_replaces_only_its_partition(spark, raw, layout):
     _run(spark, raw, layout)
-    before = spark.read.parquet(layout.curated).where(F.col("raw_file") != FILE_A).collect()
+    before = D.read_curated(spark, layout).where(F.col("raw_file") != FILE_A).collect()
     files = spark.createDataFrame([(FILE_A, dt.date(2025, 3, 8))], "raw_file string, batch_dt date")
     D.run_pipeline(spark, raw.where(F.col("event_id") == "a1"), files, layout, "run-3", "daily", D.StepClock(CLOCK))
-    after = spark.read.parquet(layout.curated)
+    after = D.read_curated(spark, layout)
     assert sorted(after.where(F.col("raw_file") != FILE_A).collect()) == sorted(before)
     assert after.where(F.col("raw_file") == FILE_A).count() == 1
 
@@ -197,3 +197,38 @@ def test_parse_date_reads_the_field_not_the_time(spark):
     got = [r["event_dt"] for r in parse_date(df).collect()]
     assert got == [dt.date(2025, 3, 8), None]
     assert "dt" not in parse_date(df).columns
+
+
+def test_a_retry_under_the_next_date_counts_a_file_once(spark, raw, layout):
+    def attempt(day, fail):
+        files = spark.createDataFrame([(FILE_A, day)], "raw_file string, batch_dt date")
+        rows = raw.where(F.col("raw_file") == FILE_A)
+        return D.run_pipeline(spark, rows, files, layout, "run-9", "daily", D.StepClock(CLOCK), fail_before_manifest=fail)
+
+    with pytest.raises(D.InjectedFailure):
+        attempt(dt.date(2025, 3, 8), True)
+    once = D.read_curated(spark, layout).count()
+    assert once > 0
+    assert attempt(dt.date(2025, 3, 9), False).count() == once
+    kept = D.read_curated(spark, layout)
+    assert kept.count() == once and {r["batch_dt"] for r in kept.collect()} == {dt.date(2025, 3, 9)}
+    assert D.read_metrics(spark, layout).agg(F.sum("cnt")).first()[0] == once
+    published = spark.read.parquet(layout.serving_metrics).agg(F.sum("cnt")).first()[0]
+    assert published == kept.where("event_dt is not null and event_type is not null").count()
+
+
+def test_a_rewrite_without_keyed_rows_leaves_none_behind(spark, raw, layout):
+    files = spark.createDataFrame([(FILE_A, dt.date(2025, 3, 8))], "raw_file string, batch_dt date")
+    rows = raw.where(F.col("raw_file") == FILE_A)
+    run = lambda df, name: D.run_pipeline(spark, df, files, layout, name, "daily", D.StepClock(CLOCK))
+    assert run(rows, "run-1").count() > 0
+    assert run(rows.withColumn("event_id", F.lit(None).cast("string")), "run-2").count() == 0
+    assert D.read_curated(spark, layout).count() == 0 and D.read_metrics(spark, layout).count() == 0
+
+
+def test_reading_back_scans_only_the_dates_of_the_run(spark, raw, layout):
+    _run(spark, raw, layout)
+    files = spark.createDataFrame([(FILE_A, dt.date(2025, 3, 8))], "raw_file string, batch_dt date")
+    plan = D.of_files(D.read_curated(spark, layout), files, [dt.date(2025, 3, 8)])._jdf.queryExecution().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "batch_dt" in filters.split("PartitionFilters")[1].split("PushedFilters")[0]

@@ -11,8 +11,7 @@ import inspect
 import pytest
 
 from eventcurate.plans import checks, control, curation, jobs
-from oracle import assert_same
-from conftest import data_root
+from oracle import data_root, assert_same
 
 MODULES = [curation, checks, control, jobs]
 
