@@ -19,7 +19,7 @@ from eventcurate.llm.words import Words, split_words, text_slices
 BUCKETS = 1 << 16
 NGRAMS = (1, 2)
 MAX_TRUSTED = 20_000  # trusted documents that are counted, chosen by a hash of their id
-PRIOR = 1.0  # corpus-shaped pseudo-counts for each bucket and n-gram size
+PRIOR = 1.0  # corpus-shaped pseudo-counts for each bucket that occurs
 THRESHOLD = -0.1  # natural log units per n-gram
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -77,8 +77,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str,
     counts[0, table["size"], table["bucket"]] = table["n"]
     counts[1, table["size"], table["bucket"]] = table["n_trusted"]
     corpus = (counts[0] + 1e-3) / (counts[0] + 1e-3).sum(axis=1, keepdims=True)
-    pseudo = PRIOR * BUCKETS
-    target = (counts[1] + pseudo * corpus) / (counts[1].sum(axis=1, keepdims=True) + pseudo)
+    pseudo = PRIOR * (counts[0] > 0).sum(axis=1, keepdims=True)
+    target = (counts[1] + pseudo * corpus + 1e-9) / (counts[1].sum(axis=1, keepdims=True) + pseudo + 1e-9 * BUCKETS)
     return np.log(target / corpus).astype(np.float32)
 
 
