@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from eventcurate.llm.shared import written
+from eventcurate.llm.shared import discard, rows_named, text_key, written
 
 BUCKET_BYTES = 64 << 20  # distinct text that one table may hold
 MAX_LEVELS = 32
@@ -117,14 +117,13 @@ def _leaders(records: DataFrame, limit: int, level: int = 0) -> DataFrame:
     return found if deeper is None else found.unionByName(deeper)
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The spilled records, and one row for each document with its group."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int) -> DataFrame:
+    """One row for each document with its group."""
     content = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.col(id_col).alias("id"),
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("rest"),
-        F.col(text_col).isNull().alias("was_null"),
+        text_key(text_col).alias("text_key"),
         F.sha2(content, 256).alias("text_sha256"),
         (F.xxhash64(content).bitwiseAND(F.lit((1 << 62) - 1))).alias("hashed"),
         F.octet_length(content).cast("long").alias("n_bytes"),
@@ -133,11 +132,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int) ->
     schema = StructType([StructField(f.name, f.dataType) for f in rows.schema]).add("first_row", "long")
     records = written(rows.mapInArrow(_strip_copies(bucket_bytes), schema), "exact_copies_records")
     leaders = written(_leaders(records.where(F.col("content").isNotNull()), bucket_bytes), "exact_copies_leaders")
-    members = records.drop("content").join(leaders, "first_row")
+    members = written(records.drop("content").join(leaders, "first_row"), "exact_copies_members")
+    discard(records, leaders)
     groups = members.groupBy("leader").agg(
         F.max(F.struct("id", "row_id")).alias("best"), F.count("*").alias("group_size")
     )
-    return records, members.join(groups, "leader").withColumn("kept", F.col("row_id") == F.col("best.row_id"))
+    return members.join(groups, "leader").withColumn("kept", F.col("row_id") == F.col("best.row_id"))
 
 
 def exact_copies(
@@ -149,8 +149,7 @@ def exact_copies(
     texts the row with the largest id stays, a null id being the smallest; of
     rows that share that id exactly one stays.  An empty table gives no rows.
     """
-    _, grouped = _grouped(docs, id_col, text_col, bucket_bytes)
-    return grouped.select(
+    return _grouped(docs, id_col, text_col, bucket_bytes).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size", "kept", "text_sha256"
     )
 
@@ -159,10 +158,6 @@ def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """The rows that :func:`exact_copies` keeps, with all their columns."""
-    records, grouped = _grouped(docs, id_col, text_col, bucket_bytes)
-    texts = records.where(F.col("content").isNotNull()).select("first_row", "content")
-    kept = grouped.where("kept").select("first_row", "rest", "was_null").join(texts, "first_row")
-    return kept.select(*[
-        F.when(~F.col("was_null"), F.col("content")).alias(c) if c == text_col else F.col("rest").getField(c).alias(c)
-        for c in docs.columns
-    ])
+    grouped = _grouped(docs, id_col, text_col, bucket_bytes).where(F.col("id").eqNullSafe(F.col("best.id")))
+    chosen = written(grouped.groupBy("id", "text_key").agg(F.count("*").alias("copies")), "exact_copies_kept")
+    return rows_named(docs, chosen, id_col, text_col)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcurate.llm.components import connected_components
-from eventcurate.llm.shared import written
+from eventcurate.llm.shared import discard, rows_named, text_key, written
 from eventcurate.llm.words import LOWER, mixed, sequence_hash, split_words, text_slices
 
 MAX_COMMON = 500_000  # frequent shingles that every executor knows; they only speed up the search
@@ -69,6 +69,7 @@ def _sets(size: int):
                 yield pa.RecordBatch.from_pydict({
                     "row": batch.column("row").slice(row, len(texts)),
                     "id": batch.column("id").slice(row, len(texts)),
+                    "text_key": batch.column("text_key").slice(row, len(texts)),
                     "n": pa.array(np.diff(first)),
                     "key": pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
                     "key2": pa.array((more[first[1:]] - more[first[:-1]]).view(np.int64)),
@@ -142,7 +143,10 @@ def part_keys(shingles: np.ndarray, common: np.ndarray, percent: int, schemes: l
 
 
 def _keyed(common: np.ndarray, percent: int):
-    """A batch's part keys, each once with the first row that has it; later rows are tied to that row."""
+    """A batch's part keys, each once with the first row that has it.
+
+    A later row with one of its keys shares a key of their own with that row instead.
+    """
 
     schemes = part_schemes(percent)
 
@@ -155,10 +159,10 @@ def _keyed(common: np.ndarray, percent: int):
             unique, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
             ties = np.unique(np.stack([owner, owner[first][inverse]]), axis=1)
             ties = ties[:, ties[0] != ties[1]]
+            pair = sequence_hash([rows[t].astype(np.uint64) for t in ties])
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array(np.concatenate([unique.view(np.int64), np.zeros(ties.shape[1], np.int64)])),
-                "a": pa.array(np.concatenate([rows[owner[first]], rows[ties[0]]])),
-                "b": pa.array([None] * len(unique) + rows[ties[1]].tolist(), pa.int64()),
+                "key": pa.array(np.concatenate([unique, pair, pair]).view(np.int64)),
+                "row": pa.array(np.concatenate([rows[owner[first]], rows[ties[0]], rows[ties[1]]])),
             })
 
     return key
@@ -262,10 +266,10 @@ def _links(members: DataFrame, percent: int, most: int) -> DataFrame:
 
 
 def _components(named: DataFrame, words: int, percent: int, block_documents: int) -> DataFrame:
-    """For each of ``named`` (row, id, text) its ``n``, its ``root`` and the ``least`` (.., id, row) of its component."""
+    """For each of ``named`` (row, id, text_key, text) its ``n``, its ``root`` and the ``least`` (.., id, row) of its component."""
     kind = named.schema["id"].dataType.simpleString()
     sets = written(
-        named.mapInArrow(_sets(words), f"row long, id {kind}, n long, key long, key2 long, shingles binary"), "shingle_sets"
+        named.mapInArrow(_sets(words), f"row long, id {kind}, text_key long, n long, key long, key2 long, shingles binary"), "shingle_sets"
     )
     counted = sets.select("shingles").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = counted.where(F.col("n") >= COMMON_DOCUMENTS).orderBy(F.desc("n"), "shingle").limit(MAX_COMMON)
@@ -275,24 +279,24 @@ def _components(named: DataFrame, words: int, percent: int, block_documents: int
     nodes = sets.where("n > 0").groupBy("key", "key2", "n").agg(F.min("row").alias("node"))
     nodes = written(nodes, "shingle_nodes")
     distinct = sets.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    keyed = written(distinct.select("row", "shingles").mapInArrow(_keyed(common, percent), "key long, a long, b long"), "shingle_parts")
-    previous = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
-    candidates = keyed.where("b is null").select("a", previous.alias("b")).where("b is not null")
-    blocks = connected_components(candidates.unionByName(keyed.where("b is not null").select("a", "b")))
+    keyed = distinct.select("row", "shingles").mapInArrow(_keyed(common, percent), "key long, row long")
+    previous = F.lag("row").over(Window.partitionBy("key").orderBy("row"))
+    blocks = connected_components(keyed.select(F.col("row").alias("a"), previous.alias("b")).where("b is not null"))
     members = sets.select("row", "shingles").join(blocks.select(F.col("node").alias("row"), F.col("root").alias("block")), "row")
     groups = connected_components(_links(members, percent, block_documents))
 
-    placed = (
-        sets.select("row", "id", "n", "key", "key2").join(nodes.drop("n"), ["key", "key2"], "left")
-        .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node", "row"))
+    placed = written(
+        sets.select("row", "id", "text_key", "n", "key", "key2").join(nodes.drop("n"), ["key", "key2"], "left")
+        .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node", "row")), "similar_rows",
     )
+    discard(sets, nodes)
     smallest = placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
     return placed.join(smallest, "root")
 
 
 def _named(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_key(text_col).alias("text_key"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
 
@@ -329,9 +333,11 @@ def drop_similar_documents(
 
     Documents without words are no copies of each other: all of them stay.
     """
-    stored = written(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    ), "similar_input")
-    named = stored.select("row", F.col("doc")[id_col].alias("id"), F.coalesce(F.col("doc")[text_col], F.lit("")).alias("text"))
-    found = _components(named, words, percent, block_documents)
-    return stored.join(found.where("least.row = row").select("row"), "row", "left_semi").select("doc.*")
+    found = _components(_named(docs, id_col, text_col), words, percent, block_documents)
+    least = F.col("least.row") == F.col("row")
+    chosen = found.groupBy("id", "text_key").agg(
+        F.max(least).alias("stays"), F.when(F.max("n") == 0, F.lit(0)).otherwise(F.count("*")).alias("copies")
+    ).where("stays")
+    chosen = written(chosen, "similar_kept")
+    wordless = docs.where(F.coalesce(F.col(text_col), F.lit("")).rlike(r"^[ \t-\r]*$"))
+    return rows_named(docs, chosen, id_col, text_col).unionByName(wordless)
