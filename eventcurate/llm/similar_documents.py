@@ -278,11 +278,11 @@ def _components(named: DataFrame, words: int, percent: int, block_documents: int
     # Equal sets are one node: the first row that has the set.
     nodes = sets.where("n > 0").groupBy("key", "key2", "n").agg(F.min("row").alias("node"))
     nodes = written(nodes, "shingle_nodes")
-    distinct = sets.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    keyed = distinct.select("row", "shingles").mapInArrow(_keyed(common, percent), "key long, row long")
+    keyed = sets.where("n > 0").select("row", "shingles").mapInArrow(_keyed(common, percent), "key long, row long")
     previous = F.lag("row").over(Window.partitionBy("key").orderBy("row"))
     blocks = connected_components(keyed.select(F.col("row").alias("a"), previous.alias("b")).where("b is not null"))
-    members = sets.select("row", "shingles").join(blocks.select(F.col("node").alias("row"), F.col("root").alias("block")), "row")
+    blocks = blocks.join(nodes.select("node"), "node").select(F.col("node").alias("row"), F.col("root").alias("block"))
+    members = sets.select("row", "shingles").join(blocks, "row")
     groups = connected_components(_links(members, percent, block_documents))
 
     placed = written(
