@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventcurate.llm.shared import written
+from eventcurate.llm.shared import discard, written
 from eventcurate.llm.word_index import WordIndex
 from eventcurate.llm.words import Words, split_words, text_slices
 
@@ -183,6 +183,7 @@ def remove_repeated_passages(
         .mapInArrow(_cut_out(window), "row long, id long, start long, anchor long, content binary")
         .withColumn("hashed", F.xxhash64("content")), "passage_stretches",
     )
+    discard(anchors)
     distinct = found.groupBy("anchor", "hashed", "content").agg(F.min("id").alias("least"), F.max("id").alias("most"))
     shards = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
