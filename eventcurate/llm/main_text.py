@@ -143,7 +143,11 @@ def extract_main_text(
     """
     source = F.col(html_col)
     labelled = pages.where(source.rlike("(?i)<(article|main)[\\s>]")).select(source.alias("page"))
-    weights = learn_weights([r["page"] for r in labelled.orderBy(F.xxhash64("page")).limit(max_labelled).collect()])
+    labelled = labelled.withColumn("hashed", F.xxhash64("page"))
+    # Only hashes are sorted; the pages themselves are fetched once they are chosen.
+    chosen = [r["hashed"] for r in labelled.select("hashed").distinct().orderBy("hashed").limit(max_labelled).collect()]
+    sample = labelled.where(F.col("hashed") <= max(chosen)).dropDuplicates(["hashed"]).collect() if chosen else []
+    weights = learn_weights([r["page"] for r in sample])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
