@@ -4,7 +4,9 @@ Prefix doubling ranks all positions by the lines that follow: the rank for twice
 as many lines comes from the pair of ranks of the two halves.  At the depth of
 the shortest run worth removing, positions with one rank are an interval of the
 suffix array whose common prefix is at least that long.  Runs that overlap join
-to maximal ones, and every copy but the first is deleted.
+to maximal ones, and every copy but the first is deleted.  A longer run consists
+of such overlapping ones, so deeper ranks would find no further lines.  Single
+lines count as a run if they are long or a whole document; short stock lines stay.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from eventcurate.llm.shared import written
 
 MIN_LINES = 2
+MIN_WORDS = 14  # words that make a single line a run
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
@@ -39,12 +42,15 @@ def _joined(ranks: DataFrame, step: int) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """One row for each document: its id, ``n_lines``, ``n_removed`` and ``kept``, the text without the removed lines.
 
     A line goes if it lies in ``min_lines`` consecutive lines that also occur
     earlier, in a document with a smaller id or further up in the same one.
+    So does a line that occurs earlier and has ``min_words`` words or is the
+    only one of its document.
     Lines without a visible character are passed over and stay.  Null ids come
     first, rows that share an id in their stored order; a null text is empty.
     """
@@ -52,22 +58,31 @@ def remove_repeated_lines(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ), "line_texts")
-    lines = F.transform(F.split("text", "\n"), lambda line, no: F.struct(no.alias("no"), F.xxhash64(line).alias("line"), (F.trim(F.translate(line, "\t\r\v\f", "    ")) != "").alias("visible")))
-    every = texts.select("row", "id", F.posexplode(F.filter(lines, lambda x: x["visible"])).alias("at", "entry"))
-    every = written(every.select("row", "id", "at", "entry.no", "entry.line"), "lines")
+    # Possessive groups keep the count of words linear; it stops at the last word that matters.
+    many = rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S"
+    lines = F.transform(F.split("text", "\n"), lambda line, no: F.struct(
+        no.alias("no"), F.xxhash64(line).alias("line"), line.rlike(many).alias("long"),
+        (F.trim(F.translate(line, "\t\r\v\f", "    ")) != "").alias("visible"),
+    ))
+    visible = texts.select("row", "id", F.filter(lines, lambda x: x["visible"]).alias("lines"))
+    every = visible.withColumn("whole", F.size("lines") == 1).select("row", "id", "whole", F.posexplode("lines").alias("at", "entry"))
+    alone = F.col("whole") | F.col("entry.long")
+    every = written(every.select("row", "id", "at", "entry.no", "entry.line", alone.alias("alone")), "lines")
     # A line that occurs once ends every repeated run, so only the others are ranked.
-    repeated = every.groupBy("line").count().where("count > 1").select("line")
-    ranks = every.join(repeated, "line", "left_semi").select("row", "at", F.col("line").alias("rank"))
+    repeated = every.groupBy("line").agg(F.count("*").alias("n"), F.max("alone").alias("any_alone")).where("n > 1").drop("n")
+    ranks = written(every.join(repeated, "line").select("row", "at", F.col("line").alias("rank"), "alone", "any_alone"), "repeated_lines")
+    single = ranks.where("any_alone").select("row", "at", "rank", "alone", F.lit(1).alias("span"))
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
         ranks = written(_ranked(_joined(ranks, step)), "line_suffixes")
         depth += step
-    placed = ranks.join(every.select("row", "id", "at"), ["row", "at"])
+    runs = ranks.select("row", "at", "rank", F.lit(True).alias("alone"), F.lit(min_lines).alias("span"))
+    placed = runs.unionByName(single).join(every.select("row", "id", "at"), ["row", "at"])
     place = F.struct(F.col("id").isNotNull(), "id", "row", "at")
-    first = placed.groupBy("rank").agg(F.min(place).alias("first"))
-    later = placed.join(first, "rank").where(place != F.col("first"))
-    covered = later.select("row", F.explode(F.sequence(F.col("at"), F.col("at") + (min_lines - 1))).alias("at")).distinct()
+    first = placed.groupBy("span", "rank").agg(F.min(place).alias("first"))
+    later = placed.join(first, ["span", "rank"]).where(F.col("alone") & (place != F.col("first")))
+    covered = later.select("row", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("span") - 1)).alias("at")).distinct()
     removed = covered.join(every.select("row", "at", "no"), ["row", "at"]).groupBy("row").agg(F.collect_set("no").alias("removed"))
     split = F.split("text", "\n")
     gone = F.coalesce("removed", F.array().cast("array<int>"))

@@ -160,6 +160,33 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert found == {1: "Big & small\nFirst part goes on\nSecond", 2: "", 3: "", 4: "Only text here"}
 
 
+def test_long_lines_and_one_line_documents_are_runs_of_their_own(spark, prose):
+    long, short = prose(60, 30), "read more"
+    texts = [f"{short}\n{long}\nx", f"y\n{long}\nz\n{short}", short, f"{short}\n", f"v\n{short}\nw", "once"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["kept"] for r in remove_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: f"y\nz\n{short}", 2: "", 3: "", 4: texts[4], 5: "once"}
+
+
+def test_repeated_lines_match_maximal_runs_by_brute_force(spark):
+    draw = np.random.default_rng(8)
+    words = ["a", "b", "c", "d e", "f " * 20, "g"]
+    texts = [[words[k] for k in draw.integers(0, 6, draw.integers(1, 9))] for _ in range(40)]
+    want = {}
+    for i, lines in enumerate(texts):
+        gone, n = set(), len(lines)
+        for a in range(n):
+            # The longest run from here that also starts further up or in an earlier document.
+            places = [(t, k) for t in range(i + 1) for k in range(len(texts[t])) if (t, k) < (i, a)]
+            same = lambda t, k: next((m for m in range(n - a) if k + m >= len(texts[t]) or texts[t][k + m] != lines[a + m]), n - a)
+            length = max((same(t, k) for t, k in places), default=0)
+            if length > 1 or length == 1 and (n == 1 or len(lines[a].split()) >= 14):
+                gone |= set(range(a, a + length))
+        want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["kept"] for r in remove_repeated_lines(docs).collect()} == want
+
+
 def test_scores_learn_from_labels_and_accept_odd_rows(spark, odd_documents, prose):
     rows = [(100 + k, prose(200 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(80)]
     docs = odd_documents.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
