@@ -90,12 +90,15 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     """Log-odds of a word being main content given an open element, from pages that mark their content.
 
     Elements that are always left out teach nothing about the elements around them.
+    Nor does a page with most words outside: its marked elements are teasers or the like.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        for text, keys, left_out, _ in tokens(page):
-            words = len(text.split())
-            if words and not left_out:
+        counted = [(len(text.split()), keys) for text, keys, left_out, _ in tokens(page) if not left_out]
+        if 2 * sum(n for n, keys in counted if not MAIN.isdisjoint(keys)) <= sum(n for n, _ in counted):
+            continue
+        for words, keys in counted:
+            if words:
                 (outside if MAIN.isdisjoint(keys) else inside).update(dict.fromkeys(keys, words))
     return {k: math.log((inside[k] + 1) / (outside[k] + 1)) for k in inside | outside}
 
@@ -103,7 +106,6 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The best run of a page, as blocks joined by newlines; empty if no word scores above zero."""
     found = list(tokens(page))
-    marked = any(not MAIN.isdisjoint(keys) for _, keys, _, _ in found)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for at, (text, keys, left_out, _) in enumerate(found):
         words = len(text.split())
@@ -112,9 +114,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         elif left_out:
             total -= 0.01 * words  # is cut out of the run anyway
         else:
-            away = marked and MAIN.isdisjoint(keys)
-            odds = min((weights.get(k, 0.0) for k in keys if k not in ("html", "body")), default=0.0)
-            total += words * (-1.0 if away or odds < -3 and not marked else 1.0)
+            odds = sum(weights.get(k, 0.0) for k in dict.fromkeys(keys) if k not in ("html", "body"))
+            total += words * max(-1.0, min(1.0, 1.0 + odds))  # words in unknown elements count in full
         if total <= 0:
             total, start = 0.0, at + 1
         elif total > best:

@@ -187,6 +187,30 @@ def test_repeated_lines_match_maximal_runs_by_brute_force(spark):
     assert {r["doc_id"]: r["kept"] for r in remove_repeated_lines(docs).collect()} == want
 
 
+def test_main_text_leaves_out_everything_around_the_article(spark):
+    page = (
+        '<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class="ad">Buy now and save a lot today</div>'
+        "<article><h1>Big &amp; small</h1><p>First\n  part<br>goes on<p>Second<script>var x='<p>no</p>'</script>"
+        '<div class="comments">nice post</div></article><footer>&copy; us</footer></body></html>'
+    )
+    plain = '<body><ul class=menu><li>one two three</ul><div><p>Only text here</p></div></body>'
+    pages = spark.createDataFrame([(1, page, 9), (2, None, 9), (3, "", 9), (4, plain, 9)], "page_id long, html string, text int")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert found == {1: "Big & small\nFirst part goes on\nSecond", 2: "", 3: "", 4: "Only text here"}
+
+
+def test_main_text_may_lie_outside_article_elements(spark):
+    post = '<div class="post"><p>The text of this page lies in a plain block</p></div>'
+    pages = [
+        f'<body>{post}<article class="comment"><p>nice post</p></article></body>',
+        f"<body>{post}<aside><article>Another page</article></aside></body>",
+        f'<body><article><p>{"word " * 40}</p></article><div class="extras"><p>five words about other things</p></div></body>',
+    ]
+    found = extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    text = "The text of this page lies in a plain block"
+    assert {r["page_id"]: r["text"] for r in found} == {0: text, 1: text, 2: ("word " * 40).strip()}
+
+
 def test_scores_learn_from_labels_and_accept_odd_rows(spark, odd_documents, prose):
     rows = [(100 + k, prose(200 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(80)]
     docs = odd_documents.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
