@@ -11,6 +11,7 @@ k-th slot of that length.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import re
@@ -43,17 +44,22 @@ Pattern = tuple[tuple[int, int], ...]  # (length class, copies)
 class Encoder:
     """Token ids as little-endian 32-bit bytes, remembering the ids of frequent words."""
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, marks: dict[str, int]) -> None:
+        """``marks`` are texts such as an end-of-text mark that have one id of their own wherever they occur."""
         import tiktoken
 
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=marks)
+        self.encode, self.encode_marked, self.marks = encoding.encode_ordinary, encoding.encode, tuple(marks)
         self.words: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         return struct.pack(f"<{len(found := self.encode(text))}I", *found)
 
     def __call__(self, text: str) -> bytes:
+        if any(mark in text for mark in self.marks):
+            found = self.encode_marked(text, allowed_special="all")
+            return struct.pack(f"<{len(found)}I", *found)
         single = text.count(" ") + text.count("\n") + 1 == len(text.split())
         if not single and _JOINED_SPACE.search(text):
             return self.ids(text)
@@ -80,9 +86,9 @@ def cuts(total: int, capacity: int) -> list[int]:
     return [*at, total]
 
 
-def _cut(ranks: bytes, capacity: int):
+def _cut(ranks: bytes, marks: dict[str, int], capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(ranks), struct.pack("<I", END_ID)
+        encode, end = Encoder(ranks, marks), struct.pack("<I", END_ID)
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
@@ -221,15 +227,21 @@ def pack_documents(
     rows are packed as often as they occur; an empty table gives no rows.
 
     ``ranks_path`` names the byte-pair ranks (default: ``byte_bpe_50k.tiktoken``
-    in the folder TOKENIZER_DIR).
+    in the folder TOKENIZER_DIR).  The added tokens come from the tokenizer's
+    JSON file of the same name beside it, if there is one.
     """
     spark = docs.sparkSession
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_path, "rb") as file:
         ranks = file.read()
+    marks, described = {}, os.path.splitext(ranks_path)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            marks = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     cut = rows.mapInArrow(
-        _cut(ranks, capacity), f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
+        _cut(ranks, marks, capacity), f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
     )
     size = F.ceil(F.col("length") / GRAIN).cast("int")
     pieces = written(cut.withColumns({"piece": F.monotonically_increasing_id(), "size": size}), "pack_pieces")

@@ -66,6 +66,18 @@ def test_packing_covers_every_token_once(odd_documents):
         assert sum(n for _, n in parts) <= 1024
 
 
+def test_packing_gives_added_tokens_their_own_id(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one<|endoftext|>two", "a  <|endoftext|> \n b <|endoftext|>", "<|endoftext|><|endoftext|>", "<|endoftext |>"]
+    found = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        ids = tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [0]
+        assert (r["doc_tokens"], r["ids_crc32"]) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+    assert len(found) == len(texts)
+
+
 def test_patterns_use_every_length_exactly_and_pad_little():
     draw = np.random.default_rng(3)
     counts = Counter(draw.integers(1, 129, 20_000).tolist()) + Counter({103: 9_000})
