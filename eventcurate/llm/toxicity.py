@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples under exact TF-IDF cosine.
 
-The labelled examples form an inverted index in blocks.  Each term stores its
-largest weight in every block, so whole blocks that cannot reach the current
-nearest neighbours are skipped without changing the result.
+Every word of the labelled examples is indexed: frequent ones in a dense matrix,
+the others as postings.  Copies and close variants of an example find it, and
+examples that share words which tell the labels apart have votes of their own.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from eventcurate.llm.words import LOWER, split_words, text_slices
 
 MAX_EXAMPLES = 3000  # labelled documents of each label in the index
 NEIGHBOURS = 15
-BLOCK = 64  # examples of a block
-MIN_EVIDENCE = 15.0  # likelihood-ratio statistic that makes a word a term
+AT_ONCE = 64  # documents compared together
+FREQUENT = 0.02  # share of the examples from which a word is kept in the dense matrix
+MIN_EVIDENCE = 15.0  # likelihood-ratio statistic that makes a word a telling term
 PRIOR_WEIGHT = 0.5  # similarity at which the base rate votes along
 # Bytes between words: ASCII that is neither letter nor digit.
 _BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -42,53 +43,74 @@ def word_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Examples:
-    """Labelled examples as unit TF-IDF vectors, inverted and in blocks."""
+    """Labelled examples as unit TF-IDF vectors over all their words."""
 
     terms: np.ndarray  # sorted word hashes
     idf: np.ndarray
-    begins: np.ndarray  # term t has the postings begins[t] .. begins[t + 1] - 1, ordered by example
+    row: np.ndarray  # a frequent term's row in ``frequent``, or -1
+    frequent: np.ndarray  # weights by frequent term and example
+    begins: np.ndarray  # term t, if not frequent, has the postings begins[t] .. begins[t + 1] - 1
     examples: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray  # largest weight of a term in a block
+    telling_row: np.ndarray  # a telling term's row in ``telling``, or -1
+    telling: np.ndarray  # unit vectors over the telling terms alone
     labels: np.ndarray
     ids: np.ndarray
-    base: float  # share of label 1 where no term occurs
+    base: float  # share of label 1 where no telling term occurs
     scale: np.ndarray = None  # calibrated probability by votes
 
-    def vector(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.terms, hashes), max(0, len(self.terms) - 1))
-        known = self.terms[at] == hashes if len(self.terms) else np.zeros(len(hashes), bool)
-        terms = at[known]
-        weights = (1 + np.log(counts[known])) * self.idf[terms]
-        return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of the largest positive cosine, ties by position, and the cosines."""
-        bounds = weights @ self.block_max[terms]
-        found, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) >= k and bounds[block] < cosines[k - 1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                if self.block_max[term, block]:
-                    postings = self.examples[self.begins[term] : self.begins[term + 1]]
-                    a, b = self.begins[term] + np.searchsorted(postings, (block * BLOCK, (block + 1) * BLOCK))
-                    scores[self.examples[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            near = np.flatnonzero(scores > 0)
-            near = near[near + block * BLOCK != without]
-            found, cosines = np.append(found, near + block * BLOCK), np.append(cosines, scores[near])
-            order = np.lexsort((found, -np.round(cosines, 9)))[:k]
-            found, cosines = found[order], cosines[order]
-        return found, cosines
-
-    def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        """Labels weighted by how near they are; the base rate has a small weight of its own."""
-        weights = cosines / (1.05 - np.minimum(cosines, 1))
-        return float((weights @ self.labels[found] + PRIOR_WEIGHT * self.base) / (weights.sum() + PRIOR_WEIGHT))
-
-    def calibrated(self, vote: float) -> float:
-        return float(np.interp(vote, np.linspace(0, 1, len(self.scale)), self.scale))
+    def cosines(self, document: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of ``n`` documents with every example: over all words, and over the telling ones."""
+        size = len(self.labels)
+        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        known = self.terms[at] == hashes
+        # A word that no example has still makes the document longer.
+        weights = (1 + np.log(counts)) * np.where(known, self.idf[at], np.log(1 + size) + 1)
+        norms = np.sqrt(np.bincount(document, weights**2, n))
+        document, term, weights = document[known], at[known], weights[known]
+        telling = _dense(document, self.telling_row[term], weights, n, len(self.telling))
+        telling /= np.maximum(np.sqrt((telling**2).sum(axis=1, keepdims=True)), 1e-12)
+        weights = weights / norms[document]
+        whole = _dense(document, self.row[term], weights, n, len(self.frequent)) @ self.frequent
+        lengths = self.begins[term + 1] - self.begins[term]
+        posting = np.arange(lengths.sum()) + np.repeat(self.begins[term] - np.cumsum(lengths) + lengths, lengths)
+        cell = np.repeat(document * size, lengths) + self.examples[posting]
+        whole += np.bincount(cell, np.repeat(weights, lengths) * self.weights[posting], n * size).reshape(n, size)
+        return whole, telling @ self.telling
+
+    def votes(self, whole: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's vote, its nearest examples over all words, and their cosines.
+
+        The nearest examples vote by how near they are, and so do the nearest in
+        telling words; the base rate has a small weight of its own.
+        """
+        found, cosines = _largest(whole)
+        also, shared = _largest(telling)
+        near = np.hstack([cosines, shared]).clip(0, 1)
+        weights = near / (1.05 - near)
+        weights[:, : found.shape[1]] *= cosines.clip(0, 1) ** 3  # common words alone say little about the label
+        labels = self.labels[np.hstack([found, also])]
+        vote = ((weights * labels).sum(axis=1) + PRIOR_WEIGHT * self.base) / (weights.sum(axis=1) + PRIOR_WEIGHT)
+        return vote, found, cosines
+
+    def calibrated(self, vote: np.ndarray) -> np.ndarray:
+        return np.interp(vote, np.linspace(0, 1, len(self.scale)), self.scale)
+
+
+def _dense(document: np.ndarray, row: np.ndarray, weights: np.ndarray, n: int, rows: int) -> np.ndarray:
+    out, inside = np.zeros((n, rows), np.float32), row >= 0
+    out[document[inside], row[inside]] = weights[inside]
+    return out
+
+
+def _largest(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The NEIGHBOURS largest of each row in order, ties by position, and their values."""
+    size = cosines.shape[1]
+    keys = -np.round(cosines * 1e5).astype(np.int64) * size + np.arange(size)
+    k = min(NEIGHBOURS, size)
+    found = np.argpartition(keys, k - 1, axis=1)[:, :k]
+    found = np.take_along_axis(found, np.take_along_axis(keys, found, 1).argsort(axis=1), 1)
+    return found, np.take_along_axis(cosines, found, 1)
 
 
 def _evidence(with_term: np.ndarray, without: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
@@ -102,8 +124,8 @@ def _evidence(with_term: np.ndarray, without: np.ndarray, sizes: tuple[int, int]
 
 
 def index_examples(texts: list[str], labels: list[int], ids: list, share: float) -> Examples:
-    """Terms are the words whose document counts differ between the labels beyond chance."""
-    labels_at = np.array(labels, float)
+    """All words are terms; those whose document counts differ between the labels beyond chance are telling."""
+    labels_at, size = np.array(labels, float), len(labels)
     parts = [(row + d, h, c) for row, part in text_slices(pa.array(texts, pa.string())) for d, h, c in [word_sets(part)]]
     document, hashes, counts = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, int),) * 3
     terms, term = np.unique(hashes, return_inverse=True)
@@ -111,34 +133,37 @@ def index_examples(texts: list[str], labels: list[int], ids: list, share: float)
     both = np.bincount(term, minlength=len(terms))
     sizes = (int(labels_at.sum()), int((1 - labels_at).sum()))
     useful = _evidence(positive, both - positive, sizes) >= MIN_EVIDENCE if min(sizes) else np.zeros(len(terms), bool)
-    number = np.cumsum(useful) - 1
-    chosen = useful[term]
-    document, term, counts = document[chosen], number[term[chosen]], counts[chosen]
-    idf = np.log((1 + len(labels)) / (1 + both[useful])) + 1
-    weights = (1 + np.log(counts)) * idf[term] if len(term) else np.zeros(0)
-    norms = np.sqrt(np.bincount(document, weights**2, len(labels)))
-    weights = weights / np.maximum(norms[document], 1e-12)
-    order = np.lexsort((document, term))
-    document, term, weights = document[order], term[order], weights[order]
-    block_max = np.zeros((useful.sum(), -(-len(labels) // BLOCK)))
-    np.maximum.at(block_max, (term, document // BLOCK), weights)
+    numbered = lambda chosen: np.where(chosen, np.cumsum(chosen) - 1, -1)
+    row, telling_row = numbered(both > FREQUENT * size), numbered(useful)
+    idf = np.log((1 + size) / (1 + both)) + 1
+    weights = (1 + np.log(counts)) * idf[term]
+    telling = _dense(document, telling_row[term], weights, size, int(useful.sum()))
+    silent = ~telling.any(axis=1)
+    telling /= np.maximum(np.sqrt((telling**2).sum(axis=1, keepdims=True)), 1e-12)
+    weights = weights / np.sqrt(np.bincount(document, weights**2, size))[document]
+    frequent = _dense(document, row[term], weights, size, int(row.max(initial=-1)) + 1)
+    rare = np.flatnonzero(row[term] < 0)
+    rare = rare[np.argsort(term[rare], kind="stable")]
     # Each class was sampled by itself; rates are put back to the share of label 1 among all labels.
     factor = np.where(labels_at == 1, share / max(1, sizes[0]), (1 - share) / max(1, sizes[1]))
-    silent = norms == 0
     base = (factor @ (labels_at * silent) + 1e-4 * share) / (factor @ silent + 1e-4)
-    begins = np.searchsorted(term, np.arange(useful.sum() + 1))
-    index = Examples(terms[useful], idf, begins, document, weights, block_max, labels_at, np.array(ids), float(base))
-    index.scale = np.linspace(0, 1, 21)
-    votes = np.array([index.vote(*_leave_one_out(index, d)) for d in range(len(labels))])
-    index.scale = _monotone(votes, labels_at, factor * len(labels))
+    index = Examples(
+        terms, idf, row, np.ascontiguousarray(frequent.T), np.searchsorted(term[rare], np.arange(len(terms) + 1)),
+        document[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
+        labels_at, np.array(ids), float(base),
+    )
+    votes, edges = np.full(size, float(base)), np.searchsorted(document, np.arange(size + 1))
+    for first in range(0, size if len(terms) else 0, AT_ONCE):
+        last = min(first + AT_ONCE, size)
+        a, b = edges[first], edges[last]
+        cosines = index.cosines(document[a:b] - first, hashes[a:b], counts[a:b], last - first)
+        for part in cosines:
+            part[np.arange(last - first), np.arange(first, last)] = 0  # no example votes for itself
+        votes[first:last] = index.votes(*cosines)[0]
+    index.scale = _monotone(votes, labels_at, factor * size)
     return index
 
 
-def _leave_one_out(index: Examples, example: int) -> tuple[np.ndarray, np.ndarray]:
-    at = np.flatnonzero(index.examples == example)
-    return index.nearest(np.searchsorted(index.begins, at, "right") - 1, index.weights[at], NEIGHBOURS, example)
-
-
 def _monotone(votes: np.ndarray, labels: np.ndarray, factor: np.ndarray) -> np.ndarray:
     """Observed rate of label 1 at 21 levels of the vote, each pulled to the vote itself and made non-decreasing."""
     level = np.round(votes * 20).astype(int)
@@ -153,23 +178,27 @@ def _monotone(votes: np.ndarray, labels: np.ndarray, factor: np.ndarray) -> np.n
     return np.concatenate([[value] * int(n) for value, n in blocks])
 
 
-def _score(index: Examples):
-    silent = index.calibrated(index.vote(np.zeros(0, int), np.zeros(0)))
+def judge(index: Examples, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
+    """Scores of a slice of texts, and the ids of the nearest examples of each."""
+    scores = np.full(len(texts), float(index.calibrated(index.base)))
+    evidence: list[list] = [[] for _ in range(len(texts))]
+    document, hashes, counts = word_sets(texts)
+    edges = np.searchsorted(document, np.arange(len(texts) + 1))
+    for first in range(0, len(texts) if len(index.terms) else 0, AT_ONCE):
+        last = min(first + AT_ONCE, len(texts))
+        a, b = edges[first], edges[last]
+        vote, found, cosines = index.votes(*index.cosines(document[a:b] - first, hashes[a:b], counts[a:b], last - first))
+        scores[first:last] = index.calibrated(vote)
+        for d, (near, cosine) in enumerate(zip(found[:, :3], cosines[:, :3]), first):
+            evidence[d] = index.ids[near[cosine > 0]].tolist()
+    return scores, evidence
 
+
+def _score(index: Examples):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_slices(batch.column("text")):
-                scores = np.full(len(texts), silent)
-                evidence: list[list] = [[] for _ in range(len(texts))]
-                document, hashes, counts = word_sets(texts)
-                known = np.isin(hashes, index.terms)
-                document, hashes, counts = document[known], hashes[known], counts[known]
-                edges = np.searchsorted(document, np.arange(len(texts) + 1))
-                for d in np.unique(document):
-                    a, b = edges[d], edges[d + 1]
-                    found, cosines = index.nearest(*index.vector(hashes[a:b], counts[a:b]), NEIGHBOURS)
-                    scores[d] = index.calibrated(index.vote(found, cosines))
-                    evidence[d] = index.ids[found[:3]].tolist()
+                scores, evidence = judge(index, texts)
                 yield pa.RecordBatch.from_pydict({
                     "row": batch.column("row").slice(row, len(texts)),
                     "score": pa.array(scores),
@@ -191,8 +220,8 @@ def score_toxicity(
 
     ``labels`` are the rows to learn from; at most ``max_examples`` documents of
     each label enter the index.  Nulls are left out; of conflicting labels the
-    larger counts.  A document without any indexed term, an empty or null one
-    included, gets the base rate of such examples and no evidence.
+    larger counts.  A document without any word that an example has, an empty or null
+    one included, gets the base rate of examples without telling words and no evidence.
     """
     ids, texts, truth, share = labelled_sample(docs, labels, id_col, text_col, label_col, max_examples)
     index = index_examples(texts, truth, ids, share)

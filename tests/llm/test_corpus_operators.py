@@ -222,6 +222,15 @@ def test_main_text_may_lie_outside_article_elements(spark):
     text = "The text of this page lies in a plain block"
     assert {r["page_id"]: r["text"] for r in found} == {0: text, 1: text, 2: ("word " * 40).strip()}
 
+def test_copies_of_toxic_examples_are_toxic_without_telling_words(spark, prose):
+    rows = [(k, prose(400 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(60)]
+    rows += [(60, prose(500, 50)), (61, prose(500, 50)), (62, prose(500, 50) + " end"), (63, prose(501, 50))]
+    labels = spark.createDataFrame([(i, int(i % 2 or i == 60)) for i, _ in rows[:61]], "doc_id long, toxic int")
+    found = {r["row"]["doc_id"]: r for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert found[61]["evidence"][0] == found[62]["evidence"][0] == 60
+    assert min(found[61]["score"], found[62]["score"]) >= 0.5 > found[63]["score"]
+
+
 
 def test_scores_learn_from_labels_and_accept_odd_rows(spark, odd_documents, prose):
     rows = [(100 + k, prose(200 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(80)]
