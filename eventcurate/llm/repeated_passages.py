@@ -3,7 +3,8 @@
 Every window of consecutive words belongs to the stretch of text around its
 smallest word group, its anchor.  Equal windows have equal anchors, so stretches
 whose anchor occurs in several documents are dealt into shards by anchor, and a
-compressed full-text index of each shard finds the windows they share.
+compressed full-text index of each shard finds the windows they share.  An anchor
+with more text than one index holds has its windows dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from eventcurate.llm.words import Words, split_words, text_slices
 
 WINDOW = 13
 ANCHOR = 4  # words of an anchor
-INDEX_WORDS = 400_000  # words that one index holds, unless a single anchor has more
+INDEX_WORDS = 400_000  # words that one index holds, give or take one anchor
 NO_ID = (1 << 63) - 1  # a null id counts as larger than all others
 
 
@@ -100,7 +101,7 @@ def _cut_out(size: int):
     return cut
 
 
-def _index(size: int):
+def _index(size: int, index_words: int):
     """For each stretch, the smallest id that has each of its windows; rows come sorted by anchor."""
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
@@ -125,7 +126,7 @@ def _index(size: int):
         rows, words = [], 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "least", "hashed", "most"))):
-                if words > INDEX_WORDS and row[0] != rows[-1][0]:
+                if words > index_words and row[0] != rows[-1][0]:
                     yield flush(rows)
                     rows, words = [], 0
                 rows.append(row)
@@ -159,8 +160,25 @@ def _remove(size: int):
     return remove
 
 
+def _crowded(found: DataFrame, index_words: int) -> DataFrame:
+    """Anchors whose different stretches have more than ``index_words`` words; a corpus has few of them for its size."""
+    sizes = found.select("anchor", "hashed", F.octet_length("content").alias("bytes"))
+    above = lambda rows: rows.groupBy("anchor").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > 4 * index_words).select("anchor")
+    # Equal stretches count once, but only large anchors are looked at so closely.
+    return written(above(sizes.join(F.broadcast(above(sizes)), "anchor", "left_semi").distinct()), "crowded_anchors")
+
+
+def _smallest_by_window(distinct: DataFrame, size: int) -> DataFrame:
+    """For each stretch and offset, the smallest id that has the window there; equal windows meet by their content."""
+    places = F.sequence(F.lit(0), (F.octet_length("content") / 4).cast("int") - size)
+    cut = F.transform(places, lambda at: F.substring(F.col("content"), at * 4 + 1, F.lit(4 * size)))
+    windows = distinct.select("anchor", "hashed", "least", F.posexplode(cut).alias("offset", "window"))
+    smallest = windows.groupBy("window").agg(F.min("least").alias("smallest"))
+    return windows.join(smallest, "window").select("anchor", "hashed", "offset", F.col("smallest").alias("least"))
+
+
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, index_words: int = INDEX_WORDS
 ) -> DataFrame:
     """One row for each document: its id, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by a space.
 
@@ -185,19 +203,23 @@ def remove_repeated_passages(
     )
     discard(anchors)
     distinct = found.groupBy("anchor", "hashed", "content").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    crowded, apart = _crowded(found, index_words), None
+    if not crowded.isEmpty():
+        apart = _smallest_by_window(distinct.join(F.broadcast(crowded), "anchor", "left_semi"), window)
+        distinct = distinct.join(F.broadcast(crowded), "anchor", "left_anti")
     shards = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil((found.agg(F.sum(F.octet_length("content"))).first()[0] or 0) / (16 * INDEX_WORDS)),
+        math.ceil((found.agg(F.sum(F.octet_length("content"))).first()[0] or 0) / (16 * index_words)),
     )
     smallest = (
         distinct.repartition(shards, "anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_index(window), "anchor long, hashed long, smallest array<long>")
-    )
-    covered = (
-        found.select("row", "id", "start", "anchor", "hashed").join(smallest, ["anchor", "hashed"])
-        .select("row", "id", "start", F.posexplode("smallest").alias("offset", "least")).where("least < id")
-        .groupBy("row").agg(F.collect_list(F.col("start") + F.col("offset")).alias("covered"))
+        .mapInArrow(_index(window, index_words), "anchor long, hashed long, smallest array<long>")
     )
+    places = found.select("row", "id", "start", "anchor", "hashed")
+    repeated = places.join(smallest, ["anchor", "hashed"]).select("row", "id", "start", F.posexplode("smallest").alias("offset", "least"))
+    if apart is not None:
+        repeated = repeated.unionByName(places.join(apart, ["anchor", "hashed"]).select("row", "id", "start", "offset", "least"))
+    covered = repeated.where("least < id").groupBy("row").agg(F.collect_list(F.col("start") + F.col("offset")).alias("covered"))
     kind = texts.schema["id"].dataType.simpleString()
     return (
         texts.join(covered, "row", "left").select("id", "text", "covered")

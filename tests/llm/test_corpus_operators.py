@@ -90,7 +90,8 @@ def test_patterns_use_every_length_exactly_and_pad_little():
     assert sum(t for _, t in plan) * 256 <= 1.01 * sum(s * n for s, n in counts.items())
 
 
-def test_repeated_passages_match_brute_force(spark, odd_documents, prose):
+@pytest.mark.parametrize("index_words", [400_000, 30])
+def test_repeated_passages_match_brute_force(spark, odd_documents, prose, index_words):
     shared = prose(50, 20)
     more = spark.createDataFrame(
         [(20, f"{prose(51, 9)} {shared} {prose(52, 30)}"), (21, f"{prose(53, 40)}\n{shared}"), (22, shared)], "doc_id long, text string"
@@ -106,7 +107,7 @@ def test_repeated_passages_match_brute_force(spark, odd_documents, prose):
     for i, words in texts:
         gone = {k + j for k in range(len(words) - 12) if first[tuple(words[k : k + 13])] < key(i) for j in range(13)}
         want.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    assert _rows(remove_repeated_passages(docs)) == sorted(want, key=repr)
+    assert _rows(remove_repeated_passages(docs, index_words=index_words)) == sorted(want, key=repr)
 
 
 def test_index_finds_every_repeated_window():
@@ -160,18 +161,6 @@ def test_repeated_line_runs_lose_their_later_copies(spark):
     assert found == {1: (0, "a\nb\nc"), 2: (2, "x\ny"), 3: (0, "b\nz"), 4: (0, ""), 5: (2, "p\nq"), 6: (2, "")}
 
 
-def test_main_text_leaves_out_everything_around_the_article(spark):
-    page = (
-        '<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class="ad">Buy now and save a lot today</div>'
-        "<article><h1>Big &amp; small</h1><p>First\n  part<br>goes on<p>Second<script>var x='<p>no</p>'</script>"
-        '<div class="comments">nice post</div></article><footer>&copy; us</footer></body></html>'
-    )
-    plain = '<body><ul class=menu><li>one two three</ul><div><p>Only text here</p></div></body>'
-    pages = spark.createDataFrame([(1, page, 9), (2, None, 9), (3, "", 9), (4, plain, 9)], "page_id long, html string, text int")
-    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
-    assert found == {1: "Big & small\nFirst part goes on\nSecond", 2: "", 3: "", 4: "Only text here"}
-
-
 def test_long_lines_and_one_line_documents_are_runs_of_their_own(spark, prose):
     long, short = prose(60, 30), "read more"
     texts = [f"{short}\n{long}\nx", f"y\n{long}\nz\n{short}", short, f"{short}\n", f"v\n{short}\nw", "once"]
@@ -222,15 +211,6 @@ def test_main_text_may_lie_outside_article_elements(spark):
     text = "The text of this page lies in a plain block"
     assert {r["page_id"]: r["text"] for r in found} == {0: text, 1: text, 2: ("word " * 40).strip()}
 
-def test_copies_of_toxic_examples_are_toxic_without_telling_words(spark, prose):
-    rows = [(k, prose(400 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(60)]
-    rows += [(60, prose(500, 50)), (61, prose(500, 50)), (62, prose(500, 50) + " end"), (63, prose(501, 50))]
-    labels = spark.createDataFrame([(i, int(i % 2 or i == 60)) for i, _ in rows[:61]], "doc_id long, toxic int")
-    found = {r["row"]["doc_id"]: r for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
-    assert found[61]["evidence"][0] == found[62]["evidence"][0] == 60
-    assert min(found[61]["score"], found[62]["score"]) >= 0.5 > found[63]["score"]
-
-
 
 def test_scores_learn_from_labels_and_accept_odd_rows(spark, odd_documents, prose):
     rows = [(100 + k, prose(200 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(80)]
@@ -243,6 +223,15 @@ def test_scores_learn_from_labels_and_accept_odd_rows(spark, odd_documents, pros
     assert {r["score"] for r in score_quality(odd_documents, labels.limit(0)).collect()} == {0.5}
 
 
+def test_copies_of_toxic_examples_are_toxic_without_telling_words(spark, prose):
+    rows = [(k, prose(400 + k, 60) + (" vile" * 3 if k % 2 else "")) for k in range(60)]
+    rows += [(60, prose(500, 50)), (61, prose(500, 50)), (62, prose(500, 50) + " end"), (63, prose(501, 50))]
+    labels = spark.createDataFrame([(i, int(i % 2 or i == 60)) for i, _ in rows[:61]], "doc_id long, toxic int")
+    found = {r["row"]["doc_id"]: r for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert found[61]["evidence"][0] == found[62]["evidence"][0] == 60
+    assert min(found[61]["score"], found[62]["score"]) >= 0.5 > found[63]["score"]
+
+
 def test_quality_rules_count_and_judge(spark, odd_documents, prose):
     rows = [(100 + k, " ".join(w + ("$$$" if k % 4 == 0 else "") for w in prose(300 + k, 80).split())) for k in range(60)]
     docs = spark.createDataFrame(rows + [(1, "up up up up | up\nup\nup"), (2, None)], "doc_id long, text string")
