@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from eventcurate.llm.exact_copies import exact_copies
 from eventcurate.llm.main_text import extract_main_text
 from eventcurate.llm.mixing import mix_to_targets
+from eventcurate.llm.near_copies import near_copies
 from eventcurate.llm.packing import pack_documents
 from eventcurate.llm.quality_network import score_quality
 from eventcurate.llm.quality_rules import apply_quality_rules
+from eventcurate.llm.ranked_search import ranked_search
 from eventcurate.llm.repeated_lines import remove_repeated_lines
 from eventcurate.llm.repeated_passages import remove_repeated_passages
 from eventcurate.llm.similar_documents import similar_documents
 from eventcurate.llm.toxicity import score_toxicity
+from eventcurate.llm.whitening import whiten
 from eventcurate.sources.tables import load
 
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -98,3 +101,23 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
     labelled = docs.select("doc_id", F.col("lang").alias("domain"))
     mixed = mix_to_targets(docs.select("doc_id", "text"), labelled, LANGUAGE_TARGETS)
     return mixed.select("row.doc_id", "tokens", "posteriors", "rate", "copies")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the eight directions in which embeddings differ most, with variance 1 along each."""
+    rows, fit = whiten(load(spark, root, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*map(F.lit, fit["explained"])).cast("array<double>")
+    return rows.select("row.vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained")))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(fit["n"]).cast("long").alias("n"), "deviation",
+        "col.whitened", "col.explained", F.lit(fit["identity_error"]).alias("identity_error"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one of each group that stays."""
+    return near_copies(load(spark, root, "documents"), words=3, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search(load(spark, root, "documents"), load(spark, root, "benchmark"))
