@@ -218,7 +218,9 @@ def near_copies(
     previous = F.lag("row").over(Window.partitionBy("key").orderBy("row"))
     candidates = first.mapInArrow(_band_rows, "key long, row long").select(F.col("row").alias("a"), previous.alias("b"))
     blocks = connected_components(candidates.where("b is not null")).select(F.col("node").alias("row"), F.col("root").alias("block"))
-    groups = connected_components(_confirmed(sets.select("row", "n", "shingles").join(blocks, "row"), percent, task_shingles))
+    # Always the join that suits large inputs: what it moves then grows in step with the documents.
+    members = sets.select("row", "n", "shingles").join(blocks.hint("merge"), "row")
+    groups = connected_components(_confirmed(members, percent, task_shingles))
     placed = written(
         sets.select("row", "id", "n", "digest").join(nodes, "digest", "left").join(groups, "node", "left")
         .select("row", "id", "n", F.coalesce("root", "node", "row").alias("root")), "near_rows",
