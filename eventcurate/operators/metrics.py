@@ -129,3 +129,27 @@ def ingest_lag_seconds(curated: DataFrame) -> DataFrame:
         utc_date("event_ts").alias("ts_date"),
         seconds_between("event_ts", "ingested_ts").alias("lag_s"),
     )
+
+
+def volume_alerts(counts: DataFrame, days: int = 7, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Daily counts (event_dt, event_type, cnt) against the mean of the ``days`` dates before.
+
+    Every count is also laid on the dates after it, up to the latest date of all,
+    so a type that vanished still has a row there, with a count of 0.  The mean
+    takes only dates with rows of the type.  ``status`` is "new" without such a
+    date, "drop" below ``low`` times the mean, "spike" above ``high`` times, else "ok".
+    """
+    dated = counts.where(F.col("event_dt").isNotNull() & F.col("event_type").isNotNull())
+    last = dated.select(F.max("event_dt")).scalar()
+    laid = dated.select("event_dt", "event_type", "cnt", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("ago")).select(
+        F.date_add("event_dt", F.col("ago")).alias("event_dt"), "event_type", "cnt", "ago"
+    )
+    own, before = F.when(F.col("ago") == 0, F.col("cnt")), F.when(F.col("ago") > 0, F.col("cnt"))
+    out = laid.where(F.col("event_dt") <= last).groupBy("event_dt", "event_type").agg(
+        F.coalesce(F.sum(own), F.lit(0)).cast("bigint").alias("cnt"), F.avg(before).alias("baseline")
+    )
+    status = (
+        F.when(F.col("baseline").isNull(), "new").when(F.col("cnt") < low * F.col("baseline"), "drop")
+        .when(F.col("cnt") > high * F.col("baseline"), "spike").otherwise("ok")
+    )
+    return out.withColumn("status", status)

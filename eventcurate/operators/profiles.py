@@ -48,22 +48,23 @@ def survivor_field(name: str) -> Column:
     return F.col(f"_s._k{EVENT_SURVIVOR_ORDER.index(name)}v")
 
 
-def file_row_stats(keyed: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """Per file: input, curated and metric row counts (and summed flag counts).
+def file_row_stats(keyed: DataFrame) -> DataFrame:
+    """Per file: input, curated and metric row counts, from one scan.
 
     ``metrics_rows`` is the number of distinct (event_dt, event_type) pairs
     among the file's curated rows, nulls counting as values.
     """
-    totals = fold_profile(keyed, ["event_id"], ["raw_file"], metrics).withColumnRenamed("rows", "input_rows")
-    groups = (
-        keyed.where(F.col("event_id").isNotNull())
-        .select("raw_file", ymd_date(survivor_field("dt")).alias("event_dt"), survivor_field("event_type").alias("et"))
-        .distinct()
-        .groupBy("raw_file")
-        .agg(F.count(F.lit(1)).alias("metrics_rows"))
-    )
-    return totals.join(groups, "raw_file", "left").withColumn(
-        "metrics_rows", F.coalesce(F.col("metrics_rows"), F.lit(0)).cast("bigint")
+    has_id = F.col("event_id").isNotNull()
+    groups = keyed.groupBy(
+        "raw_file",
+        has_id.alias("curated"),
+        F.when(has_id, ymd_date(survivor_field("dt"))).alias("event_dt"),
+        F.when(has_id, survivor_field("event_type")).alias("event_type"),
+    ).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("keys"))
+    return groups.groupBy("raw_file").agg(
+        F.sum("rows").cast("bigint").alias("input_rows"),
+        F.coalesce(F.sum(F.when(F.col("curated"), F.col("keys"))), F.lit(0)).cast("bigint").alias("curated_rows"),
+        F.count_if("curated").cast("bigint").alias("metrics_rows"),
     )
 
 

@@ -256,3 +256,22 @@ def event_suite(
     if curated_rows is not None:
         totals = totals.withColumn("curated_rows", F.lit(curated_rows).cast("bigint"))
     return results(totals, checks, ["event_id"], by)
+
+
+def event_suite_known_counts(raw: DataFrame, known: DataFrame, by: str, threshold: float = 5.0) -> DataFrame:
+    """The default suite per value of ``by``, with curated counts from elsewhere.
+
+    ``known`` (``by``, curated_rows) has at most one row per value.  The
+    drop-rate check compares with these counts and is left out for values without
+    one.  A value found only in ``known`` has no input rows and fails it.
+    """
+    checks = default_event_checks(threshold)
+    totals = profile(raw, checks, ["event_id"], [by]).drop("curated_rows")
+    counts = [c for c in totals.columns if c != by]
+    # One aggregate instead of an outer join: null is a value like any other.
+    both = totals.unionByName(known.select(by, "curated_rows"), allowMissingColumns=True).groupBy(by).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts], F.sum("curated_rows").cast("bigint").alias("curated_rows")
+    )
+    found = results(both, checks, ["event_id"], [by], carry=["curated_rows"])
+    judged = F.col("curated_rows").isNotNull() | (F.col("check_name") != DropRate().check_name)
+    return found.where(judged).drop("curated_rows")

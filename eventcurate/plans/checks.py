@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventcurate.operators import profiles as PR
 from eventcurate.operators import quality as Q
+from eventcurate.operators.curate import parse_date
 from eventcurate.plans.common import (
     CURATED_ROWS_SQL,
     DEFAULT_CLOCK,
@@ -24,6 +25,7 @@ from eventcurate.plans.common import (
     ymd_sql,
 )
 from eventcurate.schemas import ALLOWED_EVENT_TYPES, RAW_COLUMNS
+from eventcurate.sinks.control import append_absent
 from eventcurate.sources.tables import load
 
 _ALLOWED_LIST_SQL = ", ".join(f"'{v}'" for v in ALLOWED_EVENT_TYPES)
@@ -66,6 +68,37 @@ SELECT raw_file, 'drop_rate_guardrail', {_DROP_PCT_SQL} <= 5.0,
 """
 
 
+def quality_suite_known_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The suite per event date, with the published daily counts as the number of curated rows.
+
+    It finds dates that lost too many events on the way to the published table.
+    """
+    published = load(spark, root, "metrics_published").groupBy(F.col("dt").alias("event_dt")).agg(F.sum("cnt").alias("curated_rows"))
+    found = Q.event_suite_known_counts(parse_date(raw_events(spark, root)), published, "event_dt")
+    return found.select("event_dt", "check_name", "passed", "details")
+
+
+QUALITY_SUITE_KNOWN_COUNTS_SQL = f"""
+WITH p AS (SELECT dt AS event_dt, sum(cnt) AS c FROM metrics_published GROUP BY 1),
+r AS (SELECT {ymd_sql('dt')} AS event_dt, count(*) AS n, count(*) - count(user_id) AS null_users, count(*) - count(event_id) AS null_ids,
+             count(*) FILTER (WHERE event_type NOT IN ('view', 'click', 'vote', 'comment', 'signup')) AS bad_types,
+             count(DISTINCT event_id) + CAST(count(*) > count(event_id) AS INT) AS keys
+      FROM raw_events GROUP BY 1),
+g AS (SELECT coalesce(r.event_dt, p.event_dt) AS event_dt, coalesce(n, 0) AS n, coalesce(null_users, 0) AS null_users,
+             coalesce(null_ids, 0) AS null_ids, coalesce(bad_types, 0) AS bad_types, coalesce(keys, 0) AS keys, c,
+             greatest(0, n - c) / n * 100 AS pct
+      FROM r FULL OUTER JOIN p ON r.event_dt IS NOT DISTINCT FROM p.event_dt)
+SELECT event_dt, 'non_null_user_id' AS check_name, null_users = 0 AS passed, 'user_id: null_count=' || null_users AS details FROM g
+UNION ALL SELECT event_dt, 'non_null_event_id', null_ids = 0, 'event_id: null_count=' || null_ids FROM g
+UNION ALL SELECT event_dt, 'allowed_event_type', bad_types = 0,
+                 'event_type: bad_values_count=' || bad_types || ', allowed={_ALLOWED_TEXT}' FROM g
+UNION ALL SELECT event_dt, 'no_duplicate_event_id', n = keys, 'event_id: duplicate_count=' || (n - keys) FROM g
+UNION ALL SELECT event_dt, 'drop_rate_guardrail', n > 0 AND pct <= 5,
+                 CASE WHEN n > 0 THEN 'drop_pct=' || printf('%.2f', pct) || ' (threshold=5.00)' ELSE 'input_rows=0 (unexpected)' END
+          FROM g WHERE c IS NOT NULL
+"""
+
+
 def _single(raw: DataFrame, check, keys=("event_id",)) -> DataFrame:
     """One check per raw file with its totals; a check without key counts groups by file alone."""
     by = ["raw_file"]
@@ -274,8 +307,15 @@ def quality_results(
     run_id: str = DEFAULT_RUN_ID,
     created_at: _dt.datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Each file's five check results stamped with ``<run_id>/<raw_file>`` and a creation time."""
-    return stamp_results(Q.event_suite(raw_events(spark, root)), run_id, created_at)
+    """The results table after appending each file's five check results, once per run and check.
+
+    Results carry ``<run_id>/<raw_file>`` and a creation time; a retry adds nothing.
+    """
+    table = run_folder(spark, "quality_results")
+    stamped = stamp_results(Q.event_suite(raw_events(spark, root)), run_id, created_at).checkpoint(eager=True)
+    for _ in range(2):
+        append_absent(spark, table, stamped, ["run_id", "check_name"], unique=True)
+    return spark.read.parquet(table).select(*stamped.columns)
 
 
 def stamp_results(results: DataFrame, run_id: str, created_at: _dt.datetime) -> DataFrame:
@@ -308,8 +348,6 @@ def append_control_rows(
     stamped results are appended where their (run_id, check_name) is absent,
     and the appended table is returned as read back.
     """
-    from eventcurate.sinks.control import append_absent
-
     table = run_folder(spark, "check_results")
     history = load(spark, root, "check_history")
     history.write.mode("overwrite").parquet(table)

@@ -8,7 +8,8 @@ The raw file is read from ``<project_root>/data/raw``; datasets and control
 tables go under ``<project_root>``, curated data to ``warehouse/curated``.  With a
 JDBC URL the daily metrics are also republished to the ``daily_metrics`` table of
 that database (truncated, not dropped), and the run's check results, statistics
-and manifest entry are appended to its control tables; an empty URL skips both.
+and manifest entry are appended to its control tables, each once however often
+the run is repeated; an empty URL skips both.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventcurate.plans import daily as D
-from eventcurate.sinks.jdbc import jdbc_append
+from eventcurate.sinks.records import Database
 from eventcurate.sources.events import read_events
 
 
@@ -52,9 +53,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
     if args.jdbc_url:
         props = {"user": args.jdbc_user, "password": args.jdbc_password}
         D.publish_metrics(spark, layout, {"url": args.jdbc_url, "table": "daily_metrics", "properties": props})
-        for table in ("quality_results", "run_stats", "processed_files"):
-            path = layout.manifest if table == "processed_files" else getattr(layout, table)
-            jdbc_append(spark.read.parquet(path).where(F.col("run_id") == args.run_id), args.jdbc_url, table, props)
+        D.publish_run_records(spark, layout, Database(args.jdbc_url, props), F.col("run_id") == args.run_id)
     return curated
 
 

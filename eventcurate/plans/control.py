@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from eventcurate.operators import files as FI
 from eventcurate.operators import lines as LI
 from eventcurate.operators import runs as RU
+from eventcurate.plans import daily as D
 from eventcurate.plans.common import DEFAULT_CLOCK, DEFAULT_DAG_ID, DEFAULT_RUN_ID, batch_sql, run_folder
+from eventcurate.sinks.control import append_absent
 from eventcurate.sources.events import parse_lines
 from eventcurate.sources.tables import load
 
@@ -199,21 +201,21 @@ def record_processed(
     run_id: str = DEFAULT_RUN_ID,
     processed_at: _dt.datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """The manifest after recording every pending file; applying it twice changes nothing.
+    """The manifest after curating and recording every pending file; applying it twice changes nothing.
 
-    The manifest is copied into the run's workspace, the pending names are
-    appended where absent (twice, to show the second append adds nothing),
-    and the table is returned as read back.
+    Pending files are the listed ones that the manifest, copied into the run's
+    workspace, does not name.  Their events, counts and records are written
+    first; only then are the names appended where absent.
     """
-    from eventcurate.sinks.control import append_absent
-
-    manifest = load(spark, root, "processed_files")
     table = run_folder(spark, "manifest")
-    manifest.write.mode("overwrite").parquet(table)
-    pending = FI.pending_files(load(spark, root, "raw_listing"), manifest)
+    load(spark, root, "processed_files").write.parquet(table)
+    pending = FI.pending_files(load(spark, root, "raw_listing"), spark.read.parquet(table)).checkpoint(eager=True)
     entries = RU.manifest_entries(pending, run_id, processed_at)
-    append_absent(spark, table, entries, ["raw_file"])
-    append_absent(spark, table, entries, ["raw_file"])
+    layout = D.Layout(run_folder(spark, "recorded"))
+    if not pending.isEmpty():
+        D.run_pipeline(spark, load(spark, root, "raw_events"), pending, layout, run_id, DEFAULT_DAG_ID, D.StepClock(processed_at))
+    for _ in range(2):
+        append_absent(spark, table, entries, ["raw_file"])
     return spark.read.parquet(table).select("raw_file", "dt", "run_id", "processed_at")
 
 

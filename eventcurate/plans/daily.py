@@ -3,12 +3,11 @@
 For the files to process it:
 
 1. opens an audit record per file (status RUNNING);
-2. groups the raw rows once on (raw_file, event_id) -- the only scan and
-   shuffle of the raw data -- giving each group's survivor, row count and
-   check flags; this keyed table is persisted and feeds everything else;
+2. groups the raw rows once on (raw_file, event_id), which picks each event's
+   survivor; this is the only shuffle of the raw data;
 3. writes the curated rows as Parquet partitioned by (batch_dt, raw_file),
-   replacing only those files' partitions, also the ones that an earlier
-   attempt wrote under another batch date: a file has one live partition;
+   replacing everything that the dataset holds of those files, also what an
+   earlier attempt wrote under another batch date;
 4. writes per-file daily counts derived from the curated data as written;
 5. appends five check results and one statistics row per file;
 6. republishes the serving daily-metrics table from all batches;
@@ -53,7 +52,9 @@ from eventcurate.schemas import (
     RUN_STATS_SCHEMA,
 )
 from eventcurate.sinks import control
-from eventcurate.sinks.parquet import live_rows, replace_partitions, write_table
+from eventcurate.sinks.parquet import replace_files, write_table
+from eventcurate.sinks.records import RECORD_TABLES, Database, Folder, publish_records
+from eventcurate.sources.events import is_json_object, parse_lines
 
 
 log = logging.getLogger(__name__)
@@ -101,9 +102,9 @@ class Layout:
         return self._p("control", "processed_files")
 
     @property
-    def partitions(self) -> str:
-        """Every (raw_file, batch_dt) that was ever written to, recorded before the write."""
-        return self._p("control", "partitions")
+    def quarantine(self) -> str:
+        """Lines that could not be read, partitioned by raw_file."""
+        return self._p("warehouse", "quarantine")
 
     @property
     def audit_log(self) -> str:
@@ -196,7 +197,7 @@ def run_pipeline(
         if not files.isLocal():
             # Fix the file list before the manifest changes under a lazy anti-join.
             files = files.checkpoint(eager=True)
-        dates = [r["batch_dt"] for r in files.select("batch_dt").distinct().collect()]
+        dates = batch_dates(files)
     rid = run_id_column(run_id, per_file_run_ids)
     runs = files.select(
         rid.alias("run_id"),
@@ -212,17 +213,8 @@ def run_pipeline(
     try:
         rows = raw.join(files.select("raw_file"), "raw_file", "left_semi")
 
-        with _step("write curated"):
-            partitions = claim_partitions(spark, layout, files)
-            curated = _curated_from_keyed(PR.keyed_events(rows)).join(files, "raw_file")
-            replace_partitions(curated, partitions, layout.curated, ["batch_dt", "raw_file"])
-        written = of_files(read_curated(spark, layout), files, dates)
-
-        with _step("write metrics"):
-            metrics = written.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(
-                F.count(F.lit(1)).alias("cnt")
-            )
-            replace_partitions(metrics, partitions, layout.metrics, ["batch_dt", "raw_file"])
+        with _step("write events and counts"):
+            written = write_events(spark, rows, files, dates, layout)
 
         with _step("check results"):
             totals = stage(spark, file_totals(rows, written, files, checks), layout.staging("totals"))
@@ -263,29 +255,35 @@ def run_pipeline(
                 # The original error matters more than the record of it.
                 log.exception("could not record the failed run in the audit log")
         raise
-    return of_files(read_curated(spark, layout), files, dates).select(*CURATED_COLUMNS)
+    return written.select(*CURATED_COLUMNS)
+
+
+def batch_dates(files: DataFrame) -> list[_dt.date | None]:
+    """The different batch dates of ``files``."""
+    return [r["batch_dt"] for r in files.select("batch_dt").distinct().collect()]
 
 
-def claim_partitions(spark: SparkSession, layout: Layout, files: DataFrame) -> DataFrame:
-    """All (raw_file, batch_dt) partitions of ``files``: those of this run and those of earlier attempts.
+def write_events(spark: SparkSession, rows: DataFrame, files: DataFrame, dates: list[_dt.date | None], layout: Layout) -> DataFrame:
+    """Curate the raw ``rows`` of ``files`` and replace their stored events and daily counts.
 
-    This run's are recorded first, so that a crash while writing leaves no
-    partition unknown to a later attempt under another date.
+    Returns the stored events of those files, all of which lie under ``dates``.
     """
-    known = read_control(spark, layout.partitions, files.schema).join(files.select("raw_file"), "raw_file", "left_semi")
-    claimed = known.unionByName(files).distinct().checkpoint(eager=True)
-    files.write.mode("append").parquet(layout.partitions)
-    return claimed
+    curated = _curated_from_keyed(PR.keyed_events(rows)).join(files, "raw_file")
+    replace_files(curated, files, layout.curated, ["batch_dt", "raw_file"])
+    written = of_files(read_curated(spark, layout), files, dates)
+    metrics = written.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(F.count(F.lit(1)).alias("cnt"))
+    replace_files(metrics, files, layout.metrics, ["batch_dt", "raw_file"])
+    return written
 
 
 def read_curated(spark: SparkSession, layout: Layout) -> DataFrame:
     """The curated dataset's rows."""
-    return live_rows(read_dataset(spark, layout.curated, CURATED_DATASET_SCHEMA), "event_id")
+    return read_control(spark, layout.curated, CURATED_DATASET_SCHEMA)
 
 
 def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
     """The per-file daily counts."""
-    return live_rows(read_dataset(spark, layout.metrics, METRICS_DATASET_SCHEMA), "cnt")
+    return read_control(spark, layout.metrics, METRICS_DATASET_SCHEMA)
 
 
 def of_dates(dataset: DataFrame, dates: list[_dt.date | None]) -> DataFrame:
@@ -396,7 +394,7 @@ def stored_bytes(
     Only the partitions of ``dates`` are scanned, and only for the file
     metadata, so the cost grows with this run's output, not with the history.
     """
-    stored = of_dates(read_dataset(spark, path, schema), dates).select(
+    stored = of_dates(read_control(spark, path, schema), dates).select(
         "raw_file", F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("n")
     )
     of_run = stored.join(files.select("raw_file"), "raw_file", "left_semi")
@@ -437,6 +435,65 @@ def publish_metrics(spark: SparkSession, layout: Layout, jdbc: dict | None = Non
     return counts
 
 
+def publish_run_records(spark: SparkSession, layout: Layout, target: Database | Folder, runs: Column | None = None) -> None:
+    """Append check results, statistics and manifest entries of ``runs`` (default: all) to the serving tables.
+
+    ``runs`` is a condition on ``run_id``.  The manifest comes last, and no
+    record is repeated; see :func:`eventcurate.sinks.records.publish_records`.
+    """
+    paths = {"quality_results": layout.quality_results, "run_stats": layout.run_stats, "processed_files": layout.manifest}
+    wanted = runs if runs is not None else F.lit(True)
+    records = {t: read_control(spark, paths[t], schema).where(wanted) for t, (schema, _) in RECORD_TABLES.items()}
+    publish_records(spark, records, target)
+
+
+def reprocess(
+    spark: SparkSession,
+    raw: DataFrame,
+    layout: Layout,
+    run_id: str,
+    dag_id: str,
+    first: _dt.date | None = None,
+    last: _dt.date | None = None,
+    clock: Callable[[], _dt.datetime] = system_clock,
+) -> DataFrame:
+    """Curate the files of the batch dates ``first`` to ``last`` again, whether in the manifest or not.
+
+    A file's batch date is the one in its name.  Whatever earlier runs stored
+    of these files, under any date, is replaced, and the published counts are
+    refreshed.  Without ``first`` or ``last`` the range is open on that side; an
+    open range on both sides also takes files without a date in their name.
+    Returns the curated rows of those files.
+    """
+    files = pending_from_names(raw, None)
+    if first is not None:
+        files = files.where(F.col("batch_dt") >= F.lit(first))
+    if last is not None:
+        files = files.where(F.col("batch_dt") <= F.lit(last))
+    return run_pipeline(spark, raw, files, layout, run_id, dag_id, clock)
+
+
+def curate_text(
+    spark: SparkSession,
+    lines: DataFrame,
+    layout: Layout,
+    run_id: str,
+    dag_id: str,
+    clock: Callable[[], _dt.datetime] = system_clock,
+) -> DataFrame:
+    """The daily job over text lines (raw_file, line_no, line) of files that the manifest does not name.
+
+    A line that is not one JSON object goes to the quarantine with its file and
+    number.  It counts as an input row of its file, so a file with many such
+    lines fails its drop-rate check.  Empty lines are skipped.
+    """
+    files = pending_from_names(lines, read_control(spark, layout.manifest, PROCESSED_FILES_SCHEMA)).checkpoint(eager=True)
+    pending = lines.join(files.select("raw_file"), "raw_file", "left_semi")
+    unreadable = pending.where((F.length("line") > 0) & ~is_json_object("line")).select("line_no", "line", "raw_file")
+    replace_files(unreadable, files, layout.quarantine, ["raw_file"])
+    return run_pipeline(spark, parse_lines(pending, carry=["raw_file"]), files, layout, run_id, dag_id, clock)
+
+
 def upsert_counts(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge: recomputed keys take the fresh count, other published keys stay, new keys are added."""
     fresh = fresh.where(F.col("dt").isNotNull() & F.col("event_type").isNotNull()).withColumnRenamed("cnt", "_new")
@@ -450,11 +507,6 @@ def newest_pending(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     return newest.join(manifest.select("raw_file").distinct(), "raw_file", "left_anti")
 
 
-def read_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A partitioned dataset read with its declared schema; empty when nothing was written."""
-    return read_control(spark, path, schema)
-
-
 def read_control(spark: SparkSession, path: str, schema) -> DataFrame:
     """A control table, empty with its schema when nothing was written yet."""
     existing = control.read_if_exists(spark, path, schema)

@@ -30,7 +30,7 @@ from eventcurate.plans.common import (
 )
 from eventcurate.schemas import CURATED_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, RUN_AUDIT_SCHEMA, RUN_STATS_SCHEMA
 from eventcurate.sinks.jsonl import write_jsonl as write_jsonl_files
-from eventcurate.sinks.parquet import live_rows, replace_partitions, write_partitioned
+from eventcurate.sinks.parquet import replace_files, write_partitioned
 from eventcurate.sources.tables import load
 
 
@@ -181,7 +181,6 @@ def rerun_after_failure(spark: SparkSession, root: str, run_id: str = DEFAULT_RU
         out = {}
         for name, (path, keys) in outputs.items():
             df = spark.read.parquet(path)
-            df = live_rows(df, {"curated": "event_id", "metrics": "cnt"}.get(name, keys[0]))
             row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("k")).first()
             out[name] = (row["n"], row["k"])
         return out
@@ -206,10 +205,10 @@ def write_curated(spark: SparkSession, root: str) -> DataFrame:
     target = run_folder(spark, "curated")
     cur = curate(raw_events(spark, root)).withColumn("batch_dt", batch_date("raw_file"))
     write_partitioned(cur, target, ["batch_dt", "raw_file"])
-    first = spark.read.parquet(target).select("raw_file", "batch_dt").orderBy("raw_file").limit(1).checkpoint()
+    first = spark.read.parquet(target).select("raw_file").orderBy("raw_file").limit(1).checkpoint()
     again = cur.join(first.select("raw_file"), "raw_file", "left_semi")
-    replace_partitions(again, first, target, ["batch_dt", "raw_file"])
-    return live_rows(spark.read.parquet(target), "event_id").select(*CURATED_COLUMNS, "batch_dt")
+    replace_files(again, first, target, ["batch_dt", "raw_file"])
+    return spark.read.parquet(target).select(*CURATED_COLUMNS, "batch_dt")
 
 
 WRITE_CURATED_SQL = f"""
@@ -221,7 +220,7 @@ SELECT *, {batch_sql('raw_file')} AS batch_dt FROM curated
 def write_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-file daily counts written as Parquet partitioned by (batch_dt, raw_file), read back."""
     target = run_folder(spark, "metrics")
-    cur = curate(raw_events(spark, root)).withColumn("batch_dt", batch_date("raw_file"))
+    cur = curate(raw_events(spark, root), ["raw_file", "event_dt", "event_type"]).withColumn("batch_dt", batch_date("raw_file"))
     metrics = cur.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(F.count(F.lit(1)).alias("cnt"))
     write_partitioned(metrics, target, ["batch_dt", "raw_file"])
     return spark.read.parquet(target).select("batch_dt", "raw_file", "event_dt", "event_type", "cnt")
@@ -254,7 +253,7 @@ def publish_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """
     layout = D.Layout(run_folder(spark, "publish"))
     load(spark, root, "metrics_published").write.mode("overwrite").parquet(layout.serving_metrics)
-    cur = curate(raw_events(spark, root)).withColumn("batch_dt", batch_date("raw_file"))
+    cur = curate(raw_events(spark, root), ["raw_file", "event_dt", "event_type"]).withColumn("batch_dt", batch_date("raw_file"))
     metrics = cur.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(F.count(F.lit(1)).alias("cnt"))
     write_partitioned(metrics, layout.metrics, ["batch_dt", "raw_file"])
     D.publish_metrics(spark, layout)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventcurate.sources.listing import list_files
 
 
 def write_partitioned(
@@ -12,6 +17,7 @@ def write_partitioned(
     path: str,
     partition_by: Sequence[str],
     num_files: int | None = None,
+    source: str = "parquet",
 ) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only
     the partitions present in ``df`` (dynamic partition overwrite).
@@ -27,24 +33,43 @@ def write_partitioned(
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", False)
         .partitionBy(*cols)
-        .parquet(path)
+        .format(source)
+        .save(path)
     )
 
 
-def replace_partitions(df: DataFrame, partitions: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Like :func:`write_partitioned`, but every row of ``partitions`` names one that is replaced, rows or not.
+def replace_files(
+    df: DataFrame, files: DataFrame, path: str, partition_by: Sequence[str], by: str = "raw_file", source: str = "parquet"
+) -> None:
+    """Write ``df`` like :func:`write_partitioned` and leave nothing else of ``files`` in the dataset.
 
-    Spark leaves a partition as it is when no row goes to it, so each gets one
-    row whose data columns are all null.  :func:`live_rows` drops these again.
+    ``files`` (column ``by``) names the source files that ``df`` was made from.
+    Their new partitions are written first; then every older one, such as that
+    of another batch date, is overwritten with no rows.  Folders of other files
+    are not touched.  After a crash in between, the same call completes the work.
     """
-    named = partitions.select(*partition_by).distinct()
-    write_partitioned(df.unionByName(named, allowMissingColumns=True), path, partition_by)
+    spark = df.sparkSession
+    before = _stored(spark, path, files, by)
+    write_partitioned(df, path, partition_by, source=source)
+    left = before & _stored(spark, path, files, by) if before else set()
+    nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+
+    def clear(folder: str) -> None:
+        nothing.write.format(source).mode("overwrite").save(folder)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(clear, sorted({os.path.dirname(file) for file in left})))
 
 
-def live_rows(df: DataFrame, required: str) -> DataFrame:
-    """Rows of a dataset written by :func:`replace_partitions`; ``required`` is never null in a real row."""
-    return df.where(df[required].isNotNull())
+def _stored(spark: SparkSession, path: str, files: DataFrame, by: str) -> set[str]:
+    """The data files that a partitioned dataset holds of ``files``; only folders are read."""
+    listing = list_files(spark, path, partitioned=True)
+    if by not in listing.columns:
+        return set()
+    named = listing.withColumn(by, F.col(by).cast("string")).join(files.select(by), by, "left_semi")
+    return {row["path"] for row in named.select("path").collect()}
 
 
 def write_table(df: DataFrame, path: str) -> None:

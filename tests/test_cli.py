@@ -9,6 +9,7 @@ import pytest
 
 from eventcurate.plans import cli
 from eventcurate.plans import daily as D
+from eventcurate.sinks.records import Database, Folder
 
 NAME = "events_2025-03-08_r1.jsonl"
 
@@ -40,13 +41,16 @@ def test_the_single_file_job_writes_below_the_project_folder(spark, tmp_path):
     assert spark.read.parquet(layout.quality_results).count() == 5
 
 
-def test_a_database_url_also_gets_the_run_records(spark, tmp_path, monkeypatch):
+def test_a_database_url_gets_the_run_records_once(spark, tmp_path, monkeypatch):
     _project(tmp_path, 3)
-    sent = {}
-    monkeypatch.setattr(cli, "jdbc_append", lambda df, url, table, props: sent.update({table: df.count()}))
-    monkeypatch.setattr("eventcurate.sinks.jdbc.jdbc_replace", lambda df, url, table, props: sent.update({table: df.count()}))
-    cli.run(spark, _args(tmp_path, "jdbc:postgresql://db/x"))
-    assert sent == {"daily_metrics": 1, "quality_results": 5, "run_stats": 1, "processed_files": 1}
+    # Parquet folders stand in for the tables of the database.
+    tables = Folder(str(tmp_path / "db"))
+    monkeypatch.setattr(Database, "read", lambda self, spark, table: tables.read(spark, table))
+    monkeypatch.setattr(Database, "append", lambda self, rows, table: tables.append(rows, table))
+    monkeypatch.setattr("eventcurate.sinks.jdbc.jdbc_replace", lambda df, url, table, props: None)
+    for _ in range(2):
+        cli.run(spark, _args(tmp_path, "jdbc:postgresql://db/x"))
+    assert [tables.read(spark, t).count() for t in ("quality_results", "run_stats", "processed_files")] == [5, 1, 1]
 
 
 def test_a_bad_date_is_rejected_before_anything_is_read(spark):

@@ -10,10 +10,10 @@ import inspect
 
 import pytest
 
-from eventcurate.plans import checks, control, curation, jobs
+from eventcurate.plans import audience, checks, control, curation, jobs, upkeep
 from oracle import data_root, assert_same
 
-MODULES = [curation, checks, control, jobs]
+MODULES = [curation, checks, control, jobs, audience, upkeep]
 
 
 def _pairs():
@@ -44,7 +44,9 @@ ODD_SAMPLE = [p for p in PAIRS if p.id.split(".")[1] in {
     "pending_files", "parse_event_lines", "corrupt_line_report", "value_domain_profile", "session_summary",
     "metrics_reconciliation", "check_failure_trend", "storage_bytes",
     "cross_file_replays", "top_users_daily", "dedup_lineitem_pairs", "late_event_backfill", "retry_type_conflicts",
-    "recent_quality_results", "manifest_audit_gaps", "unknown_json_fields",
+    "recent_quality_results", "manifest_audit_gaps", "unknown_json_fields", "user_funnel", "user_retention",
+    "topic_overlap", "daily_volume_alerts", "quality_suite_known_counts", "publish_run_records", "curate_text_files",
+    "erase_accounts", "repair_curated_events",
 }]
 
 
