@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ UNSEEN = {
     "head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas",
     "nav", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog",
 }
-# Words in class, id or role that mark such elements.
+# Names in class, id or role that mark such elements, alone or with the additions below.
 MARKS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "footer", "hidden", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -46,44 +47,83 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+# "site-sidebar" and "comments-list" are marks; "has-sidebar", "comments-open" and "category-social" are not.
+_MARK = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|post|article|primary|secondary|global|js)[-_]+)*(?:%s)"
+    r"(?:[-_]+(?:area|bar|block|box|buttons|container|content|inner|links|list|section|wrap|wrapper|[0-9]+))*" % "|".join(sorted(MARKS))
+)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_WHOLE = {"html", "body"} | MAIN  # elements that are never left out by name
 
-Token = tuple[str, tuple[str, ...], bool, bool]  # text or "", keys of open elements, left out, ends a block
 
+@dataclass(eq=False)
+class Element:
+    """An open element: what the weights know it by, and how likely its words are main content."""
+
+    tag: str
+    parent: Element | None
+    keys: tuple[str, ...]  # those that no element around it has
+    left_out: bool
+    main: bool  # it is, or lies in, an article or main element
+    score: float  # log-odds of its words by all keys that are open
 
-def _keys(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """What the weights know an element by, and whether its text is left out wherever it is."""
-    names = [w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower()) if w]
-    left_out = tag in UNSEEN or not MARKS.isdisjoint(names) or bool(attributes) and bool(_HIDDEN.search(attributes))
-    return (tag, *(f"{tag}.{name}" for name in names)), left_out
 
+Token = tuple[str, Element, bool]  # text or "", the element it is in, whether it ends a block
+
+
+def _described(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """What the weights know an element by, and whether its text is left out wherever it is."""
+    keys, left_out = [tag], tag in UNSEEN
+    for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
+        name, value = name.lower(), "".join(values).lower()
+        if name in ("class", "id", "role"):
+            keys += [f"{tag}.{part}" for part in value.split()]
+            left_out |= tag not in _WHOLE and any(_MARK.fullmatch(part) for part in value.split())
+        left_out |= name == "hidden" or (name == "aria-hidden" and value == "true")
+        left_out |= name == "style" and "display:none" in "".join(value.split())
+    return keys, left_out
+
+
+def tokens(page: str, weights: dict[str, float]) -> Iterator[Token]:
+    """Texts and tags of a page in order; the time grows with its length, however deep elements nest."""
+    stack = [Element("", None, (), False, False, 0.0)]
+    open_tags, open_keys = Counter(), set()
+
+    def close(depth: int) -> None:
+        for element in stack[depth:]:
+            open_tags[element.tag] -= 1
+            open_keys.difference_update(element.keys)
+        del stack[depth:]
 
-def tokens(page: str) -> Iterator[Token]:
-    """Texts and tags of a page in order, each with the elements that are open there."""
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
     for match in _TOKEN.finditer(page):
         _, closing, tag, attributes, text = match.groups()
         if text:
-            yield text, stack[-1][1], stack[-1][2], False
+            yield text, stack[-1], False
             continue
         if not tag:
             continue
         tag = tag.lower()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth and not (tag in INLINE and any(s[0] not in INLINE for s in stack[depth + 1 :])):
-                del stack[depth:]
+            depth = len(stack) - 1 if open_tags[tag] else 0
+            # An inline end tag closes nothing outside the block that it is in.
+            while depth and stack[depth].tag != tag:
+                depth = 0 if tag in INLINE and stack[depth].tag not in INLINE else depth - 1
+            if depth:
+                close(depth)
         else:
-            if tag in UNCLOSED and stack[-1][0] == tag:
-                stack.pop()
+            if tag in UNCLOSED and stack[-1].tag == tag:
+                close(len(stack) - 1)
             if tag not in VOID and not attributes.endswith("/"):
-                keys, left_out = _keys(tag, attributes)
-                if tag == "header" and MAIN.isdisjoint(stack[-1][1]):
-                    left_out = True
+                keys, left_out = _described(tag, attributes)
+                around = stack[-1]
+                left_out |= tag == "header" and not around.main
                 if tag not in INLINE or left_out:
-                    stack.append((tag, stack[-1][1] + keys, stack[-1][2] or left_out))
-        yield (" " if tag == "br" else ""), stack[-1][1], stack[-1][2], tag not in INLINE
+                    new = tuple(k for k in dict.fromkeys(keys) if k not in open_keys)
+                    score = around.score + sum(weights.get(k, 0.0) for k in new)
+                    stack.append(Element(tag, around, new, around.left_out or left_out, around.main or tag in MAIN, score))
+                    open_tags[tag] += 1
+                    open_keys.update(new)
+        yield (" " if tag == "br" else ""), stack[-1], tag not in INLINE
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
@@ -94,38 +134,46 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        counted = [(len(text.split()), keys) for text, keys, left_out, _ in tokens(page) if not left_out]
-        if 2 * sum(n for n, keys in counted if not MAIN.isdisjoint(keys)) <= sum(n for n, _ in counted):
+        elements: dict[Element, list[int]] = {}  # words inside and outside of main content, outer elements first
+        for text, element, _ in tokens(page, {}):
+            counts = elements.setdefault(element, [0, 0])
+            if not element.left_out:
+                counts[not element.main] += len(text.split())
+        total = [sum(n[k] for n in elements.values()) for k in (0, 1)]
+        if total[0] <= total[1]:
             continue
-        for words, keys in counted:
-            if words:
-                (outside if MAIN.isdisjoint(keys) else inside).update(dict.fromkeys(keys, words))
-    return {k: math.log((inside[k] + 1) / (outside[k] + 1)) for k in inside | outside}
+        for element, words in reversed(elements.items()):
+            for counter, n in zip((inside, outside), words):
+                if n:
+                    counter.update(dict.fromkeys(element.keys, n))
+            if element.parent in elements:
+                around = elements[element.parent]
+                around[0], around[1] = around[0] + words[0], around[1] + words[1]
+    return {k: math.log((inside[k] + 1) / (outside[k] + 1)) for k in inside | outside if k not in ("html", "body")}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The best run of a page, as blocks joined by newlines; empty if no word scores above zero."""
-    found = list(tokens(page))
+    found = list(tokens(page, weights))
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
-    for at, (text, keys, left_out, _) in enumerate(found):
+    for at, (text, element, _) in enumerate(found):
         words = len(text.split())
         if not words:
             total += TAG_SCORE
-        elif left_out:
+        elif element.left_out:
             total -= 0.01 * words  # is cut out of the run anyway
         else:
-            odds = sum(weights.get(k, 0.0) for k in dict.fromkeys(keys) if k not in ("html", "body"))
-            total += words * max(-1.0, min(1.0, 1.0 + odds))  # words in unknown elements count in full
+            total += words * max(-1.0, min(1.0, 1.0 + element.score))  # words in unknown elements count in full
         if total <= 0:
             total, start = 0.0, at + 1
         elif total > best:
             best, best_run = total, (start, at + 1)
     blocks, open_block = [], []
-    for text, _, left_out, ends in found[slice(*best_run)]:
+    for text, element, ends in found[slice(*best_run)]:
         if ends:
             blocks.append("".join(open_block))
             open_block = []
-        if text and not left_out:
+        if text and not element.left_out:
             open_block.append(text)
     blocks.append("".join(open_block))
     return "\n".join(b for b in (" ".join(html.unescape(block).split()) for block in blocks) if b)

@@ -25,6 +25,7 @@ from eventcurate.llm.words import Words, split_words, text_slices
 WINDOW = 13
 ANCHOR = 4  # words of an anchor
 INDEX_WORDS = 400_000  # words that one index holds, give or take one anchor
+WORD_BYTES = 8  # of each word's hash
 NO_ID = (1 << 63) - 1  # a null id counts as larger than all others
 
 
@@ -87,14 +88,13 @@ def _cut_out(size: int):
                 owner = np.repeat(np.arange(len(texts)), [len(x) for x in part])
                 mix = lambda a, d: a ^ (d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 chosen = np.flatnonzero(np.isin(mix(anchor, document), mix(wanted, owner)))
-                short = (hashes >> np.uint64(32)).astype("<u4")
                 yield pa.RecordBatch.from_pydict({
                     "row": batch.column("row").take(pa.array(document[chosen] + row)),
                     "id": batch.column("id").take(pa.array(document[chosen] + row)),
                     "start": pa.array((first - words.first[document])[chosen]),
                     "anchor": pa.array(anchor[chosen].view(np.int64)),
                     "content": pa.array(
-                        [short[a : a + n + size - 1].tobytes() for a, n in zip(first[chosen], windows[chosen])], pa.binary()
+                        [hashes[a : a + n + size - 1].astype("<u8").tobytes() for a, n in zip(first[chosen], windows[chosen])], pa.binary()
                     ),
                 })
 
@@ -105,7 +105,7 @@ def _index(size: int, index_words: int):
     """For each stretch, the smallest id that has each of its windows; rows come sorted by anchor."""
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
-        texts = [np.frombuffer(r[1], "<u4") for r in rows]
+        texts = [np.frombuffer(r[1], "<u8") for r in rows]
         index = WordIndex(texts, size)
         start, low, high = index.repeated_windows(size)
         owner = np.searchsorted(index.ends, index.suffixes)  # stretch of each suffix
@@ -130,7 +130,7 @@ def _index(size: int, index_words: int):
                     yield flush(rows)
                     rows, words = [], 0
                 rows.append(row)
-                words += len(row[1]) // 4
+                words += len(row[1]) // WORD_BYTES
         if rows:
             yield flush(rows)
 
@@ -163,15 +163,15 @@ def _remove(size: int):
 def _crowded(found: DataFrame, index_words: int) -> DataFrame:
     """Anchors whose different stretches have more than ``index_words`` words; a corpus has few of them for its size."""
     sizes = found.select("anchor", "hashed", F.octet_length("content").alias("bytes"))
-    above = lambda rows: rows.groupBy("anchor").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > 4 * index_words).select("anchor")
+    above = lambda rows: rows.groupBy("anchor").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > WORD_BYTES * index_words).select("anchor")
     # Equal stretches count once, but only large anchors are looked at so closely.
     return written(above(sizes.join(F.broadcast(above(sizes)), "anchor", "left_semi").distinct()), "crowded_anchors")
 
 
 def _smallest_by_window(distinct: DataFrame, size: int) -> DataFrame:
     """For each stretch and offset, the smallest id that has the window there; equal windows meet by their content."""
-    places = F.sequence(F.lit(0), (F.octet_length("content") / 4).cast("int") - size)
-    cut = F.transform(places, lambda at: F.substring(F.col("content"), at * 4 + 1, F.lit(4 * size)))
+    places = F.sequence(F.lit(0), (F.octet_length("content") / WORD_BYTES).cast("int") - size)
+    cut = F.transform(places, lambda at: F.substring(F.col("content"), at * WORD_BYTES + 1, F.lit(WORD_BYTES * size)))
     windows = distinct.select("anchor", "hashed", "least", F.posexplode(cut).alias("offset", "window"))
     smallest = windows.groupBy("window").agg(F.min("least").alias("smallest"))
     return windows.join(smallest, "window").select("anchor", "hashed", "offset", F.col("smallest").alias("least"))
@@ -184,14 +184,14 @@ def remove_repeated_passages(
 
     A word goes if it lies in ``window`` consecutive words that also occur in a
     document with a smaller id.  All windows are judged on the given texts.
-    Rows that share an id do not remove from each other.  A null id is larger
-    than all others; null and empty texts have no words.
+    Rows that share an id do not remove from each other.  Ids are whole numbers; a
+    null id is larger than all others.  Null and empty texts have no words.
     """
     spark = docs.sparkSession
-    texts = written(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    ), "passage_texts")
+    # Rows are known by a hash of id and text, so each step reads the documents anew and no copy of them is kept.
+    # Rows that share both are copies, and the same words go from each.
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
     anchors = written(texts.select("row", "text").mapInArrow(_anchors(window), "anchor long, row long, shared boolean"), "passage_anchors")
     across = anchors.where("not shared").withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
     wanted = across.select("row", "anchor").unionByName(anchors.where("shared").select("row", "anchor"))
@@ -209,7 +209,7 @@ def remove_repeated_passages(
         distinct = distinct.join(F.broadcast(crowded), "anchor", "left_anti")
     shards = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil((found.agg(F.sum(F.octet_length("content"))).first()[0] or 0) / (16 * index_words)),
+        math.ceil((found.agg(F.sum(F.octet_length("content"))).first()[0] or 0) / (4 * WORD_BYTES * index_words)),
     )
     smallest = (
         distinct.repartition(shards, "anchor").sortWithinPartitions("anchor")
@@ -219,7 +219,7 @@ def remove_repeated_passages(
     repeated = places.join(smallest, ["anchor", "hashed"]).select("row", "id", "start", F.posexplode("smallest").alias("offset", "least"))
     if apart is not None:
         repeated = repeated.unionByName(places.join(apart, ["anchor", "hashed"]).select("row", "id", "start", "offset", "least"))
-    covered = repeated.where("least < id").groupBy("row").agg(F.collect_list(F.col("start") + F.col("offset")).alias("covered"))
+    covered = repeated.where("least < id").groupBy("row").agg(F.collect_set(F.col("start") + F.col("offset")).alias("covered"))
     kind = texts.schema["id"].dataType.simpleString()
     return (
         texts.join(covered, "row", "left").select("id", "text", "covered")
