@@ -8,16 +8,16 @@ match the targets.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcurate.llm.shared import written
 
 MAX_LABELLED = 1000  # documents of each domain that the classifier learns from
-MAX_DOMAINS = 50
 TERMS = 60  # words of each domain that it knows
 BYTES_PER_TOKEN = 4
 STEPS = 40
@@ -31,37 +31,39 @@ def _words(text: str) -> Column:
 def _classifier(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str) -> tuple[list[str], dict[str, list[float]], list[float]]:
     """Domains, log-likelihoods of the telling words in each domain, and log shares of the domains."""
     usable = labelled.select(F.col(id_col).alias("id"), F.col("domain").cast("string").alias("domain")).dropna()
-    shares = {r["domain"]: r["count"] for r in usable.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS).collect()}
+    shares = {r["domain"]: r["count"] for r in usable.groupBy("domain").count().collect()}
     domains = sorted(shares)
-    chosen = None
-    for domain in domains:
-        part = usable.where(F.col("domain") == domain).orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    if chosen is None:
+    if not domains:
         return [], {}, []
-    # At most MAX_LABELLED ids of each domain are sent to the executors.
-    texts = docs.select(F.col(id_col).alias("id"), F.array_distinct(_words(text_col)).alias("words")).join(F.broadcast(chosen), "id")
-    counts = written(texts.select("domain", F.explode("words").alias("word")).groupBy("word").pivot("domain", domains).count().na.fill(0), "mixing_words")
-    sizes = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
-    names = [F.col(f"`{d}`") for d in domains]
-    rates = [(n + 0.5) / (sizes[d] + 1) for n, d in zip(names, domains)]
+    nth = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("id"), "id"))
+    chosen = usable.withColumn("nth", nth).where(F.col("nth") <= MAX_LABELLED).drop("nth")
+    texts = docs.select(F.col(id_col).alias("id"), F.array_distinct(_words(text_col)).alias("words")).join(chosen, "id")
+    counts = written(texts.select("domain", F.explode("words").alias("word")).groupBy("domain", "word").count(), "mixing_words")
+    sizes = {d: min(n, MAX_LABELLED) for d, n in shares.items()}
+    none = {d: 0.5 / (n + 1) for d, n in sizes.items()}  # rate of a word that no document of the domain has
+    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("domain")]
+    # How much more often a word occurs in its domain than in the others on average.
+    rated = counts.withColumn("rate", (F.col("count") + 0.5) / (size + 1)).withColumn("more", F.col("rate") - 0.5 / (size + 1))
+    rated = rated.withColumn("all", F.sum("more").over(Window.partitionBy("word")) + sum(none.values()))
+    others = (F.col("all") - F.col("rate")) / max(1, len(domains) - 1)
+    gain = rated.where((F.col("rate") > others) & F.lit(len(domains) > 1)).withColumn("gain", (F.col("rate") - others) * F.log(F.col("rate") / others))
+    best = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("gain"), "word"))
+    words = gain.withColumn("nth", best).where(F.col("nth") <= TERMS).select("word").distinct()
     telling: dict[str, list[float]] = {}
-    for k, rate in enumerate(rates):
-        others = sum((r for j, r in enumerate(rates) if j != k), F.lit(0.0)) / max(1, len(domains) - 1)
-        gain = (rate - others) * F.log(rate / others) if len(domains) > 1 else F.lit(0.0)
-        best = counts.where(rate > others).orderBy(F.desc(gain), "word").limit(TERMS) if len(domains) > 1 else counts.limit(0)
-        for row in best.select("word", *[F.log(r).alias(f"r{j}") for j, r in enumerate(rates)]).collect():
-            telling[row["word"]] = list(row[1:])
+    number = {d: k for k, d in enumerate(domains)}
+    for row in rated.join(words, "word", "left_semi").select("word", "domain", "rate").collect():
+        telling.setdefault(row["word"], [math.log(none[d]) for d in domains])[number[row["domain"]]] = math.log(row["rate"])
+    telling = dict(sorted(telling.items()))
     total = sum(shares.values())
     return domains, telling, [math.log(shares[d] / total) for d in domains]
 
 
 def _log_posteriors(text_col: str, terms: dict[str, list[float]], priors: list[float]) -> Column:
     """Log-probabilities of the domains, up to a constant, from the telling words that a text holds."""
-    found = F.array_intersect(_words(text_col), F.array(*map(F.lit, terms)) if terms else F.array().cast("array<string>"))
+    found = F.array_intersect(_words(text_col), F.lit(list(terms)) if terms else F.array().cast("array<string>"))
     zero = F.array(*[F.lit(p) for p in priors])
     if terms:
-        table = F.create_map(*[x for word, logs in terms.items() for x in (F.lit(word), F.array(*map(F.lit, logs)))])
+        table = F.from_json(F.lit(json.dumps(terms)), "map<string,array<double>>")  # one constant, however many domains
         scores = F.aggregate(found, zero, lambda total, word: F.zip_with(total, table[word], lambda a, b: a + b))
     else:
         scores = zero
@@ -104,11 +106,14 @@ def mix_to_targets(
     text_col: str = "text",
     least: float = 0.0,
     most: float = 8.0,
+    tokens_col: str | None = None,
 ) -> DataFrame:
     """Each document as ``row``, with ``tokens``, ``posteriors`` (by domain), ``rate`` and ``copies``.
 
     ``targets`` gives each domain's share of all tokens; domains without one
-    keep their share.  Rates lie between ``least`` and ``most`` and the total
+    keep their share.  ``tokens_col`` names a column with each document's number
+    of tokens; without one, a token counts as four bytes in every language, which
+    misses the targets as far as languages differ.  Rates lie between ``least`` and ``most`` and the total
     stays as it is, unless ``least`` is 1: then no document is dropped and the
     total grows as far as the targets need.  ``copies`` is the whole number of
     uses, rounded up or down by a hash of the row so that it is right on
@@ -116,27 +121,38 @@ def mix_to_targets(
     closely as least squares allow.  Without labelled rows every rate is 1.
     """
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        (F.col(tokens_col).cast("long") if tokens_col else F.ceil(F.octet_length(text_col) / BYTES_PER_TOKEN)).alias("tokens"),
     )
     scored, domains = domain_posteriors(rows, labelled.select(F.col(id_col).alias("id"), "domain"), "id", "text")
-    tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / BYTES_PER_TOKEN).cast("long")
+    tokens = F.coalesce("tokens", F.lit(0)).cast("long")
     scored = written(scored.select("row", tokens.alias("tokens"), "posteriors"), "mixing_posteriors")
     # Documents with equal posteriors move alike, so the steps run on their summed tokens.
     profiles = written(scored.groupBy("posteriors").agg(F.sum("tokens").alias("tokens")), "mixing_profiles")
     steps: list[list[float]] = []
     if domains and (total := profiles.agg(F.sum("tokens")).first()[0]):
-        share = lambda k: F.col("posteriors")[k] * F.col("tokens") / F.lit(float(total))
-        sums = lambda weight: [F.sum(share(k) * weight) for k in range(len(domains))]
-        now = np.array(profiles.agg(*sums(F.lit(1.0))).first(), float)
-        pairs = profiles.agg(*[F.sum(share(j) * F.col("posteriors")[k]) for j in range(len(domains)) for k in range(len(domains))])
-        curvature = np.array(pairs.first(), float).reshape(len(domains), -1)
+        each = profiles.select("posteriors", (F.col("tokens") / F.lit(float(total))).alias("weight"))
+
+        def shares(weight: Column) -> np.ndarray:
+            """Each domain's expected share of all tokens when documents count with ``weight``."""
+            parts = each.select((F.col("weight") * weight).alias("weight"), F.posexplode("posteriors").alias("k", "p")).where("p > 0")
+            out = np.zeros(len(domains))
+            for row in parts.groupBy("k").agg(F.sum(F.col("p") * F.col("weight")).alias("share")).collect():
+                out[row["k"]] = row["share"]
+            return out
+
+        now, curvature = shares(F.lit(1.0)), np.zeros((len(domains), len(domains)))
+        pairs = each.select("posteriors", "weight", F.posexplode("posteriors").alias("j", "p")).where("p > 0")
+        pairs = pairs.select("j", (F.col("p") * F.col("weight")).alias("weight"), F.posexplode("posteriors").alias("k", "q")).where("q > 0")
+        for row in pairs.groupBy("j", "k").agg(F.sum(F.col("weight") * F.col("q")).alias("sum")).collect():
+            curvature[row["j"], row["k"]] = row["sum"]
         wanted = np.array([targets.get(d, n) for d, n in zip(domains, now)])
         wanted = wanted * now.sum() / wanted.sum()
         if least >= 1:
             wanted = wanted * max(1.0, float((now[wanted > 0.001] / wanted[wanted > 0.001]).max()))
         scale = np.linalg.pinv(curvature, rcond=1e-6)
         for _ in range(STEPS):
-            gap = np.array(profiles.agg(*sums(_rate(steps, least, most))).first(), float) - wanted
+            gap = shares(_rate(steps, least, most)) - wanted
             if np.abs(gap).max() <= TOLERANCE:
                 break
             steps.append((scale @ gap).tolist())
