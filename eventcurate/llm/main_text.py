@@ -53,7 +53,7 @@ _MARK = re.compile(
     r"(?:[-_]+(?:area|bar|block|box|buttons|container|content|inner|links|list|section|wrap|wrapper|[0-9]+))*" % "|".join(sorted(MARKS))
 )
 _ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_WHOLE = {"html", "body"} | MAIN  # elements that are never left out by name
+_WHOLE = {"html", "body", "main"}  # elements that are never left out by name
 
 
 @dataclass(eq=False)

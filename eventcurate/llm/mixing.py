@@ -35,15 +35,20 @@ def _classifier(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     domains = sorted(shares)
     if not domains:
         return [], {}, []
+    of_domain = lambda values: F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("domain")]
+    # The lowest hashes are taken; those that cannot be among them go before any domain is sorted.
+    ceiling = {d: min((1 << 63) - 1, int(3 * MAX_LABELLED / n * (1 << 64)) - (1 << 63)) for d, n in shares.items()}
+    usable = usable.where(F.xxhash64("id") <= of_domain(ceiling))
     nth = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("id"), "id"))
     chosen = usable.withColumn("nth", nth).where(F.col("nth") <= MAX_LABELLED).drop("nth")
+    # Up to a million ids are sent to all executors; more, from very many domains, are joined as a table.
+    chosen = F.broadcast(chosen) if len(domains) * MAX_LABELLED <= 1_000_000 else chosen
     texts = docs.select(F.col(id_col).alias("id"), F.array_distinct(_words(text_col)).alias("words")).join(chosen, "id")
     counts = written(texts.select("domain", F.explode("words").alias("word")).groupBy("domain", "word").count(), "mixing_words")
     sizes = {d: min(n, MAX_LABELLED) for d, n in shares.items()}
     none = {d: 0.5 / (n + 1) for d, n in sizes.items()}  # rate of a word that no document of the domain has
-    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("domain")]
     # How much more often a word occurs in its domain than in the others on average.
-    rated = counts.withColumn("rate", (F.col("count") + 0.5) / (size + 1)).withColumn("more", F.col("rate") - 0.5 / (size + 1))
+    rated = counts.withColumn("rate", (F.col("count") + 0.5) / (of_domain(sizes) + 1)).withColumn("more", F.col("rate") - 0.5 / (of_domain(sizes) + 1))
     rated = rated.withColumn("all", F.sum("more").over(Window.partitionBy("word")) + sum(none.values()))
     others = (F.col("all") - F.col("rate")) / max(1, len(domains) - 1)
     gain = rated.where((F.col("rate") > others) & F.lit(len(domains) > 1)).withColumn("gain", (F.col("rate") - others) * F.log(F.col("rate") / others))
