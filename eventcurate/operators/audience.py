@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from eventcurate.functions.time import utc_date
 
+_PAUSE_MICROS = 30 * 60 * 1_000_000
+
 # Each user's events of a funnel step are dealt to so many groups.
 FUNNEL_SHARES = 16
 
@@ -85,3 +87,43 @@ def topic_overlap(events: DataFrame) -> DataFrame:
         .select("topic_a", "topic_b", "users_a", "users_b", "shared",
                 (F.col("shared") / (F.col("users_a") + F.col("users_b") - F.col("shared"))).alias("similarity"))
     )
+
+
+def recommend_topics(events: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` topics new to each user, ranked by the similarity of their audiences to the user's own topics.
+
+    ``events`` is as for :func:`topic_overlap`.  Users with the same topics get
+    the same advice, so scores are summed once for each set of topics.
+    """
+    users = events.where(F.col("user_id").isNotNull() & F.col("subreddit").isNotNull()).groupBy("user_id").agg(
+        F.array_sort(F.collect_set("subreddit")).alias("topics")
+    )
+    pairs = topic_overlap(events).select(F.explode(F.array(
+        F.struct(F.col("topic_a").alias("own"), F.col("topic_b").alias("subreddit"), "similarity"),
+        F.struct(F.col("topic_b").alias("own"), F.col("topic_a").alias("subreddit"), "similarity"),
+    )).alias("p")).select("p.*")
+    sets = users.select("topics").distinct()
+    scored = sets.select("topics", F.explode("topics").alias("own")).join(pairs, "own").where(~F.array_contains("topics", F.col("subreddit")))
+    scored = scored.groupBy("topics", "subreddit").agg(F.sum("similarity").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("topics").orderBy(F.desc(F.round("score", 9)), "subreddit"))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    return users.join(best, "topics").select("user_id", "rank", "subreddit", "score")
+
+
+def user_visits(events: DataFrame) -> DataFrame:
+    """Each user's visits: series of events with pauses of at most 30 minutes, and the events and topics of each.
+
+    ``events`` has user_id, event_ts, event_id and subreddit; rows with a null
+    user or time are ignored and an event id counts once a visit.  Events of one
+    half hour always belong together, so only half hours are put in order.
+    """
+    usable = events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    usable = usable.withColumn("half_hour", F.floor(F.unix_micros("event_ts") / _PAUSE_MICROS))
+    blocks = usable.groupBy("user_id", "half_hour").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("half_hour")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.when(pause.isNull() | (pause > _PAUSE_MICROS), F.col("first"))
+    visits = blocks.withColumn("begins", begins).select("user_id", "half_hour", F.last("begins", ignorenulls=True).over(in_order).alias("started_at"))
+    return usable.join(visits, ["user_id", "half_hour"]).groupBy("user_id", "started_at").agg(
+        F.max("event_ts").alias("ended_at"), F.count_distinct("event_id").alias("events"), F.count_distinct("subreddit").alias("topics")
+    )

@@ -153,3 +153,25 @@ def volume_alerts(counts: DataFrame, days: int = 7, low: float = 0.5, high: floa
         .when(F.col("cnt") > high * F.col("baseline"), "spike").otherwise("ok")
     )
     return out.withColumn("status", status)
+
+
+def value_drift(rows: DataFrame, columns: Sequence[str], days: int = 7) -> DataFrame:
+    """How far each date's mix of values departs from the ``days`` dates before, per column and value.
+
+    ``rows`` has event_dt and ``columns``; null is a value, rows without a date
+    are ignored.  ``drift`` is half the sum of all differences between a value's
+    share on the date and before, null without earlier rows.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    counts = rows.where(F.col("event_dt").isNotNull()).select("event_dt", F.inline(cells)).groupBy("event_dt", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    laid = counts.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn("event_dt", F.date_add("event_dt", F.col("ago")))
+    own, before = (F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)) for c in (F.col("ago") == 0, F.col("ago") > 0))
+    both = laid.groupBy("event_dt", "column_name", "value").agg(own.alias("own"), before.alias("before"))
+    totals = both.groupBy("event_dt", "column_name").agg(F.sum("own").alias("all_own"), F.sum("before").alias("all_before")).where("all_own > 0")
+    share = F.col("own") / F.col("all_own")
+    earlier = F.when(F.col("all_before") > 0, F.col("before") / F.col("all_before"))
+    shares = both.join(totals, ["event_dt", "column_name"]).select("event_dt", "column_name", "value", share.alias("share"), earlier.alias("baseline_share"))
+    drift = shares.groupBy("event_dt", "column_name").agg((F.sum(F.abs(F.col("share") - F.col("baseline_share"))) / 2).alias("drift"))
+    return shares.join(drift, ["event_dt", "column_name"]).select("event_dt", "column_name", "value", "share", "baseline_share", "drift")

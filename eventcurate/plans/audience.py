@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventcurate.operators import audience as A
 from eventcurate.operators import metrics as M
-from eventcurate.operators.curate import curate
-from eventcurate.plans.common import CURATED_ROWS_SQL, raw_events
+from eventcurate.operators.curate import curate, parse_date
+from eventcurate.plans.common import CURATED_ROWS_SQL, raw_events, ymd_sql
 
 FUNNEL_STEPS = ["view", "click", "vote", "comment"]
 
@@ -83,3 +83,52 @@ b AS (SELECT d.event_dt, d.event_type, coalesce(any_value(c.cnt) FILTER (WHERE c
 SELECT *, CASE WHEN baseline IS NULL THEN 'new' WHEN cnt < 0.5 * baseline THEN 'drop'
                WHEN cnt > 2 * baseline THEN 'spike' ELSE 'ok' END AS status FROM b
 """
+
+
+def recommend_topics(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Up to three topics new to each user that share most audience with the user's own."""
+    return A.recommend_topics(curate(raw_events(spark, root), ["user_id", "subreddit"]), k)
+
+
+RECOMMEND_TOPICS_SQL = f"""
+WITH o AS MATERIALIZED ({TOPIC_OVERLAP_SQL}), {CURATED_ROWS_SQL},
+p AS MATERIALIZED (SELECT DISTINCT user_id, subreddit AS topic FROM curated WHERE user_id IS NOT NULL AND subreddit IS NOT NULL),
+s AS (SELECT topic_a AS own, topic_b AS other, similarity FROM o UNION ALL SELECT topic_b, topic_a, similarity FROM o),
+c AS (SELECT user_id, other, sum(similarity) AS score FROM p JOIN s ON own = topic GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, other) AS rank, other AS subreddit, score
+FROM c ANTI JOIN p ON p.user_id = c.user_id AND p.topic = c.other QUALIFY rank <= 3
+"""
+
+
+def user_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's activity cut into visits at pauses of over 30 minutes."""
+    return A.user_visits(curate(raw_events(spark, root), ["event_id", "user_id", "event_ts", "subreddit"]))
+
+
+USER_VISITS_SQL = f"""
+WITH {CURATED_ROWS_SQL},
+e AS (SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
+      FROM curated WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit FROM e)
+SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(DISTINCT event_id) AS events, count(DISTINCT subreddit) AS topics
+FROM v GROUP BY user_id, visit
+"""
+
+
+def value_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's mix of event types, topics, devices and countries departs from the week before."""
+    return M.value_drift(parse_date(raw_events(spark, root)), ["event_type", "subreddit", "device", "country"])
+
+
+VALUE_DRIFT_SQL = f"""
+WITH r AS MATERIALIZED (SELECT {ymd_sql('dt')} AS event_dt, event_type, subreddit, device, country FROM raw_events WHERE {ymd_sql('dt')} IS NOT NULL),
+u AS (SELECT event_dt, 'event_type' AS column_name, event_type AS value FROM r UNION ALL SELECT event_dt, 'subreddit', subreddit FROM r
+      UNION ALL SELECT event_dt, 'device', device FROM r UNION ALL SELECT event_dt, 'country', country FROM r),
+n AS MATERIALIZED (SELECT event_dt, column_name, value, count(*) AS n FROM u GROUP BY 1, 2, 3),
+d AS (SELECT event_dt AS day, count(*) AS total FROM r GROUP BY 1),
+b AS (SELECT d.day, nullif(sum(x.total), 0) AS total FROM d LEFT JOIN d AS x ON x.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY 1),
+s AS (SELECT d.day AS event_dt, column_name, value, coalesce(sum(n) FILTER (WHERE event_dt = d.day), 0) / any_value(d.total) AS share,
+             coalesce(sum(n) FILTER (WHERE event_dt < d.day), 0) / any_value(b.total) AS baseline_share
+      FROM d JOIN b ON b.day = d.day JOIN n ON event_dt BETWEEN d.day - 7 AND d.day GROUP BY 1, 2, 3)
+SELECT *, sum(abs(share - baseline_share)) OVER (PARTITION BY event_dt, column_name) / 2 AS drift FROM s
+"""

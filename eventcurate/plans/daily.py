@@ -473,6 +473,42 @@ def reprocess(
     return run_pipeline(spark, raw, files, layout, run_id, dag_id, clock)
 
 
+def publish_passing(
+    spark: SparkSession,
+    raw: DataFrame,
+    layout: Layout,
+    run_id: str,
+    dag_id: str,
+    highest_drop_pct: float = 5.0,
+    clock: Callable[[], _dt.datetime] = system_clock,
+) -> DataFrame:
+    """The daily job for files that lose few rows; others are held back and stay pending.
+
+    The decision falls before anything is published.  A held file gets its check
+    results and an audit record with status FAILED, but no events, counts,
+    statistics or manifest entry.  Returns one row for each pending file:
+    raw_file, input_rows, curated_rows, drop_pct and published.
+    """
+    files = pending_from_names(raw, read_control(spark, layout.manifest, PROCESSED_FILES_SCHEMA)).checkpoint(eager=True)
+    checks = _event_checks(highest_drop_pct)
+    rows = raw.join(files.select("raw_file"), "raw_file", "left_semi")
+    drop = Q.drop_pct(F.col("rows"), F.col("curated_rows"))
+    totals = Q.profile(rows, checks, ["event_id"], ["raw_file"]).withColumn("drop_pct", drop)
+    totals = stage(spark, totals.withColumn("published", F.col("drop_pct") <= highest_drop_pct), layout.staging("decisions"))
+    run_pipeline(spark, raw, files.join(totals.where("published"), "raw_file", "left_semi"), layout, run_id, dag_id, clock, threshold=highest_drop_pct)
+    held = files.join(totals.where("not published"), "raw_file", "left_semi").select(
+        run_id_column(run_id).alias("run_id"), F.lit(dag_id).alias("dag_id"), F.concat(F.lit("data/raw/"), "raw_file").alias("raw_path"),
+        F.lit(None).cast("string").alias("curated_path"),
+    )
+    _audit(spark, layout, held, "RUNNING", clock())
+    results = Q.results(totals.where("not published"), checks, ["event_id"], ["raw_file"]).select(
+        run_id_column(run_id).alias("run_id"), "check_name", "passed", "details", F.lit(clock()).cast("timestamp").alias("created_at")
+    )
+    control.append_absent(spark, layout.quality_results, results, ["run_id", "check_name"], unique=True)
+    _audit(spark, layout, held, "FAILED", clock())
+    return totals.select("raw_file", F.col("rows").alias("input_rows"), "curated_rows", "drop_pct", "published")
+
+
 def curate_text(
     spark: SparkSession,
     lines: DataFrame,

@@ -98,6 +98,25 @@ SELECT * FROM curated
 """
 
 
+def publish_passing_files(spark: SparkSession, root: str, highest_drop_pct: float = 5.0, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Which new files were published and which held back for losing too many rows, and what is stored of each after two runs."""
+    layout = _workspace(spark, root, "guarded")
+    raw, clock = raw_events(spark, root), D.StepClock(DEFAULT_CLOCK)
+    decided = D.publish_passing(spark, raw, layout, run_id, DEFAULT_DAG_ID, highest_drop_pct, clock)
+    D.publish_passing(spark, raw, layout, f"{run_id}-2", DEFAULT_DAG_ID, highest_drop_pct, clock)
+    stored = D.read_curated(spark, layout).groupBy("raw_file").agg(F.count(F.lit(1)).alias("published_events"))
+    counted = D.read_metrics(spark, layout).groupBy("raw_file").agg(F.sum("cnt").alias("counted_events"))
+    return decided.join(stored, "raw_file", "left").join(counted, "raw_file", "left").na.fill(0, ["published_events", "counted_events"])
+
+
+PUBLISH_PASSING_FILES_SQL = """
+SELECT *, CASE WHEN published THEN curated_rows ELSE 0 END AS published_events, CASE WHEN published THEN curated_rows ELSE 0 END AS counted_events
+FROM (SELECT raw_file, count(*) AS input_rows, count(DISTINCT event_id) AS curated_rows,
+             (count(*) - count(DISTINCT event_id)) / count(*) * 100 AS drop_pct, drop_pct <= 5 AS published
+      FROM raw_events WHERE raw_file NOT IN (SELECT raw_file FROM processed_files) GROUP BY raw_file)
+"""
+
+
 def _account():
     """The account of a row as text: its user, or the one that starts its session id."""
     return F.coalesce(F.col("user_id").cast("string"), F.regexp_extract("session_id", r"^(-?[0-9]+)-", 1))

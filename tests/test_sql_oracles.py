@@ -46,7 +46,7 @@ ODD_SAMPLE = [p for p in PAIRS if p.id.split(".")[1] in {
     "cross_file_replays", "top_users_daily", "dedup_lineitem_pairs", "late_event_backfill", "retry_type_conflicts",
     "recent_quality_results", "manifest_audit_gaps", "unknown_json_fields", "user_funnel", "user_retention",
     "topic_overlap", "daily_volume_alerts", "quality_suite_known_counts", "publish_run_records", "curate_text_files",
-    "erase_accounts", "repair_curated_events",
+    "erase_accounts", "repair_curated_events", "recommend_topics", "user_visits", "value_drift", "publish_passing_files",
 }]
 
 
