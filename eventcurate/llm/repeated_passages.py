@@ -5,6 +5,7 @@ smallest word group, its anchor.  Equal windows have equal anchors, so stretches
 whose anchor occurs in several documents are dealt into shards by anchor, and a
 compressed full-text index of each shard finds the windows they share.  An anchor
 with more text than one index holds has its windows dealt out one by one instead.
+Equal texts are looked at once, and texts travel compressed.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcurate.llm.shared import discard, written
 from eventcurate.llm.word_index import WordIndex
-from eventcurate.llm.words import Words, split_words, text_slices
+from eventcurate.llm.words import Words, slice_bounds, split_words, text_slices
 
 WINDOW = 13
 ANCHOR = 4  # words of an anchor
@@ -46,26 +48,49 @@ def stretches(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray,
     return starts[first], np.diff([*first, len(starts)]), by_word[place[first]]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text compressed, with its size in bytes."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary())
+        yield pa.RecordBatch.from_pydict({
+            "row": batch.column("row"), "id": batch.column("id"), "size": pc.binary_length(texts).cast(pa.int64()),
+            "packed": pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary()),
+        })
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of a batch in slices, as from :func:`text_slices`."""
+    codec, packed, sizes = pa.Codec("zstd"), batch.column("packed"), batch.column("size").to_numpy()
+    for at, to in slice_bounds(sizes):
+        data = b"".join(codec.decompress(packed[i].as_buffer(), int(sizes[i]), asbytes=True) for i in range(at, to))
+        offsets = np.concatenate([[0], np.cumsum(sizes[at:to])]).astype(np.int64)
+        yield at, pa.LargeStringArray.from_buffers(to - at, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def _anchors(size: int):
-    """A batch's anchors: those that several of its rows have, and one row for each to compare with other batches."""
+    """A batch's anchors: those that several of its texts have, and one text for each to compare with other batches."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors, owners = batch.column("row").to_numpy(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            keys, anchors, owners = batch.column("key").to_numpy(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for row, texts in text_slices(batch.column("text")):
                 words = split_words(texts)
                 first, _, anchor = stretches(words, words.hashes(), size)
                 document = np.searchsorted(words.first, first, "right") - 1
-                pairs = np.unique(np.rec.fromarrays([anchor, document], names="a,d")) if len(anchor) else None
-                if pairs is not None:
-                    anchors.append(pairs.a)
-                    owners.append(pairs.d + row)
+                anchors.append(anchor)
+                owners.append(keys[document + row])
             anchor, owner = np.concatenate(anchors), np.concatenate(owners)
+            order = np.lexsort((owner, anchor))
+            anchor, owner = anchor[order], owner[order]
+            new = np.ones(len(anchor), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+            anchor, owner = anchor[new], owner[new]
             unique, at, inverse, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
             shared = counts[inverse] > 1
             yield pa.RecordBatch.from_pydict({
                 "anchor": pa.array(np.concatenate([unique, anchor[shared]]).view(np.int64)),
-                "row": pa.array(np.concatenate([rows[owner[at]], rows[owner[shared]]])),
+                "key": pa.array(np.concatenate([owner[at], owner[shared]])),
                 "shared": pa.array(np.repeat([False, True], [len(unique), shared.sum()])),
             })
 
@@ -78,7 +103,7 @@ def _cut_out(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("anchors")
-            for row, texts in text_slices(batch.column("text")):
+            for row, texts in _unpacked(batch):
                 words = split_words(texts)
                 hashes = words.hashes()
                 first, windows, anchor = stretches(words, hashes, size)
@@ -140,12 +165,12 @@ def _index(size: int, index_words: int):
 def _remove(size: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, n_words, n_removed = [], [], []
-            for row, texts in text_slices(batch.column("text")):
+            kept, n_words, n_removed, copies = [], [], [], batch.column("copy").to_pylist()
+            for row, texts in _unpacked(batch):
                 words = split_words(texts)
                 for d, covered in enumerate(batch.column("covered").slice(row, len(texts)).to_pylist()):
                     a, b = words.first[d], words.first[d + 1]
-                    keep = np.ones(b - a, bool)
+                    keep = np.full(b - a, not copies[row + d] or b - a < size)
                     for start in covered or ():
                         keep[start : start + size] = False
                     at = a + np.flatnonzero(keep)
@@ -160,6 +185,10 @@ def _remove(size: int):
     return remove
 
 
+def _whole(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias(id_col)
+
+
 def _crowded(found: DataFrame, index_words: int) -> DataFrame:
     """Anchors whose different stretches have more than ``index_words`` words; a corpus has few of them for its size."""
     sizes = found.select("anchor", "hashed", F.octet_length("content").alias("bytes"))
@@ -191,13 +220,24 @@ def remove_repeated_passages(
     # Rows are known by a hash of id and text, so each step reads the documents anew and no copy of them is kept.
     # Rows that share both are copies, and the same words go from each.
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("id", "text"))
-    anchors = written(texts.select("row", "text").mapInArrow(_anchors(window), "anchor long, row long, shared boolean"), "passage_anchors")
-    across = anchors.where("not shared").withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    wanted = across.select("row", "anchor").unionByName(anchors.where("shared").select("row", "anchor"))
-    wanted = wanted.groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    packed = texts.withColumn("row", F.xxhash64("id", "text")).mapInArrow(_packed, f"row long, id {kind}, size long, packed binary")
+    # Of equal texts only the first is searched; from the others all windows go.
+    names = written(
+        keyed.select(_whole("id"), F.xxhash64("id", "text").alias("row"), "key", F.crc32(F.col("text").cast("binary")).alias("check")), "text_names"
+    )
+    firsts = names.groupBy("key", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("row", "id").alias("row"))
+    copied = firsts.where("first < last").select("key", "check", "first")
+    copies = names.join(copied, ["key", "check"]).where("id > first").select("row").distinct()
+
+    anchors = written(keyed.select("key", "text").mapInArrow(_anchors(window), "anchor long, key long, shared boolean"), "passage_anchors")
+    same = Window.partitionBy("anchor")
+    across = anchors.where("not shared").select("anchor", "key", F.min("key").over(same).alias("low"), F.max("key").over(same).alias("high"))
+    wanted = across.where("low < high").select("key", "anchor").unionByName(anchors.where("shared").select("key", "anchor"))
+    wanted = wanted.groupBy("key").agg(F.collect_set("anchor").alias("anchors")).join(firsts.select("key", "row"), "key").select("row", "anchors")
     found = written(
-        texts.withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit(NO_ID))).join(wanted, "row")
+        packed.withColumn("id", _whole("id")).join(wanted, "row")
         .mapInArrow(_cut_out(window), "row long, id long, start long, anchor long, content binary")
         .withColumn("hashed", F.xxhash64("content")), "passage_stretches",
     )
@@ -220,9 +260,9 @@ def remove_repeated_passages(
     if apart is not None:
         repeated = repeated.unionByName(places.join(apart, ["anchor", "hashed"]).select("row", "id", "start", "offset", "least"))
     covered = repeated.where("least < id").groupBy("row").agg(F.collect_set(F.col("start") + F.col("offset")).alias("covered"))
-    kind = texts.schema["id"].dataType.simpleString()
+    marks = covered.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     return (
-        texts.join(covered, "row", "left").select("id", "text", "covered")
+        packed.join(marks, "row", "left").select("id", "size", "packed", "covered", "copy")
         .mapInArrow(_remove(window), f"id {kind}, n_words long, n_removed long, kept string")
         .withColumnRenamed("id", id_col)
     )

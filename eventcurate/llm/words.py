@@ -79,18 +79,24 @@ def sequence_hash(columns: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a text column with at most SLICE_BYTES bytes or one row; null becomes empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+def slice_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(from, to) of consecutive runs of texts with at most SLICE_BYTES bytes or one text, by the texts' sizes."""
+    ends = np.cumsum(sizes)
     at = 0
-    while at < len(column):
+    while at < len(ends):
         before = ends[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-        yield at, column.slice(at, to - at)
+        yield at, to
         at = to
 
 
+def text_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a text column with at most SLICE_BYTES bytes or one row; null becomes empty."""
+    column = pc.fill_null(column.cast(pa.large_string()), "")
+    for at, to in slice_bounds(pc.binary_length(column).to_numpy(zero_copy_only=False)):
+        yield at, column.slice(at, to - at)
+
+
 def split_words(texts: pa.Array, between: np.ndarray = SPACE, fold: np.ndarray | None = None) -> Words:
     """The words of a slice from :func:`text_slices`.
 
