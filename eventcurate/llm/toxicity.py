@@ -1,7 +1,9 @@
 """Toxicity scores from the nearest labelled examples under exact TF-IDF cosine.
 
 Every word of the labelled examples is indexed: frequent ones in a dense matrix,
-the others as postings.  Copies and close variants of an example find it, and
+the others as postings.  The index is cut into blocks of examples and knows the
+largest weight of each word in each block, so only blocks that may hold one of
+the nearest examples are compared.  Copies and close variants of an example find it, and
 examples that share words which tell the labels apart have votes of their own.
 """
 
@@ -15,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventcurate.llm.arrays import spans
 from eventcurate.llm.quality_network import labelled_sample
 from eventcurate.llm.words import LOWER, split_words, text_slices
 
 MAX_EXAMPLES = 3000  # labelled documents of each label in the index
 NEIGHBOURS = 15
 AT_ONCE = 64  # documents compared together
+BLOCK = 32  # examples of a block
+FIRST_BLOCKS = 4  # compared first, to learn how near the nearest examples are at least
 FREQUENT = 0.02  # share of the examples from which a word is kept in the dense matrix
 MIN_EVIDENCE = 15.0  # likelihood-ratio statistic that makes a word a telling term
 PRIOR_WEIGHT = 0.5  # similarity at which the base rate votes along
@@ -48,8 +53,12 @@ class Examples:
     terms: np.ndarray  # sorted word hashes
     idf: np.ndarray
     row: np.ndarray  # a frequent term's row in ``frequent``, or -1
-    frequent: np.ndarray  # weights by frequent term and example
-    begins: np.ndarray  # term t, if not frequent, has the postings begins[t] .. begins[t + 1] - 1
+    frequent: np.ndarray  # weights by block, frequent term and example of the block
+    frequent_most: np.ndarray  # largest weight by frequent term and block
+    parts: np.ndarray  # term t, if not frequent, occurs in the blocks at parts[t] .. parts[t + 1] - 1
+    blocks: np.ndarray
+    most: np.ndarray  # largest weight in each of these blocks
+    begins: np.ndarray  # part p has the postings begins[p] .. begins[p + 1] - 1
     examples: np.ndarray
     weights: np.ndarray
     telling_row: np.ndarray  # a telling term's row in ``telling``, or -1
@@ -60,7 +69,10 @@ class Examples:
     scale: np.ndarray = None  # calibrated probability by votes
 
     def cosines(self, document: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of ``n`` documents with every example: over all words, and over the telling ones."""
+        """Of ``n`` documents with the examples: over all words, and over the telling ones.
+
+        Over all words, examples of blocks that hold none of the nearest have zero.
+        """
         size = len(self.labels)
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         known = self.terms[at] == hashes
@@ -71,12 +83,37 @@ class Examples:
         telling = _dense(document, self.telling_row[term], weights, n, len(self.telling))
         telling /= np.maximum(np.sqrt((telling**2).sum(axis=1, keepdims=True)), 1e-12)
         weights = weights / norms[document]
-        whole = _dense(document, self.row[term], weights, n, len(self.frequent)) @ self.frequent
-        lengths = self.begins[term + 1] - self.begins[term]
-        posting = np.arange(lengths.sum()) + np.repeat(self.begins[term] - np.cumsum(lengths) + lengths, lengths)
-        cell = np.repeat(document * size, lengths) + self.examples[posting]
-        whole += np.bincount(cell, np.repeat(weights, lengths) * self.weights[posting], n * size).reshape(n, size)
-        return whole, telling @ self.telling
+        return self._nearest(document, term, weights, n), telling @ self.telling
+
+    def _nearest(self, document: np.ndarray, term: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """Cosines of ``n`` unit vectors with all examples of the blocks that may hold one of the nearest."""
+        n_blocks = len(self.frequent)
+        vectors = _dense(document, self.row[term], weights, n, self.frequent.shape[1])
+        lengths = self.parts[term + 1] - self.parts[term]
+        part = spans(self.parts[term], lengths)
+        owner, weight = np.repeat(document, lengths), np.repeat(weights, lengths)
+        bounds = vectors @ self.frequent_most
+        bounds += np.bincount(owner * n_blocks + self.blocks[part], weight * self.most[part], n * n_blocks).reshape(n, n_blocks)
+        cosines = np.zeros((n, n_blocks * BLOCK))
+
+        def compare(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(axis=0)):
+                rows = np.flatnonzero(chosen[:, block])
+                cosines[rows, block * BLOCK : (block + 1) * BLOCK] = vectors[rows] @ self.frequent[block]
+            inside = chosen[owner, self.blocks[part]]
+            found = part[inside]
+            lengths = self.begins[found + 1] - self.begins[found]
+            posting = spans(self.begins[found], lengths)
+            cell = np.repeat(owner[inside] * cosines.shape[1], lengths) + self.examples[posting]
+            cosines.ravel()[:] += np.bincount(cell, np.repeat(weight[inside], lengths) * self.weights[posting], cosines.size)
+
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
+        compare(first)
+        # One more than the neighbours, since an example does not count as its own; the margin covers rounding.
+        least = np.partition(cosines, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1]
+        compare(~first & (bounds >= least[:, None] - 1e-4))
+        return cosines[:, : len(self.labels)]
 
     def votes(self, whole: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each document's vote, its nearest examples over all words, and their cosines.
@@ -141,15 +178,20 @@ def index_examples(texts: list[str], labels: list[int], ids: list, share: float)
     silent = ~telling.any(axis=1)
     telling /= np.maximum(np.sqrt((telling**2).sum(axis=1, keepdims=True)), 1e-12)
     weights = weights / np.sqrt(np.bincount(document, weights**2, size))[document]
-    frequent = _dense(document, row[term], weights, size, int(row.max(initial=-1)) + 1)
+    n_blocks = -(-size // BLOCK)
+    frequent = _dense(document, row[term], weights, n_blocks * BLOCK, int(row.max(initial=-1)) + 1)
+    frequent = np.ascontiguousarray(frequent.reshape(n_blocks, BLOCK, frequent.shape[1]).transpose(0, 2, 1))
     rare = np.flatnonzero(row[term] < 0)
-    rare = rare[np.argsort(term[rare], kind="stable")]
+    rare = rare[np.lexsort((document[rare], term[rare]))]
+    parts, begins = np.unique(term[rare] * n_blocks + document[rare] // BLOCK, return_index=True)
+    most = np.maximum.reduceat(weights[rare], begins) if len(rare) else np.zeros(0)
     # Each class was sampled by itself; rates are put back to the share of label 1 among all labels.
     factor = np.where(labels_at == 1, share / max(1, sizes[0]), (1 - share) / max(1, sizes[1]))
     base = (factor @ (labels_at * silent) + 1e-4 * share) / (factor @ silent + 1e-4)
     index = Examples(
-        terms, idf, row, np.ascontiguousarray(frequent.T), np.searchsorted(term[rare], np.arange(len(terms) + 1)),
-        document[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
+        terms, idf, row, frequent, np.ascontiguousarray(frequent.max(axis=2).T),
+        np.searchsorted(parts, np.arange(len(terms) + 1) * n_blocks), parts % max(1, n_blocks), most,
+        np.append(begins, len(rare)), document[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
         labels_at, np.array(ids), float(base),
     )
     votes, edges = np.full(size, float(base)), np.searchsorted(document, np.arange(size + 1))
