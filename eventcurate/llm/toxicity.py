@@ -190,8 +190,8 @@ def index_examples(texts: list[str], labels: list[int], ids: list, share: float)
     base = (factor @ (labels_at * silent) + 1e-4 * share) / (factor @ silent + 1e-4)
     index = Examples(
         terms, idf, row, frequent, np.ascontiguousarray(frequent.max(axis=2).T),
-        np.searchsorted(parts, np.arange(len(terms) + 1) * n_blocks), parts % max(1, n_blocks), most,
-        np.append(begins, len(rare)), document[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
+        np.searchsorted(parts, np.arange(len(terms) + 1) * n_blocks).astype(np.int32), (parts % max(1, n_blocks)).astype(np.int32),
+        most.astype(np.float32), np.append(begins, len(rare)).astype(np.int32), document[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
         labels_at, np.array(ids), float(base),
     )
     votes, edges = np.full(size, float(base)), np.searchsorted(document, np.arange(size + 1))
