@@ -335,11 +335,16 @@ def file_totals(rows: DataFrame, written: DataFrame, files: DataFrame, checks: l
     return folded.join(files, "raw_file").withColumn("distinct_keys", F.col("curated_rows") + has_null_id)
 
 
+def audit_keys(status: str) -> list[str]:
+    """What makes an audit record one of its own: a run starts and succeeds once, but can fail repeatedly."""
+    return ["run_id", "status", "logged_at"] if status == "FAILED" else ["run_id", "status"]
+
+
 def _audit(
     spark: SparkSession, layout: Layout, runs: DataFrame, status: str, at: _dt.datetime, per_file: bool = True
 ) -> None:
     records = RU.audit_records(runs, status, at).select(*AUDIT_LOG_SCHEMA.names)
-    control.append_absent(spark, layout.audit_log, records, ["run_id", "status"], unique=per_file)
+    control.append_absent(spark, layout.audit_log, records, audit_keys(status), unique=per_file)
 
 
 def _curated_from_keyed(keyed: DataFrame) -> DataFrame:

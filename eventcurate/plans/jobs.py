@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from eventcurate.functions.time import batch_date
 from eventcurate.operators import runs as RU
 from eventcurate.operators.curate import curate
+from eventcurate.operators.files import pending_files
 from eventcurate.plans import daily as D
 from eventcurate.plans.common import (
     CURATED_ROWS_SQL,
@@ -28,7 +29,18 @@ from eventcurate.plans.common import (
     raw_events,
     run_folder,
 )
-from eventcurate.schemas import CURATED_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, RUN_AUDIT_SCHEMA, RUN_STATS_SCHEMA
+from eventcurate.schemas import (
+    AUDIT_LOG_SCHEMA,
+    CURATED_COLUMNS,
+    CURATED_DATASET_SCHEMA,
+    EVENT_FIELDS,
+    EVENT_SCHEMA,
+    METRICS_DATASET_SCHEMA,
+    PROCESSED_FILES_SCHEMA,
+    QUALITY_RESULTS_SCHEMA,
+    RUN_AUDIT_SCHEMA,
+    RUN_STATS_SCHEMA,
+)
 from eventcurate.sinks.jsonl import write_jsonl as write_jsonl_files
 from eventcurate.sinks.parquet import replace_files, write_partitioned
 from eventcurate.sources.tables import load
@@ -146,25 +158,27 @@ def daily_scheduled_run(
             log.exception("attempt %d of run %s failed", attempt + 1, run_id)
             if attempt < retries:
                 time.sleep(retry_delay_s)
-    control.append_absent(spark, layout.audit_log, RU.audit_records(run, status, clock()), ["run_id", "status"])
+    control.append_absent(spark, layout.audit_log, RU.audit_records(run, status, clock()), D.audit_keys(status))
     return RU.fold_audit(spark.read.parquet(layout.audit_log))
 
 
 def rerun_after_failure(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Crash the daily job between its data writes and its manifest write, then rerun it.
 
-    Returns one row per output of the job with its row count after the
-    failed attempt and after the rerun, and the number of rows that repeat
-    a key after the rerun (0 everywhere when the rerun is clean).  The
-    manifest gains the files only on the rerun.
+    The job takes the listed files that the manifest does not name and adds to
+    copies of the manifest and the audit log.  Returns one row per output with
+    its row count after the failed attempt and after the rerun, and the number
+    of rows that repeat a key after the rerun (0 everywhere when the rerun is
+    clean).  Audit records of other runs are not counted.  The manifest gains
+    the files only on the rerun.
     """
     layout = D.Layout(run_folder(spark, "rerun"))
-    manifest = load(spark, root, "processed_files")
-    manifest.write.mode("overwrite").parquet(layout.manifest)
-    raw = raw_events(spark, root)
+    load(spark, root, "processed_files").write.parquet(layout.manifest)
+    load(spark, root, "audit_log").select(*AUDIT_LOG_SCHEMA.names).write.parquet(layout.audit_log)
+    listing, raw = load(spark, root, "raw_listing"), raw_events(spark, root)
 
     def attempt(fail: bool) -> None:
-        pending = D.pending_from_names(raw, spark.read.parquet(layout.manifest)).checkpoint(eager=True)
+        pending = pending_files(listing, spark.read.parquet(layout.manifest)).checkpoint(eager=True)
         D.run_pipeline(spark, raw, pending, layout, run_id, DEFAULT_DAG_ID, D.StepClock(DEFAULT_CLOCK),
                        DEFAULT_CLOCK.date(), fail_before_manifest=fail)
 
@@ -177,10 +191,17 @@ def rerun_after_failure(spark: SparkSession, root: str, run_id: str = DEFAULT_RU
         "audit_log": (layout.audit_log, ["run_id", "status"]),
     }
 
+    schemas = {
+        "curated": CURATED_DATASET_SCHEMA, "metrics": METRICS_DATASET_SCHEMA, "quality_results": QUALITY_RESULTS_SCHEMA,
+        "run_stats": RUN_STATS_SCHEMA, "processed_files": PROCESSED_FILES_SCHEMA, "audit_log": AUDIT_LOG_SCHEMA,
+    }
+
     def counts() -> dict[str, tuple[int, int]]:
         out = {}
         for name, (path, keys) in outputs.items():
-            df = spark.read.parquet(path)
+            df = spark.read.schema(schemas[name]).parquet(path)
+            if name == "audit_log":
+                df = df.where(F.col("run_id").startswith(run_id + "/"))
             row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("k")).first()
             out[name] = (row["n"], row["k"])
         return out

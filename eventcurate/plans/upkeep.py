@@ -7,12 +7,15 @@ session's shared folder and returns what was written, read back.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventcurate.operators.curate import curate
+from eventcurate.operators.pseudonyms import pseudonymous_events
 from eventcurate.operators.repair import repair_events
 from eventcurate.plans import daily as D
 from eventcurate.plans.common import (
@@ -204,3 +207,22 @@ r AS (
 )
 SELECT *, coalesce(user_id IS NOT NULL AND event_dt IS NOT NULL AND event_type IN ({_TYPES_SQL}), false) AS valid FROM r
 """
+
+
+@cache
+def _process_secret() -> bytes:
+    return secrets.token_bytes(32)
+
+
+def export_pseudonymous_events(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Curated events for analysts, written as a dataset of their own with keys in place of accounts and sessions.
+
+    Keep ``secret`` outside the data and pass the same one to every export whose
+    keys shall match.  Without one a random secret is used that ends with this
+    process, so that nobody can compute the keys afterwards.
+    """
+    columns = ["raw_file", "event_id", "user_id", "session_id", "event_dt", "event_type", "subreddit", "device", "country"]
+    shared = pseudonymous_events(curate(raw_events(spark, root), columns), secret or _process_secret())
+    path = run_folder(spark, "pseudonymous_events")
+    shared.write.parquet(path)
+    return spark.read.schema(shared.schema).parquet(path)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventcurate.sources.listing import list_files
 
@@ -54,7 +55,16 @@ def replace_files(
     before = _stored(spark, path, files, by)
     write_partitioned(df, path, partition_by, source=source)
     left = before & _stored(spark, path, files, by) if before else set()
-    nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+    _clear(spark, left, df.drop(*partition_by).schema, source)
+
+
+def clear_partitions(spark: SparkSession, path: str, files: DataFrame, schema: StructType, by: str) -> None:
+    """Overwrite with no rows the partitions whose ``by`` is in ``files``; ``schema`` is that of the stored columns."""
+    _clear(spark, _stored(spark, path, files, by), schema, "parquet")
+
+
+def _clear(spark: SparkSession, left: set[str], schema: StructType, source: str) -> None:
+    nothing = spark.createDataFrame([], schema)
 
     def clear(folder: str) -> None:
         nothing.write.format(source).mode("overwrite").save(folder)

@@ -100,6 +100,15 @@ def test_a_raising_job_is_audited_failed_and_leaves_files_pending(spark, raw, la
     assert D.read_control(spark, layout.manifest, D.PROCESSED_FILES_SCHEMA).count() == 0
 
 
+def test_every_failure_of_a_run_is_recorded(spark, raw, layout):
+    runs = spark.createDataFrame([("r", "daily", "p", "c")], "run_id string, dag_id string, raw_path string, curated_path string")
+    for status, minute in [("RUNNING", 0), ("FAILED", 1), ("FAILED", 1), ("RUNNING", 2), ("FAILED", 3)]:
+        D._audit(spark, layout, runs, status, CLOCK + dt.timedelta(minutes=minute))
+    log = spark.read.parquet(layout.audit_log)
+    assert sorted(r["status"] for r in log.collect()) == ["FAILED", "FAILED", "RUNNING"]
+    assert fold_audit(log).first()["status"] == "FAILED"
+
+
 def test_retry_after_failure_repeats_no_record(spark, raw, layout):
     with pytest.raises(D.InjectedFailure):
         _run(spark, raw, layout, fail_before_manifest=True)

@@ -131,3 +131,28 @@ def test_check_counters_accumulate_a_file_that_arrives_in_parts(spark):
     final = S.read_check_counts(spark, out).first()
     # rows, null users, null ids, bad types, rows minus distinct ids (null one value)
     assert tuple(final)[1:] == (6, 2, 2, 1, 2)
+
+
+def test_folding_the_stored_updates_changes_no_result(spark):
+    results = []
+    for every in (1, 2, 100):
+        ids, _ = _drive(spark, lambda s, o, c: S.global_dedup_stream(s, o, c, fold_every=every))
+        counters, _ = _drive(spark, lambda s, o, c: S.check_counts_stream(s, o, c, fold_every=every))
+        results.append((sorted(S.read_global_counts(spark, ids).collect()), sorted(S.read_check_counts(spark, counters).collect())))
+        if every == 1:
+            stored = spark.read.parquet(ids)
+            last = stored.agg({"step": "max"}).first()[0]
+            # Everything before the last batch is one row for each id, in one partition.
+            assert {r["step"] for r in stored.select("step").collect()} <= {last - 1, last}
+            folded = stored.where(stored.step == last - 1)
+            assert folded.count() == folded.select("event_id").distinct().count() > 0
+    assert results[0] == results[1] == results[2]
+
+
+def test_a_replayed_fold_loses_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="fold-"), "updates")
+    schema = "raw_file string, event_id string, n long, null_users long, bad_types long"
+    batches = [[("f", "x", 1, 0, 0), ("f", "y", 1, 1, 0)], [("f", "x", 2, 0, 0)], [("f", None, 1, 0, 1)]]
+    for batch_id in (0, 1, 2, 2, 2):
+        S._store_updates(spark.createDataFrame(batches[batch_id], schema), batch_id, path, S._newest_counters, 2)
+    assert tuple(S.read_check_counts(spark, path).first()) == ("f", 4, 1, 1, 1, 1)
