@@ -26,7 +26,7 @@ from eventcurate.llm.words import LOWER, mixed, sequence_hash, split_words, text
 
 MAX_COMMON = 500_000  # frequent shingles that every executor knows; they only speed up the search
 COMMON_DOCUMENTS = 10
-BLOCK_DOCUMENTS = 20_000  # of one search task; larger blocks are split
+BLOCK_SHINGLES = 4_000_000  # that one search task holds; larger blocks are split
 HUBS = 50
 HASH_BYTES = 6  # kept of each shingle's hash
 
@@ -234,11 +234,12 @@ def _search(percent: int):
 def _links(members: DataFrame, percent: int, most: int) -> DataFrame:
     """Edges (a, b) that connect exactly the linked documents of each block.
 
-    A block of more than ``most`` documents is split.  All its parts share a
+    A block with more than ``most`` shingles is split.  All its parts share a
     few hubs; documents that end outside the block's largest group then meet
     every part, so no link between parts is lost.
     """
-    sized = members.join(members.groupBy("block").agg(F.ceil(F.count("*") / most).cast("int").alias("parts")), "block")
+    tasks = F.ceil(F.sum(F.octet_length("shingles")) / (HASH_BYTES * most)).cast("int")
+    sized = members.join(members.groupBy("block").agg(tasks.alias("parts")), "block")
     sized = written(sized.withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")), "similar_blocks")
     split = sized.where("parts > 1")
     task = ["block", "part", "other"]
@@ -255,7 +256,7 @@ def _links(members: DataFrame, percent: int, most: int) -> DataFrame:
     placed = split.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
     largest = placed.groupBy("block", "root").count().groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     rest = placed.join(largest, "block").where("root <> largest")
-    shares = rest.groupBy("block").agg(F.ceil(F.count("*") / most).cast("int").alias("others"))
+    shares = rest.groupBy("block").agg(tasks.alias("others"))
     rest = rest.join(shares, "block").withColumn("other", F.pmod(F.xxhash64("row", F.lit(2)), F.col("others")).cast("int"))
     rest = written(rest.select("block", "row", "shingles", "parts", "other", "others"), "similar_rest")
     meeting = split.join(shares, "block").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
@@ -265,7 +266,7 @@ def _links(members: DataFrame, percent: int, most: int) -> DataFrame:
     return first.unionByName(run(rows))
 
 
-def _components(named: DataFrame, words: int, percent: int, block_documents: int) -> DataFrame:
+def _components(named: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
     """For each of ``named`` (row, id, text_key, text) its ``n``, its ``root`` and the ``least`` (.., id, row) of its component."""
     kind = named.schema["id"].dataType.simpleString()
     sets = written(
@@ -283,7 +284,7 @@ def _components(named: DataFrame, words: int, percent: int, block_documents: int
     blocks = connected_components(keyed.select(F.col("row").alias("a"), previous.alias("b")).where("b is not null"))
     blocks = blocks.join(nodes.select("node"), "node").select(F.col("node").alias("row"), F.col("root").alias("block"))
     members = sets.select("row", "shingles").join(blocks, "row")
-    groups = connected_components(_links(members, percent, block_documents))
+    groups = connected_components(_links(members, percent, block_shingles))
 
     placed = written(
         sets.select("row", "id", "text_key", "n", "key", "key2").join(nodes.drop("n"), ["key", "key2"], "left")
@@ -307,7 +308,7 @@ def similar_documents(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    block_documents: int = BLOCK_DOCUMENTS,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """One row for each document: its id, ``n_shingles`` and ``component_id``.
 
@@ -317,7 +318,7 @@ def similar_documents(
     union.  ``component_id`` is the smallest id reachable by links, null ids
     coming last.
     """
-    found = _components(_named(docs, id_col, text_col), words, percent, block_documents)
+    found = _components(_named(docs, id_col, text_col), words, percent, block_shingles)
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("least.id").alias("component_id"))
 
 
@@ -327,13 +328,13 @@ def drop_similar_documents(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    block_documents: int = BLOCK_DOCUMENTS,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """The row with the smallest id of each group of :func:`similar_documents`, with all columns.
 
     Documents without words are no copies of each other: all of them stay.
     """
-    found = _components(_named(docs, id_col, text_col), words, percent, block_documents)
+    found = _components(_named(docs, id_col, text_col), words, percent, block_shingles)
     least = F.col("least.row") == F.col("row")
     chosen = found.groupBy("id", "text_key").agg(
         F.max(least).alias("stays"), F.when(F.max("n") == 0, F.lit(0)).otherwise(F.count("*")).alias("copies")

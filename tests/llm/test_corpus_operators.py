@@ -121,7 +121,7 @@ def test_index_finds_every_repeated_window():
         assert all(windows[tuple(index.words[index.joined[s : s + 3] - 1])] == n for s, n in zip(start, high - low))
 
 
-@pytest.mark.parametrize("words,percent,block", [(3, 90, 20_000), (5, 80, 3)])
+@pytest.mark.parametrize("words,percent,block", [(3, 90, 4_000_000), (5, 80, 400)])
 def test_similar_documents_match_brute_force(spark, prose, words, percent, block):
     rows = [(0, None), (1, ""), (2, "One two"), (3, "one TWO"), (4, "a b c"), (5, "a b c")]
     for k in range(12):  # copies with a few words changed, around the threshold
@@ -140,9 +140,9 @@ def test_similar_documents_match_brute_force(spark, prose, words, percent, block
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = similar_documents(docs, words=words, percent=percent, block_documents=block)
+    found = similar_documents(docs, words=words, percent=percent, block_shingles=block)
     assert _rows(found) == sorted(((i, len(s), root[i]) for i, s in sets.items()), key=repr)
-    kept = drop_similar_documents(docs, words=words, percent=percent, block_documents=block)
+    kept = drop_similar_documents(docs, words=words, percent=percent, block_shingles=block)
     assert {r["doc_id"] for r in kept.collect()} == set(root.values())
 
 
