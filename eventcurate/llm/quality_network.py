@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK, STEP = 256, 224  # bytes of a chunk, and from one chunk to the next
-WIDTH, STRIDE = 6, 2  # bytes that a filter sees, and from one position to the next
+WIDTH = 6  # bytes that a filter sees
 FILTERS, FEATURES = 24, 12
 AT_ONCE = 64  # chunks whose responses are held together
 MAX_EXAMPLES = 600  # labelled documents of each class that training reads
@@ -51,9 +51,9 @@ class ByteNetwork:
         best, places = np.empty((len(rows), FILTERS), np.float32), np.empty((len(rows), FILTERS), np.int64)
         for at in range(0, len(rows), AT_ONCE):
             part = rows[at : at + AT_ONCE]
-            response = filters[0][part[:, 0:reach:STRIDE]]
+            response = filters[0][part[:, :reach]]
             for offset in range(1, WIDTH):
-                response += filters[offset][part[:, offset : offset + reach : STRIDE]]
+                response += filters[offset][part[:, offset : offset + reach]]
             if with_places:
                 places[at : at + AT_ONCE] = response.argmax(axis=1)
             best[at : at + AT_ONCE] = response.max(axis=1)
@@ -82,7 +82,7 @@ class ByteNetwork:
         to_best = (to_hidden @ w["layer"].T) * (1 - active**2)
         filters = np.zeros_like(w["filters"])
         for offset in range(WIDTH):
-            seen = np.take_along_axis(rows, places * STRIDE + offset, axis=1)
+            seen = np.take_along_axis(rows, places + offset, axis=1)
             np.add.at(filters[offset], (seen, np.arange(FILTERS)), to_best)
         return {
             "filters": filters, "filter_bias": to_best.sum(axis=0),
