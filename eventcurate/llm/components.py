@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventcurate.llm.shared import written
+from eventcurate.llm.shared import discard, written
 
 
 def _attach(edges: DataFrame) -> DataFrame:
@@ -35,8 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = _attach(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = larger.where("u <> v").distinct()
         hung = _attach(pairs)
-        state = written(
+        shorter = written(
             hung.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e"))
             .select("e.*").where("u <> v").distinct(),
             "edges",
         )
+        discard(state)
+        state = shorter

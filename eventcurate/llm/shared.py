@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from eventcurate.plans.common import run_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -16,10 +18,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later readers see fixed rows: nothing upstream runs again when an executor is lost.
+    So the shuffle files behind them are removed at once, not when the driver next collects garbage.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
     _made[table] = path
     return table
 
