@@ -224,10 +224,11 @@ def write_curated(spark: SparkSession, root: str) -> DataFrame:
     a rewrite replaces only its own partition.
     """
     target = run_folder(spark, "curated")
-    cur = curate(raw_events(spark, root)).withColumn("batch_dt", batch_date("raw_file"))
-    write_partitioned(cur, target, ["batch_dt", "raw_file"])
+    raw = raw_events(spark, root)
+    curated = lambda rows: curate(rows).withColumn("batch_dt", batch_date("raw_file"))
+    write_partitioned(curated(raw), target, ["batch_dt", "raw_file"])
     first = spark.read.parquet(target).select("raw_file").orderBy("raw_file").limit(1).checkpoint()
-    again = cur.join(first.select("raw_file"), "raw_file", "left_semi")
+    again = curated(raw.where(F.col("raw_file").isin([r["raw_file"] for r in first.collect()])))
     replace_files(again, first, target, ["batch_dt", "raw_file"])
     return spark.read.parquet(target).select(*CURATED_COLUMNS, "batch_dt")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventcurate.operators.curate import curate
 from eventcurate.operators.repair import repair_events
 from eventcurate.plans import daily as D
-from eventcurate.plans import upkeep
+from eventcurate.plans import jobs, upkeep
 from eventcurate.schemas import EVENT_FIELDS, RAW_COLUMNS
 from eventcurate.sinks import records
 from eventcurate.sinks.jsonl import write_jsonl
@@ -127,3 +127,12 @@ def test_repairing_twice_changes_nothing(spark):
     assert sorted((r["event_id"], r["user_id"], r["event_type"], r["valid"]) for r in once.collect()) == [
         ("a", 12, "view", True), ("b", None, "likes", False), ("c", 1, "view", True)]
     assert sorted(map(str, repair_events(once).collect())) == sorted(map(str, once.collect()))
+
+
+def test_writing_one_file_again_reads_only_its_rows(spark, tmp_path, monkeypatch):
+    raw = spark.createDataFrame([_event("a", FILES[0]), _event("b", FILES[1]), _event("c", FILES[2])], SCHEMA)
+    raw.select(*RAW_COLUMNS).write.parquet(str(tmp_path / "raw_events.parquet"))
+    read = []
+    monkeypatch.setattr(jobs, "curate", lambda rows: (read.append(rows.count()), curate(rows))[1])
+    assert jobs.write_curated(spark, str(tmp_path)).count() == 3
+    assert read == [3, 1]
