@@ -7,6 +7,8 @@ import os
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from eventcurate.operators import curate as C
 from eventcurate.operators import metrics as M
 from eventcurate.plans.curation import global_dedup
@@ -156,3 +158,14 @@ def test_a_replayed_fold_loses_nothing(spark):
     for batch_id in (0, 1, 2, 2, 2):
         S._store_updates(spark.createDataFrame(batches[batch_id], schema), batch_id, path, S._newest_counters, 2)
     assert tuple(S.read_check_counts(spark, path).first()) == ("f", 4, 1, 1, 1, 1)
+
+
+def test_global_survivors_are_stored_without_their_sort_keys(spark):
+    folder = tempfile.mkdtemp()
+    rows = spark.createDataFrame([("a", "events_2025-04-01_x.jsonl")], "event_id string, raw_file string")
+    raw = rows.select(*[c if c in rows.columns else F.lit(None).cast("bigint" if c == "user_id" else "string").alias(c) for c in RAW_COLUMNS])
+    write_jsonl(raw, os.path.join(folder, "in"), compression="gzip")
+    out = os.path.join(folder, "out")
+    S.global_dedup_stream(S.raw_file_stream(spark, os.path.join(folder, "in")), out, os.path.join(folder, "ck")).awaitTermination()
+    assert set(spark.read.parquet(out).columns) == {"event_id", "event_dt", "event_type", "step"}
+    assert [r["cnt"] for r in S.read_global_counts(spark, out).collect()] == [1]
