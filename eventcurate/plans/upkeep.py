@@ -125,7 +125,11 @@ def _account():
     return F.coalesce(F.col("user_id").cast("string"), F.regexp_extract("session_id", r"^(-?[0-9]+)-", 1))
 
 
-def erase_from_files(spark: SparkSession, raw_path: str, layout: D.Layout, accounts: DataFrame) -> DataFrame:
+# So many accounts are sent to every task; with more, rows are shuffled to them.
+FEW_ACCOUNTS = 1_000_000
+
+
+def erase_from_files(spark: SparkSession, raw_path: str, layout: D.Layout, accounts: DataFrame, compression: str = "none") -> DataFrame:
     """Erase ``accounts`` (user_id) from raw JSON lines, curated events, daily counts and published counts.
 
     ``raw_path`` holds one folder ``raw_file=<name>`` for each file, as
@@ -135,10 +139,15 @@ def erase_from_files(spark: SparkSession, raw_path: str, layout: D.Layout, accou
     again, each under the batch date it had.  A call after a crash completes the
     work, and one more changes nothing.
 
+    ``compression`` is that of the raw files.
+
     Returns one row for each file with rows to erase: raw_file, erased_rows,
     rows_left and the curated_rows among these.
     """
     named = accounts.where("user_id is not null").select(F.col("user_id").cast("string").alias("account")).distinct()
+    few = named.limit(FEW_ACCOUNTS + 1).count() <= FEW_ACCOUNTS
+    if few:
+        named = F.broadcast(named)
     read_raw = lambda: spark.read.schema(_RAW_FILES_SCHEMA).json(raw_path)
     theirs = lambda rows: rows.select("raw_file", _account().alias("account")).join(named, "account", "left_semi")
     found = theirs(read_raw()).select("raw_file", F.lit(1).alias("raw")).unionByName(
@@ -148,7 +157,7 @@ def erase_from_files(spark: SparkSession, raw_path: str, layout: D.Layout, accou
     # As a literal list the names keep all other files from being read.
     names = F.col("raw_file").isin([r["raw_file"] for r in affected.select("raw_file").collect()])
     left = read_raw().where(names).withColumn("account", _account()).join(named, "account", "left_anti").drop("account")
-    replace_files(left, affected.where("erased_rows > 0"), raw_path, ["raw_file"], source="json")
+    replace_files(left, affected.where("erased_rows > 0"), raw_path, ["raw_file"], source="json", spread=not few, compression=compression)
     rows = read_raw().where(names)
     stored = D.read_curated(spark, layout).where(names).select("raw_file", "batch_dt").distinct().checkpoint(eager=True)
     D.write_events(spark, rows.join(stored.select("raw_file"), "raw_file", "left_semi"), stored, D.batch_dates(stored), layout)
@@ -166,10 +175,10 @@ def erase_accounts(spark: SparkSession, root: str, accounts: DataFrame | None =
         counted = raw.where("user_id is not null").groupBy("user_id").count()
         accounts = counted.orderBy(F.desc("count"), "user_id").limit(10).select("user_id").checkpoint(eager=True)
     layout, raw_path = D.Layout(run_folder(spark, "erasure")), os.path.join(run_folder(spark, "erasure"), "raw")
-    write_jsonl(raw, raw_path, keep_all_null=True)
+    write_jsonl(raw, raw_path, keep_all_null=True, compression="gzip")
     files = D.pending_from_names(raw, None).checkpoint(eager=True)
     D.write_events(spark, raw, files, D.batch_dates(files), layout)
-    return erase_from_files(spark, raw_path, layout, accounts)
+    return erase_from_files(spark, raw_path, layout, accounts, compression="gzip")
 
 
 ERASE_ACCOUNTS_SQL = """

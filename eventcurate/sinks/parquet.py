@@ -19,6 +19,8 @@ def write_partitioned(
     partition_by: Sequence[str],
     num_files: int | None = None,
     source: str = "parquet",
+    spread: bool = True,
+    compression: str | None = None,
 ) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only
     the partitions present in ``df`` (dynamic partition overwrite).
@@ -27,14 +29,19 @@ def write_partitioned(
     adaptive execution, Spark coalesces small partitions and splits a skewed
     one (a backfill file many times larger than the rest) across tasks, so
     output files stay evenly sized without a fixed partition count.
-    ``num_files`` asks for a fixed number of write tasks instead.
+    ``num_files`` asks for a fixed number of write tasks instead.  Rows that lie
+    together by partition already, as they were read, need no ``spread``.
     """
     cols = list(partition_by)
-    spread = df.repartition(num_files, *cols) if num_files else df.hint("rebalance", *cols)
+    if num_files:
+        df = df.repartition(num_files, *cols)
+    elif spread:
+        df = df.hint("rebalance", *cols)
     (
-        spread.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
+        .options(**({"compression": compression} if compression else {}))
         .partitionBy(*cols)
         .format(source)
         .save(path)
@@ -42,7 +49,8 @@ def write_partitioned(
 
 
 def replace_files(
-    df: DataFrame, files: DataFrame, path: str, partition_by: Sequence[str], by: str = "raw_file", source: str = "parquet"
+    df: DataFrame, files: DataFrame, path: str, partition_by: Sequence[str], by: str = "raw_file", source: str = "parquet",
+    spread: bool = True, compression: str | None = None,
 ) -> None:
     """Write ``df`` like :func:`write_partitioned` and leave nothing else of ``files`` in the dataset.
 
@@ -53,7 +61,7 @@ def replace_files(
     """
     spark = df.sparkSession
     before = _stored(spark, path, files, by)
-    write_partitioned(df, path, partition_by, source=source)
+    write_partitioned(df, path, partition_by, source=source, spread=spread, compression=compression)
     left = before & _stored(spark, path, files, by) if before else set()
     _clear(spark, left, df.drop(*partition_by).schema, source)
 

@@ -129,6 +129,15 @@ def test_repairing_twice_changes_nothing(spark):
     assert sorted(map(str, repair_events(once).collect())) == sorted(map(str, once.collect()))
 
 
+def test_erasure_keeps_raw_files_compressed(spark, tmp_path):
+    raw_path, layout = str(tmp_path / "raw"), D.Layout(str(tmp_path / "job"))
+    raw = spark.createDataFrame([_event("a", FILES[0], 7), _event("b", FILES[0], 8)], SCHEMA)
+    write_jsonl(raw, raw_path, compression="gzip")
+    erased = upkeep.erase_from_files(spark, raw_path, layout, spark.createDataFrame([(7,)], "user_id long"), compression="gzip")
+    assert [tuple(r) for r in erased.collect()] == [(FILES[0], 1, 1, 1)]
+    assert {os.path.splitext(p)[1] for p in _files(raw_path)} == {".gz"}
+
+
 def test_writing_one_file_again_reads_only_its_rows(spark, tmp_path, monkeypatch):
     raw = spark.createDataFrame([_event("a", FILES[0]), _event("b", FILES[1]), _event("c", FILES[2])], SCHEMA)
     raw.select(*RAW_COLUMNS).write.parquet(str(tmp_path / "raw_events.parquet"))
