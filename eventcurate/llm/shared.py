@@ -7,9 +7,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventcurate.plans.common import run_folder
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from eventcurate.plans.common import run_folder, stage
 
 _made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -22,13 +20,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    table = spark.read.schema(df.schema).parquet(path)
+    table = stage(spark, df, path)
     _made[table] = path
     return table
 

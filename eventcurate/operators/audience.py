@@ -92,22 +92,25 @@ def topic_overlap(events: DataFrame) -> DataFrame:
 def recommend_topics(events: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` topics new to each user, ranked by the similarity of their audiences to the user's own topics.
 
-    ``events`` is as for :func:`topic_overlap`.  Users with the same topics get
-    the same advice, so scores are summed once for each set of topics.
+    ``events`` is as for :func:`topic_overlap` and is read several times.  Users with
+    the same topics get the same advice, so scores are summed once for each set
+    of topics.  Names of topics can be long and a set is repeated for every topic
+    it is compared with, so numbers in the order of the names stand for them.
     """
-    users = events.where(F.col("user_id").isNotNull() & F.col("subreddit").isNotNull()).groupBy("user_id").agg(
-        F.array_sort(F.collect_set("subreddit")).alias("topics")
-    )
-    pairs = topic_overlap(events).select(F.explode(F.array(
-        F.struct(F.col("topic_a").alias("own"), F.col("topic_b").alias("subreddit"), "similarity"),
-        F.struct(F.col("topic_b").alias("own"), F.col("topic_a").alias("subreddit"), "similarity"),
+    owned = events.where(F.col("user_id").isNotNull() & F.col("subreddit").isNotNull()).select("user_id", "subreddit").distinct()
+    names = owned.select("subreddit").distinct().orderBy("subreddit").withColumn("topic", F.monotonically_increasing_id()).checkpoint()
+    numbered = owned.join(names, "subreddit").select("user_id", F.col("topic").alias("subreddit"))
+    users = numbered.groupBy("user_id").agg(F.array_sort(F.collect_set("subreddit")).alias("topics"))
+    pairs = topic_overlap(numbered).select(F.explode(F.array(
+        F.struct(F.col("topic_a").alias("own"), F.col("topic_b").alias("topic"), "similarity"),
+        F.struct(F.col("topic_b").alias("own"), F.col("topic_a").alias("topic"), "similarity"),
     )).alias("p")).select("p.*")
     sets = users.select("topics").distinct()
-    scored = sets.select("topics", F.explode("topics").alias("own")).join(pairs, "own").where(~F.array_contains("topics", F.col("subreddit")))
-    scored = scored.groupBy("topics", "subreddit").agg(F.sum("similarity").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("topics").orderBy(F.desc(F.round("score", 9)), "subreddit"))
+    scored = sets.select("topics", F.explode("topics").alias("own")).join(pairs, "own").where(~F.array_contains("topics", F.col("topic")))
+    scored = scored.groupBy("topics", "topic").agg(F.sum("similarity").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("topics").orderBy(F.desc(F.round("score", 9)), "topic"))
     best = scored.withColumn("rank", rank).where(F.col("rank") <= k)
-    return users.join(best, "topics").select("user_id", "rank", "subreddit", "score")
+    return users.join(best, "topics").join(names, "topic").select("user_id", "rank", "subreddit", "score")
 
 
 def user_visits(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventcurate.operators import audience as A
 from eventcurate.operators import metrics as M
 from eventcurate.operators.curate import curate, parse_date
-from eventcurate.plans.common import CURATED_ROWS_SQL, raw_events, ymd_sql
+from eventcurate.plans.common import CURATED_ROWS_SQL, raw_events, run_folder, stage, ymd_sql
 
 FUNNEL_STEPS = ["view", "click", "vote", "comment"]
 
@@ -86,8 +86,12 @@ SELECT *, CASE WHEN baseline IS NULL THEN 'new' WHEN cnt < 0.5 * baseline THEN '
 
 
 def recommend_topics(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Up to three topics new to each user that share most audience with the user's own."""
-    return A.recommend_topics(curate(raw_events(spark, root), ["user_id", "subreddit"]), k)
+    """Up to three topics new to each user that share most audience with the user's own.
+
+    Each user's topics are stored first, so the events are curated only once.
+    """
+    topics = curate(raw_events(spark, root), ["user_id", "subreddit"]).where("user_id is not null and subreddit is not null").distinct()
+    return A.recommend_topics(stage(spark, topics, run_folder(spark, "user_topics")), k)
 
 
 RECOMMEND_TOPICS_SQL = f"""

@@ -40,7 +40,7 @@ from eventcurate.operators import profiles as PR
 from eventcurate.operators import quality as Q
 from eventcurate.operators import runs as RU
 from eventcurate.operators.curate import parse_timestamps
-from eventcurate.plans.common import shared_dir
+from eventcurate.plans.common import shared_dir, stage
 from eventcurate.schemas import (
     AUDIT_LOG_SCHEMA,
     CURATED_COLUMNS,
@@ -115,13 +115,6 @@ class Layout:
         return self._p("staging", name, uuid.uuid4().hex)
 
 
-def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and read it back: a lineage cut in shared storage
-    that later actions reuse instead of recomputing ``df``."""
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 class StepClock:
     """A clock for repeatable runs: each reading is ``step`` after the previous one."""
 

@@ -7,8 +7,9 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
-from eventcurate.operators.audience import topic_overlap, user_funnel
+from eventcurate.operators.audience import recommend_topics, topic_overlap, user_funnel
 from eventcurate.operators.metrics import volume_alerts
+from eventcurate.plans import audience
 
 STEPS = ["view", "click", "vote"]
 
@@ -45,6 +46,30 @@ def test_overlap_counts_common_users(spark):
     assert {(r["topic_a"], r["topic_b"]): (r["users_a"], r["users_b"], r["shared"]) for r in got} == want
 
 
+def test_recommendations_rank_new_topics_by_shared_audience(spark):
+    draw = random.Random(7)
+    names = ["a", "A", "é", "b ", "b", "z" * 3000, "z" * 3000 + "y"]  # made-up topics, two with very long names
+    rows = [(draw.choice([None, *range(25)]), draw.choice([None, *names])) for _ in range(70)]
+    # Topics that only the same two users share have equal scores.
+    rows += [(user, topic) for user in (101, 102) for topic in ("tie 2", "tie 1", "a")]
+    topics, own = defaultdict(set), defaultdict(set)
+    for user, topic in rows:
+        if user is not None and topic is not None:
+            topics[topic].add(user)
+            own[user].add(topic)
+    want = {}
+    for user, mine in own.items():
+        scores = {t: sum(len(topics[t] & topics[o]) / len(topics[t] | topics[o]) for o in mine) for t in topics if t not in mine}
+        best = sorted((-round(s, 9), t.encode()) for t, s in scores.items() if s > 0)[:3]
+        want |= {(user, rank): (topic.decode(), -score) for rank, (score, topic) in enumerate(best, 1)}
+    got = recommend_topics(spark.createDataFrame(rows, "user_id long, subreddit string")).collect()
+    assert {(r["user_id"], r["rank"]): (r["subreddit"], round(r["score"], 9)) for r in got} == want
+
+
+def test_recommendations_read_the_events_once(spark, root):
+    assert not [file for file in audience.recommend_topics(spark, root).inputFiles() if "raw_events" in file]
+
+
 def test_alerts_cover_missing_days_and_vanished_types(spark):
     day = lambda n: dt.date(2025, 3, n)
     rows = [(day(1), "view", 10), (day(3), "view", 30), (day(12), "view", 5), (day(2), "vote", 4), (None, "view", 9), (day(5), None, 9)]
