@@ -72,7 +72,8 @@ def clear_partitions(spark: SparkSession, path: str, files: DataFrame, schema: S
 
 
 def _clear(spark: SparkSession, left: set[str], schema: StructType, source: str) -> None:
-    nothing = spark.createDataFrame([], schema)
+    # Spark knows a limit of no rows to be empty and writes it with a single task, without Python.
+    nothing = spark.createDataFrame([], schema).limit(0)
 
     def clear(folder: str) -> None:
         nothing.write.format(source).mode("overwrite").save(folder)

@@ -13,7 +13,7 @@ from eventcurate.operators.repair import repair_events
 from eventcurate.plans import daily as D
 from eventcurate.plans import jobs, upkeep
 from eventcurate.schemas import EVENT_FIELDS, RAW_COLUMNS
-from eventcurate.sinks import records
+from eventcurate.sinks import parquet, records
 from eventcurate.sinks.jsonl import write_jsonl
 from eventcurate.sinks.parquet import replace_files, write_partitioned
 
@@ -44,6 +44,17 @@ def test_replacing_a_file_leaves_nothing_of_it_elsewhere(spark, tmp_path):
     assert {p for p, t in before.items() if after.get(p) == t} == {p for p in before if "raw_file=y" in p}
 
 
+def test_a_partition_is_emptied_by_a_single_task(spark, tmp_path):
+    folder = str(tmp_path / "part")
+    spark.range(3).write.parquet(folder)
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    parquet._clear(spark, set(_files(folder)), spark.range(0).schema, "parquet")
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup(None)) - before]
+    assert sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) == 1
+    assert spark.read.parquet(folder).count() == 0
+
+
 def test_a_file_without_events_keeps_no_older_ones(spark, tmp_path):
     layout = D.Layout(str(tmp_path / "w"))
     run = lambda raw, run_id: D.reprocess(spark, raw, layout, run_id, "test")
