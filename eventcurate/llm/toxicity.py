@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples under exact TF-IDF cosine.
 
 Every word of the labelled examples is indexed: frequent ones in a dense matrix,
-the others as postings.  The index is cut into blocks of examples and knows the
+the others as postings.  The index is cut into blocks of similar examples and knows the
 largest weight of each word in each block, so only blocks that may hold one of
 the nearest examples are compared.  Copies and close variants of an example find it, and
 examples that share words which tell the labels apart have votes of their own.
@@ -23,7 +23,7 @@ from eventcurate.llm.words import LOWER, split_words, text_slices
 
 MAX_EXAMPLES = 3000  # labelled documents of each label in the index
 NEIGHBOURS = 15
-AT_ONCE = 64  # documents compared together
+AT_ONCE = 128  # documents compared together
 BLOCK = 32  # examples of a block
 FIRST_BLOCKS = 4  # compared first, to learn how near the nearest examples are at least
 FREQUENT = 0.02  # share of the examples from which a word is kept in the dense matrix
@@ -53,6 +53,7 @@ class Examples:
     terms: np.ndarray  # sorted word hashes
     idf: np.ndarray
     row: np.ndarray  # a frequent term's row in ``frequent``, or -1
+    place: np.ndarray  # where each example is in the blocks: block * BLOCK + place within
     frequent: np.ndarray  # weights by block, frequent term and example of the block
     frequent_most: np.ndarray  # largest weight by frequent term and block
     parts: np.ndarray  # term t, if not frequent, occurs in the blocks at parts[t] .. parts[t + 1] - 1
@@ -83,7 +84,8 @@ class Examples:
         telling = _dense(document, self.telling_row[term], weights, n, len(self.telling))
         telling /= np.maximum(np.sqrt((telling**2).sum(axis=1, keepdims=True)), 1e-12)
         weights = weights / norms[document]
-        return self._nearest(document, term, weights, n), telling @ self.telling
+        used = np.flatnonzero(telling.any(axis=0))  # documents have few of the telling terms
+        return self._nearest(document, term, weights, n), telling[:, used] @ self.telling[used]
 
     def _nearest(self, document: np.ndarray, term: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
         """Cosines of ``n`` unit vectors with all examples of the blocks that may hold one of the nearest."""
@@ -113,7 +115,7 @@ class Examples:
         # One more than the neighbours, since an example does not count as its own; the margin covers rounding.
         least = np.partition(cosines, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1]
         compare(~first & (bounds >= least[:, None] - 1e-4))
-        return cosines[:, : len(self.labels)]
+        return cosines[:, self.place]
 
     def votes(self, whole: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each document's vote, its nearest examples over all words, and their cosines.
@@ -160,6 +162,28 @@ def _evidence(with_term: np.ndarray, without: np.ndarray, sizes: tuple[int, int]
     return out
 
 
+def similar_together(vectors: np.ndarray) -> np.ndarray:
+    """An order of the rows in which each block of BLOCK holds similar ones, so that its bounds are tight.
+
+    The rows are halved along the direction in which they differ most, and each half again.
+    """
+    parts, out = [np.arange(len(vectors))], [np.zeros(0, int)]
+    while parts:
+        part = parts.pop()
+        if len(part) <= BLOCK or not vectors.shape[1]:
+            out.append(part)
+            continue
+        rows = vectors[part] - vectors[part].mean(axis=0)
+        along = rows[np.argmax((rows**2).sum(axis=1))]
+        for _ in range(8):
+            along = rows.T @ (rows @ along)
+            along /= max(np.linalg.norm(along), 1e-12)
+        part = part[np.argsort(rows @ along, kind="stable")]
+        half = -(-len(part) // (2 * BLOCK)) * BLOCK
+        parts += [part[half:], part[:half]]
+    return np.concatenate(out)
+
+
 def index_examples(texts: list[str], labels: list[int], ids: list, share: float) -> Examples:
     """All words are terms; those whose document counts differ between the labels beyond chance are telling."""
     labels_at, size = np.array(labels, float), len(labels)
@@ -180,18 +204,22 @@ def index_examples(texts: list[str], labels: list[int], ids: list, share: float)
     weights = weights / np.sqrt(np.bincount(document, weights**2, size))[document]
     n_blocks = -(-size // BLOCK)
     frequent = _dense(document, row[term], weights, n_blocks * BLOCK, int(row.max(initial=-1)) + 1)
+    order = similar_together(frequent[:size])
+    place = np.argsort(order)
+    frequent[:size] = frequent[order]
+    document_at = place[document]
     frequent = np.ascontiguousarray(frequent.reshape(n_blocks, BLOCK, frequent.shape[1]).transpose(0, 2, 1))
     rare = np.flatnonzero(row[term] < 0)
-    rare = rare[np.lexsort((document[rare], term[rare]))]
-    parts, begins = np.unique(term[rare] * n_blocks + document[rare] // BLOCK, return_index=True)
+    rare = rare[np.lexsort((document_at[rare], term[rare]))]
+    parts, begins = np.unique(term[rare] * n_blocks + document_at[rare] // BLOCK, return_index=True)
     most = np.maximum.reduceat(weights[rare], begins) if len(rare) else np.zeros(0)
     # Each class was sampled by itself; rates are put back to the share of label 1 among all labels.
     factor = np.where(labels_at == 1, share / max(1, sizes[0]), (1 - share) / max(1, sizes[1]))
     base = (factor @ (labels_at * silent) + 1e-4 * share) / (factor @ silent + 1e-4)
     index = Examples(
-        terms, idf, row, frequent, np.ascontiguousarray(frequent.max(axis=2).T),
+        terms, idf, row, place, frequent, np.ascontiguousarray(frequent.max(axis=2).T),
         np.searchsorted(parts, np.arange(len(terms) + 1) * n_blocks).astype(np.int32), (parts % max(1, n_blocks)).astype(np.int32),
-        most.astype(np.float32), np.append(begins, len(rare)).astype(np.int32), document[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
+        most.astype(np.float32), np.append(begins, len(rare)).astype(np.int32), document_at[rare].astype(np.int32), weights[rare].astype(np.float32), telling_row, np.ascontiguousarray(telling.T),
         labels_at, np.array(ids), float(base),
     )
     votes, edges = np.full(size, float(base)), np.searchsorted(document, np.arange(size + 1))

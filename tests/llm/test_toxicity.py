@@ -6,7 +6,7 @@ from math import log, sqrt
 import numpy as np
 import pyarrow as pa
 
-from eventcurate.llm.toxicity import NEIGHBOURS, index_examples, judge, word_sets
+from eventcurate.llm.toxicity import BLOCK, NEIGHBOURS, index_examples, judge, word_sets
 
 
 def _vectors(texts, idf, unseen):
@@ -38,6 +38,17 @@ def test_blocks_hold_the_nearest_examples():
     assert evidence[-3][0] == 7 and evidence[-2] == [] and evidence[-1] == [501]
 
 
+def test_blocks_hold_similar_examples():
+    # Made-up words of two languages; the examples take turns, so blocks in their order would hold both.
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"{'ab'[i % 2]}{int(x)}" for x in draw.integers(0, 60, 40)) for i in range(8 * BLOCK)]
+    index = index_examples(texts, [int(i % 3 == 0) for i in range(len(texts))], list(range(len(texts))), 0.3)
+    found, _ = index.cosines(*word_sets(pa.array(texts[:2], pa.large_string())), 2)
+    assert sorted(index.place) == list(range(len(texts)))
+    assert all(len({i % 2 for i in np.flatnonzero(index.place // BLOCK == block)}) == 1 for block in range(8))
+    assert found[0, 0] > 0.999 and found[1, 1] > 0.999 and not found[0, 1::2].any() and not found[1, ::2].any()
+
+
 def test_no_examples_and_no_words():
     for texts in ([], ["", " "]):
         index = index_examples(texts, [0] * len(texts), list(range(len(texts))), 0.1)
