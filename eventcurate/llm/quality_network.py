@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventcurate.llm.words import text_slices
+
 CHUNK, STEP = 256, 224  # bytes of a chunk, and from one chunk to the next
 WIDTH = 6  # bytes that a filter sees
 FILTERS, FEATURES = 24, 12
@@ -122,26 +124,15 @@ def train(texts: list[bytes], labels: list[int], prior: float, seed: int = 0) ->
     return network
 
 
-def _score(network: ByteNetwork):
+def _score(network: ByteNetwork, text_at: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[float] = []
-            rows, count = [], 0
-
-            def flush() -> None:
-                first = np.cumsum([0, *map(len, rows[:-1])])
-                found.extend(network.scores(np.concatenate(rows), first).tolist())
-
-            for text in batch.column("text"):
-                rows.append(chunks((text.as_py() or "").encode()))
-                count += len(rows[-1])
-                if count >= 2000:
-                    flush()
-                    rows, count = [], 0
-            if rows:
-                flush()
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
-            yield pa.RecordBatch.from_pydict(columns | {"score": pa.array(found, pa.float64())})
+            whole = batch.column("row")
+            for row, texts in text_slices(whole.field(text_at)):
+                documents = [chunks(text.as_py().encode()) for text in texts]
+                first = np.cumsum([0, *map(len, documents[:-1])])
+                scores = network.scores(np.concatenate(documents), first).astype(float)
+                yield pa.RecordBatch.from_pydict({"row": whole.slice(row, len(texts)), "score": pa.array(scores)})
 
     return score
 
@@ -180,6 +171,5 @@ def score_quality(
     """
     _, texts, truth, share = labelled_sample(docs, labels, id_col, text_col, label_col, max_examples)
     network = train([t.encode() for t in texts], truth, share)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    schema = rows.drop("text").withColumn("score", F.lit(0.0)).schema
-    return rows.mapInArrow(_score(network), schema)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.mapInArrow(_score(network, docs.columns.index(text_col)), rows.withColumn("score", F.lit(0.0)).schema)

@@ -264,13 +264,14 @@ def judge(index: Examples, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
     return scores, evidence
 
 
-def _score(index: Examples):
+def _score(index: Examples, text_at: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_slices(batch.column("text")):
+            whole = batch.column("row")
+            for row, texts in text_slices(whole.field(text_at)):
                 scores, evidence = judge(index, texts)
                 yield pa.RecordBatch.from_pydict({
-                    "row": batch.column("row").slice(row, len(texts)),
+                    "row": whole.slice(row, len(texts)),
                     "score": pa.array(scores),
                     "evidence": pa.array(evidence, pa.list_(pa.int64())),
                 })
@@ -295,6 +296,6 @@ def score_toxicity(
     """
     ids, texts, truth, share = labelled_sample(docs, labels, id_col, text_col, label_col, max_examples)
     index = index_examples(texts, truth, ids, share)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     schema = rows.select("row", F.lit(0.0).alias("score"), F.array(F.lit(0).cast("long")).alias("evidence")).schema
-    return rows.mapInArrow(_score(index), schema)
+    return rows.mapInArrow(_score(index, docs.columns.index(text_col)), schema)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from eventcurate.llm.quality_network import CHUNK, FILTERS, STEP, WIDTH, ByteNetwork, chunks
+from eventcurate.llm.quality_network import CHUNK, FILTERS, STEP, WIDTH, ByteNetwork, _score, chunks
 
 
 def test_chunks_cover_every_byte():
@@ -46,3 +47,14 @@ def test_gradients_match_small_steps():
         below = loss()
         weights[at] = kept
         assert abs((above - below) / (2 * step) - slopes[name][at]) < 0.02 * abs(slopes[name][at]) + 1e-4, name
+
+
+def test_long_texts_are_scored_and_returned_in_small_batches():
+    texts = ["ab " * 500_000, None, "cd " * 500_000, "", "ef " * 500_000]
+    rows = pa.StructArray.from_arrays([pa.array(range(5)), pa.array(texts)], ["doc_id", "text"])
+    batch = pa.RecordBatch.from_arrays([rows], ["row"])
+    found = list(_score(ByteNetwork(), 1)([batch.slice(1), batch.slice(0, 0)]))
+    assert [r["row"]["doc_id"] for part in found for r in part.to_pylist()] == [1, 2, 3, 4]
+    assert [part.num_rows for part in found] == [3, 1]
+    alone = [next(_score(ByteNetwork(), 1)([batch.slice(i, 1)])).column("score")[0].as_py() for i in range(1, 5)]
+    np.testing.assert_allclose([x.as_py() for part in found for x in part.column("score")], alone, rtol=1e-5)
