@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from eventcurate.functions.time import batch_date
 from eventcurate.operators import runs as RU
-from eventcurate.operators.curate import curate
+from eventcurate.operators.curate import by_whole_files, curate
 from eventcurate.operators.files import pending_files
 from eventcurate.plans import daily as D
 from eventcurate.plans.common import (
@@ -225,11 +225,11 @@ def write_curated(spark: SparkSession, root: str) -> DataFrame:
     """
     target = run_folder(spark, "curated")
     raw = raw_events(spark, root)
-    curated = lambda rows: curate(rows).withColumn("batch_dt", batch_date("raw_file"))
-    write_partitioned(curated(raw), target, ["batch_dt", "raw_file"])
+    curated = lambda rows: by_whole_files(rows, curate).withColumn("batch_dt", batch_date("raw_file"))
+    write_partitioned(curated(raw), target, ["batch_dt", "raw_file"], spread=False)
     first = spark.read.parquet(target).select("raw_file").orderBy("raw_file").limit(1).checkpoint()
     again = curated(raw.where(F.col("raw_file").isin([r["raw_file"] for r in first.collect()])))
-    replace_files(again, first, target, ["batch_dt", "raw_file"])
+    replace_files(again, first, target, ["batch_dt", "raw_file"], spread=False)
     return spark.read.parquet(target).select(*CURATED_COLUMNS, "batch_dt")
 
 

@@ -169,3 +169,18 @@ def test_global_survivors_are_stored_without_their_sort_keys(spark):
     S.global_dedup_stream(S.raw_file_stream(spark, os.path.join(folder, "in")), out, os.path.join(folder, "ck")).awaitTermination()
     assert set(spark.read.parquet(out).columns) == {"event_id", "event_dt", "event_type", "step"}
     assert [r["cnt"] for r in S.read_global_counts(spark, out).collect()] == [1]
+
+
+def test_large_files_are_curated_like_small_ones(spark, monkeypatch):
+    whole = C.by_whole_files(_all(spark), C.curate)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = sorted(map(str, C.curate(_all(spark)).collect()))
+    assert sorted(map(str, whole.collect())) == expected
+    for rows in (2, 1, 0.5):
+        monkeypatch.setattr(C, "ROWS_PER_TASK", rows)
+        assert sorted(map(str, C.by_whole_files(_all(spark), C.curate).collect())) == expected
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 10)
+    assert C.gather_files(_all(spark), 1000).rdd.getNumPartitions() == 100
