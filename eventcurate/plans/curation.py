@@ -56,7 +56,7 @@ DROP_NULL_KEYS_SQL = f"SELECT {', '.join(RAW_COLUMNS)} FROM raw_events WHERE eve
 
 def deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
     """One raw row per (raw_file, event_id), the earliest-ingested copy."""
-    return C.deduplicate_events(raw_events(spark, root)).select(*RAW_COLUMNS)
+    return C.by_whole_files(raw_events(spark, root), C.deduplicate_events).select(*RAW_COLUMNS)
 
 
 DEDUPLICATE_EVENTS_SQL = f"""

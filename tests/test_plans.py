@@ -36,3 +36,9 @@ def test_null_profile_is_one_aggregate_over_one_scan(spark, root):
     plan = _plan(checks.null_profile_by_file(spark, root))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == 1
+
+
+def test_deduplication_of_whole_files_sorts_nothing_before_its_shuffle(spark, root):
+    plan = _plan(curation.deduplicate_events(spark, root))
+    before = plan[plan.index("Exchange hashpartitioning(raw_file"):]
+    assert "Sort" not in before and "Aggregate" not in before and before.count("Exchange") == 1
