@@ -204,7 +204,7 @@ def run_pipeline(
             _audit(spark, layout, runs, "RUNNING", clock(), per_file_run_ids)
     checks = _event_checks(threshold)
     try:
-        rows = raw.join(files.select("raw_file"), "raw_file", "left_semi")
+        rows = rows_of(raw, files)
 
         with _step("write events and counts"):
             written = write_events(spark, rows, files, dates, layout)
@@ -269,6 +269,11 @@ def write_events(spark: SparkSession, rows: DataFrame, files: DataFrame, dates:
     return written
 
 
+def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that belong to ``files``.  Their names go to every task, so that no row is shuffled to find its file."""
+    return rows.join(F.broadcast(files.select("raw_file")), "raw_file", "left_semi")
+
+
 def read_curated(spark: SparkSession, layout: Layout) -> DataFrame:
     """The curated dataset's rows."""
     return read_control(spark, layout.curated, CURATED_DATASET_SCHEMA)
@@ -287,7 +292,7 @@ def of_dates(dataset: DataFrame, dates: list[_dt.date | None]) -> DataFrame:
 
 def of_files(dataset: DataFrame, files: DataFrame, dates: list[_dt.date | None]) -> DataFrame:
     """Rows of a partitioned dataset that belong to ``files``, all of which lie under ``dates``."""
-    return of_dates(dataset, dates).join(files.select("raw_file"), "raw_file", "left_semi")
+    return rows_of(of_dates(dataset, dates), files)
 
 
 def fold_per_file(parts: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -395,7 +400,7 @@ def stored_bytes(
     stored = of_dates(read_control(spark, path, schema), dates).select(
         "raw_file", F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("n")
     )
-    of_run = stored.join(files.select("raw_file"), "raw_file", "left_semi")
+    of_run = rows_of(stored, files)
     return (
         of_run.groupBy("raw_file", "p").agg(F.max("n").alias("n"))
         .groupBy("raw_file").agg(F.sum("n").cast("bigint").alias("bytes"))
@@ -489,7 +494,7 @@ def publish_passing(
     """
     files = pending_from_names(raw, read_control(spark, layout.manifest, PROCESSED_FILES_SCHEMA)).checkpoint(eager=True)
     checks = _event_checks(highest_drop_pct)
-    rows = raw.join(files.select("raw_file"), "raw_file", "left_semi")
+    rows = rows_of(raw, files)
     drop = Q.drop_pct(F.col("rows"), F.col("curated_rows"))
     totals = Q.profile(rows, checks, ["event_id"], ["raw_file"]).withColumn("drop_pct", drop)
     totals = stage(spark, totals.withColumn("published", F.col("drop_pct") <= highest_drop_pct), layout.staging("decisions"))
@@ -522,7 +527,7 @@ def curate_text(
     lines fails its drop-rate check.  Empty lines are skipped.
     """
     files = pending_from_names(lines, read_control(spark, layout.manifest, PROCESSED_FILES_SCHEMA)).checkpoint(eager=True)
-    pending = lines.join(files.select("raw_file"), "raw_file", "left_semi")
+    pending = rows_of(lines, files)
     unreadable = pending.where((F.length("line") > 0) & ~is_json_object("line")).select("line_no", "line", "raw_file")
     replace_files(unreadable, files, layout.quarantine, ["raw_file"])
     return run_pipeline(spark, parse_lines(pending, carry=["raw_file"]), files, layout, run_id, dag_id, clock)

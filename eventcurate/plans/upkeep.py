@@ -160,7 +160,7 @@ def erase_from_files(spark: SparkSession, raw_path: str, layout: D.Layout, accou
     replace_files(left, affected.where("erased_rows > 0"), raw_path, ["raw_file"], source="json", spread=not few, compression=compression)
     rows = read_raw().where(names)
     stored = D.read_curated(spark, layout).where(names).select("raw_file", "batch_dt").distinct().checkpoint(eager=True)
-    D.write_events(spark, rows.join(stored.select("raw_file"), "raw_file", "left_semi"), stored, D.batch_dates(stored), layout)
+    D.write_events(spark, D.rows_of(rows, stored), stored, D.batch_dates(stored), layout)
     D.publish_metrics(spark, layout)
     counts = rows.groupBy("raw_file").agg(F.count(F.lit(1)).alias("rows_left"), F.count_distinct("event_id").alias("curated_rows"))
     return affected.where("erased_rows > 0").join(counts, "raw_file", "left").select(
