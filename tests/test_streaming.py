@@ -171,6 +171,12 @@ def test_global_survivors_are_stored_without_their_sort_keys(spark):
     assert [r["cnt"] for r in S.read_global_counts(spark, out).collect()] == [1]
 
 
+def test_counters_of_files_that_came_at_once_are_summed_without_sorting(spark):
+    out, _ = _drive(spark, S.check_counts_stream)
+    plan = S.read_check_counts(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "LeftAnti" in plan
+
+
 def test_large_files_are_curated_like_small_ones(spark, monkeypatch):
     whole = C.by_whole_files(_all(spark), C.curate)
     assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
