@@ -39,7 +39,7 @@ from eventcurate.operators import files as FI
 from eventcurate.operators import profiles as PR
 from eventcurate.operators import quality as Q
 from eventcurate.operators import runs as RU
-from eventcurate.operators.curate import parse_timestamps
+from eventcurate.operators.curate import by_whole_files, parse_timestamps
 from eventcurate.plans.common import shared_dir, stage
 from eventcurate.schemas import (
     AUDIT_LOG_SCHEMA,
@@ -261,8 +261,8 @@ def write_events(spark: SparkSession, rows: DataFrame, files: DataFrame, dates:
 
     Returns the stored events of those files, all of which lie under ``dates``.
     """
-    curated = _curated_from_keyed(PR.keyed_events(rows)).join(files, "raw_file")
-    replace_files(curated, files, layout.curated, ["batch_dt", "raw_file"])
+    curated = by_whole_files(rows, lambda some: _curated_from_keyed(PR.keyed_events(some))).join(F.broadcast(files), "raw_file")
+    replace_files(curated, files, layout.curated, ["batch_dt", "raw_file"], spread=False)
     written = of_files(read_curated(spark, layout), files, dates)
     metrics = written.groupBy("batch_dt", "raw_file", "event_dt", "event_type").agg(F.count(F.lit(1)).alias("cnt"))
     replace_files(metrics, files, layout.metrics, ["batch_dt", "raw_file"])

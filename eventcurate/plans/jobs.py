@@ -11,7 +11,7 @@ import datetime as _dt
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,23 +196,22 @@ def rerun_after_failure(spark: SparkSession, root: str, run_id: str = DEFAULT_RU
         "run_stats": RUN_STATS_SCHEMA, "processed_files": PROCESSED_FILES_SCHEMA, "audit_log": AUDIT_LOG_SCHEMA,
     }
 
-    def counts() -> dict[str, tuple[int, int]]:
+    def counts(distinct: bool) -> dict[str, Row]:
         out = {}
         for name, (path, keys) in outputs.items():
             df = spark.read.schema(schemas[name]).parquet(path)
             if name == "audit_log":
                 df = df.where(F.col("run_id").startswith(run_id + "/"))
-            row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*keys)).alias("k")).first()
-            out[name] = (row["n"], row["k"])
+            out[name] = df.agg(F.count(F.lit(1)), *[F.count_distinct(F.struct(*keys))] * distinct).first()
         return out
 
     try:
         attempt(True)
     except D.InjectedFailure:
         pass
-    first = counts()
+    first = counts(distinct=False)
     attempt(False)
-    second = counts()
+    second = counts(distinct=True)
     rows = [(name, first[name][0], second[name][0], second[name][0] - second[name][1]) for name in outputs]
     return spark.createDataFrame(rows, "output string, rows_after_failure bigint, rows_after_rerun bigint, repeated_rows bigint")
 
